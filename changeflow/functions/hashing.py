@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Murmur3 constants (x86, 32-bit) and the Scala string-hash seed.
@@ -82,7 +83,7 @@ def string_hash_values(values: pd.Series) -> pd.Series:
     return out
 
 
-@pandas_udf("int")
+@pandas_udf(T.IntegerType())
 def _string_hash_udf(values: pd.Series) -> pd.Series:
     with np.errstate(over="ignore"):
         return string_hash_values(values)

@@ -24,10 +24,13 @@ def to_millis(ts: Column) -> Column:
     return F.date_trunc("millisecond", ts)
 
 
-def parse_dash_datetime(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` with an optional fraction of up to six digits."""
+def parse_dash_datetime(text: Column, millis: bool = True) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` with an optional fraction of up to six digits.
+
+    The result is cut to milliseconds unless ``millis`` is false.
+    """
     parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
-    return F.when(text.rlike(DASH_DATETIME), to_millis(parsed))
+    return F.when(text.rlike(DASH_DATETIME), to_millis(parsed) if millis else parsed)
 
 
 def parse_slash_datetime(text: Column, fraction: bool = True) -> Column:

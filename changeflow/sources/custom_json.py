@@ -19,11 +19,14 @@ from changeflow.functions.times import parse_event_time
 from changeflow.sources.envelope import dedupe_positions
 
 
-def with_body(msgs: DataFrame) -> DataFrame:
-    """Distinct record positions with the parsed body (``body`` variant, ``readable``)."""
-    return dedupe_positions(msgs).withColumn("body", F.try_parse_json("msg_value")).withColumn(
-        "readable", F.col("body").isNotNull()
-    )
+def with_body(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Record positions with the parsed body (``body`` variant, ``readable``).
+
+    Copies of a position are dropped unless ``dedupe`` is false (streams
+    deduplicate with a watermark before this step).
+    """
+    base = dedupe_positions(msgs) if dedupe else msgs
+    return base.withColumn("body", F.try_parse_json("msg_value")).withColumn("readable", F.col("body").isNotNull())
 
 
 def field(path: str, dtype: str, body: str = "body") -> Column:
@@ -119,14 +122,14 @@ class JsonMapping:
     op_map: str | None = None
 
 
-def flatten_json(msgs: DataFrame, mapping: JsonMapping) -> DataFrame:
+def flatten_json(msgs: DataFrame, mapping: JsonMapping, dedupe: bool = True) -> DataFrame:
     """Flatten custom JSON messages by ``mapping``, one row per record position.
 
     Adds a ``reason`` column for messages to drop: ``unreadable``,
     ``missing:<path>``, ``bad_tuple`` (text without the separator) or
     ``unmapped_op``; NULL for kept rows. Missing optional leaves give NULL.
     """
-    bodies = with_body(msgs)
+    bodies = with_body(msgs, dedupe)
     cols = [field(path, dtype).alias(name) for name, (path, dtype) in mapping.columns.items()]
     reason = F.when(~F.col("readable"), F.lit("unreadable"))
     for path in mapping.required:
@@ -176,6 +179,51 @@ def _present(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+_ENTRY = "array<struct<path: string, type: string, node: variant>>"
+
+
+def _entry(path: Column, kind: Column, node: Column) -> Column:
+    return F.struct(path.alias("path"), kind.alias("type"), node.alias("node"))
+
+
+def _no_entries() -> Column:
+    return F.array().cast(_ENTRY)
+
+
+def _children(path: Column, node: Column) -> Column:
+    """Entries for every present child of an object node.
+
+    Primitives and primitive arrays become typed leaves; objects become
+    ``jsonobject`` entries that are expanded at the next level; arrays of
+    objects become ``jsonarray`` entries plus one untyped ``path[]`` node per
+    object element.
+    """
+
+    def per_child(e: Column) -> Column:
+        key, child = e["key"], e["value"]
+        child_path = F.concat_ws(".", path, key)
+        items = F.filter(F.try_variant_get(child, "$", "array<variant>"), _present)
+        objects = F.filter(items, _is_object)
+        is_object, is_array = _is_object(child), _is_array(child)
+        holds_objects = F.coalesce(F.size(objects) > 0, F.lit(False))
+        element_type = _combine_types(F.array_distinct(F.transform(items, _leaf_kind)), F.lit("string"))
+        kind = (
+            F.when(is_object, F.lit("jsonobject"))
+            .when(is_array & holds_objects, F.lit("jsonarray"))
+            .when(is_array, F.concat(element_type, F.lit("array")))
+            .otherwise(_leaf_kind(child))
+        )
+        own = F.array(_entry(child_path, kind, F.when(is_object, child)))
+        elements = F.when(
+            is_array & holds_objects,
+            F.transform(objects, lambda o: _entry(F.concat(child_path, F.lit("[]")), F.lit(None).cast("string"), o)),
+        ).otherwise(_no_entries())
+        return F.when(_present(child), F.concat(own, elements)).otherwise(_no_entries())
+
+    entries = F.map_entries(F.try_variant_get(node, "$", "map<string,variant>"))
+    return F.flatten(F.transform(entries, per_child))
+
+
 def infer_json_mapping(bodies: DataFrame, max_depth: int = 8) -> DataFrame:
     """Draft a flattening mapping: every leaf path with a type inferred from all bodies.
 
@@ -187,40 +235,20 @@ def infer_json_mapping(bodies: DataFrame, max_depth: int = 8) -> DataFrame:
     non-null value. Types combine across all bodies: integers widen to
     double, and any text or conflict gives string.
 
-    The walk is breadth-first over object levels, one set of narrow
-    transformations per level, and the result is one grouped aggregation.
+    Each level of nesting is one generator step over the same rows (typed
+    entries pass through, object nodes expand into their children), so the
+    walk is a single narrow pass; the result is one grouped aggregation.
     """
-    frontier = bodies.where("readable").select(*_POS, F.lit(None).cast("string").alias("path"), F.col("body").alias("node"))
-    entries = []
+    rows = bodies.where("readable").select(
+        *_POS, F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("type"),
+        F.col("body").alias("node"),
+    )
     for _ in range(max_depth):
-        children = frontier.where(_is_object(F.col("node"))).select(
-            *_POS, "path", F.explode(F.try_variant_get(F.col("node"), "$", "map<string,variant>")).alias("key", "child")
-        ).select(*_POS, F.concat_ws(".", "path", "key").alias("path"), F.col("child").alias("node"))
-        children = children.where(_present(F.col("node")))
-        node = F.col("node")
-        entries.append(children.where(~_is_object(node) & ~_is_array(node)).select(*_POS, "path", _leaf_kind(node).alias("type")))
-        objects = children.where(_is_object(node))
-        entries.append(objects.select(*_POS, "path", F.lit("jsonobject").alias("type")))
-        arrays = children.where(_is_array(node)).select(
-            *_POS, "path",
-            F.filter(F.try_variant_get(node, "$", "array<variant>"), _present).alias("items"),
-        )
-        holds_objects = F.exists(F.col("items"), _is_object)
-        object_arrays = arrays.where(holds_objects)
-        entries.append(object_arrays.select(*_POS, "path", F.lit("jsonarray").alias("type")))
-        element_types = F.array_distinct(F.transform(F.col("items"), _leaf_kind))
-        entries.append(arrays.where(~holds_objects).select(
-            *_POS, "path", F.concat(_combine_types(element_types, F.lit("string")), F.lit("array")).alias("type")
-        ))
-        frontier = objects.select(*_POS, "path", "node").unionByName(
-            object_arrays.select(
-                *_POS, F.concat(F.col("path"), F.lit("[]")).alias("path"),
-                F.explode(F.filter(F.col("items"), _is_object)).alias("node"),
-            )
-        )
-    found = entries[0]
-    for e in entries[1:]:
-        found = found.unionByName(e)
+        keep = F.when(F.col("type").isNotNull(), F.array(_entry(F.col("path"), F.col("type"), F.lit(None).cast("variant"))))
+        expand = F.when(F.col("node").isNotNull() & _is_object(F.col("node")), _children(F.col("path"), F.col("node")))
+        step = F.concat(F.coalesce(keep, _no_entries()), F.coalesce(expand, _no_entries()))
+        rows = rows.select(*_POS, F.explode(step).alias("e")).select(*_POS, "e.path", "e.type", "e.node")
+    found = rows.where(F.col("type").isNotNull())
     return found.groupBy("path").agg(
         F.count_distinct(*_POS).alias("messages"),
         F.collect_set("type").alias("types"),
