@@ -9,7 +9,7 @@ from changeflow.model import ACTIVE, ID, OP, TS
 from changeflow.operators import changes as ch
 from changeflow.operators import monitoring, steps
 from changeflow.operators.lookup import match_text
-from changeflow.plans.config import ACCOUNT_BUSINESS, ACCOUNT_KEY, changes, state
+from changeflow.plans.config import ACCOUNT_BUSINESS, ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, state
 from changeflow.sinks import shaping
 from changeflow.functions.values import normalize_text, plain_decimal_text
 
@@ -144,7 +144,9 @@ def top_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_row_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance one row before and two rows after each change, per account in version order."""
     rows = ch.drop_null_keys(ch.drop_before_images(changes(spark, data_dir)), ACCOUNT_KEY).dropDuplicates()
-    w = Window.partitionBy("account_id").orderBy(ID, TS)
+    # Distinct rows sharing a version and time are ordered by their other columns.
+    tie = [OP, "ums_uid_", "owner_id", "owner_name", "branch_code", "balance", "status", "note", "opened_on", "updated_at"]
+    w = Window.partitionBy("account_id").orderBy(ID, TS, *tie)
     return rows.select(
         "account_id", ID, "balance",
         F.lag("balance", 1).over(w).alias("prev_balance"),
@@ -258,3 +260,212 @@ def source_sink_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_state_columns() -> list[str]:
     return ACCOUNT_BUSINESS + [ID, TS, ACTIVE]
+
+
+# Reference SQL (DuckDB, tables as views of the same names) stating what the
+# jobs above return; the tests compare each job with it.
+
+_KEPT = "lower(ums_op_) <> 'b' AND account_id IS NOT NULL"
+_LATEST = f"""(SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, ums_ts_ DESC, {RAW_TIE}) AS rn
+      FROM account_changes WHERE {_KEPT})"""
+_LATEST_AS_STATE = f"""(SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, ums_ts_ DESC, {STATE_TIE}) AS rn
+      FROM account_changes WHERE {_KEPT})"""
+_SNAPSHOT = f"(SELECT * FROM {_LATEST} WHERE rn = 1 AND lower(ums_op_) <> 'd')"
+
+COMPACT_CHANGES_SQL = f"""
+SELECT account_id, ums_id_, ums_ts_, ums_op_, owner_id, owner_name, branch_code, balance, status, note,
+       opened_on, updated_at
+FROM {_LATEST} WHERE rn = 1
+"""
+
+COMPACT_BY_EVENT_TIME_SQL = f"""
+SELECT account_id, ums_id_, ums_ts_, ums_op_, balance, status
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_ts_ DESC, ums_id_ DESC, {RAW_TIE}) AS rn
+      FROM account_changes WHERE {_KEPT}) WHERE rn = 1
+"""
+
+ACCOUNT_SNAPSHOT_ASOF_SQL = f"""
+SELECT account_id, ums_id_, ums_ts_, owner_id, owner_name, branch_code, balance, status, note, opened_on, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, ums_ts_ DESC, {RAW_TIE}) AS rn
+      FROM account_changes
+      WHERE {_KEPT} AND ums_ts_ BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' AND TIMESTAMPTZ '2024-03-20 00:00:00+00')
+WHERE rn = 1 AND lower(ums_op_) <> 'd'
+"""
+
+BETWEEN_TIMES_WINDOW_SQL = """
+SELECT * FROM account_changes
+WHERE ums_ts_ BETWEEN TIMESTAMPTZ '2024-03-10 00:00:00+00' AND TIMESTAMPTZ '2024-03-12 00:00:00+00'
+"""
+
+MARK_ACTIVE_RENAME_SQL = """
+SELECT account_id, balance, ums_id_ AS row_version, ums_ts_ AS event_time,
+       CAST(CASE WHEN lower(ums_op_) = 'd' THEN 0 ELSE 1 END AS INTEGER) AS ums_active_
+FROM account_changes WHERE lower(ums_op_) <> 'b'
+"""
+
+PLAN_MERGE_ACTIONS_SQL = f"""
+SELECT c.account_id, c.ums_id_, c.ums_op_, s.ums_id_ AS stored_id,
+       CASE WHEN s.ums_id_ IS NULL THEN 'insert' WHEN c.ums_id_ > s.ums_id_ THEN 'update' ELSE 'stale' END AS action
+FROM (SELECT * FROM {_LATEST} WHERE rn = 1) c LEFT JOIN account_state s ON c.account_id = s.account_id
+"""
+
+_STATE_COLS = ("account_id, owner_id, owner_name, branch_code, balance, status, note, opened_on, updated_at, "
+               "ums_id_, ums_ts_, ums_active_")
+_CHANGE_AS_STATE = ("account_id, owner_id, owner_name, branch_code, balance, status, note, opened_on, updated_at, "
+                    "ums_id_, ums_ts_, CAST(CASE WHEN lower(ums_op_) = 'd' THEN 0 ELSE 1 END AS INTEGER) AS ums_active_")
+
+APPEND_ONLY_CHANGES_SQL = f"""
+SELECT {_STATE_COLS} FROM account_state
+UNION ALL
+SELECT {_CHANGE_AS_STATE} FROM account_changes WHERE lower(ums_op_) <> 'b'
+"""
+
+UPSERT_WITHOUT_VERSION_SQL = f"""
+SELECT {_CHANGE_AS_STATE} FROM {_LATEST_AS_STATE} WHERE rn = 1
+UNION ALL
+SELECT {_STATE_COLS} FROM account_state s
+WHERE NOT EXISTS (SELECT 1 FROM account_changes c WHERE c.account_id = s.account_id AND lower(c.ums_op_) <> 'b')
+"""
+
+NEWER_ROWS_FILTER_SQL = f"""
+SELECT account_id, owner_id, owner_name, branch_code, balance, status, ums_id_, ums_ts_,
+       CAST(CASE WHEN lower(ums_op_) = 'd' THEN 0 ELSE 1 END AS INTEGER) AS ums_active_
+FROM {_LATEST} c
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM account_state s WHERE s.account_id = c.account_id AND s.ums_id_ >= c.ums_id_)
+"""
+
+STATE_LOG_KEY_SETS_SQL = """
+SELECT coalesce(l.account_id, s.account_id) AS account_id,
+       CASE WHEN l.account_id IS NOT NULL AND s.account_id IS NOT NULL THEN 'both'
+            WHEN l.account_id IS NOT NULL THEN 'log_only' ELSE 'state_only' END AS membership
+FROM (SELECT DISTINCT account_id FROM account_changes WHERE account_id IS NOT NULL) l
+FULL OUTER JOIN (SELECT DISTINCT account_id FROM account_state) s ON l.account_id = s.account_id
+"""
+
+HOURLY_CHANGE_COUNTS_SQL = """
+SELECT date_trunc('hour', ums_ts_) AS hour_start, lower(ums_op_) AS op, count(*) AS changes,
+       count(DISTINCT account_id) AS accounts
+FROM account_changes GROUP BY 1, 2
+"""
+
+BRANCH_STATUS_ROLLUP_SQL = f"""
+SELECT CASE grouping(branch_code, status) WHEN 0 THEN 'detail' WHEN 1 THEN 'branch' ELSE 'total' END AS level,
+       branch_code, status, count(*) AS accounts, CAST(sum(balance) AS DECIMAL(28,2)) AS balance
+FROM {_SNAPSHOT} GROUP BY ROLLUP (branch_code, status)
+"""
+
+BRANCH_BALANCE_RANK_SQL = f"""
+SELECT branch_code, CAST(rnk AS INTEGER) AS rank, account_id, balance
+FROM (SELECT branch_code, account_id, balance,
+             dense_rank() OVER (PARTITION BY branch_code ORDER BY balance DESC) AS rnk
+      FROM {_SNAPSHOT} WHERE branch_code IS NOT NULL AND balance IS NOT NULL)
+WHERE rnk <= 3
+"""
+
+TOP_BALANCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY balance DESC, account_id) AS INTEGER) AS rank, account_id, balance, owner_id
+FROM {_SNAPSHOT} WHERE balance IS NOT NULL
+ORDER BY balance DESC, account_id LIMIT 10
+"""
+
+BALANCE_ROW_OFFSET_SQL = f"""
+SELECT account_id, ums_id_, balance,
+       lag(balance, 1) OVER w AS prev_balance, lead(balance, 2) OVER w AS next2_balance
+FROM (SELECT DISTINCT * FROM account_changes WHERE {_KEPT})
+WINDOW w AS (PARTITION BY account_id ORDER BY ums_id_, ums_ts_, ums_op_ ASC NULLS FIRST, ums_uid_ ASC NULLS FIRST,
+             owner_id ASC NULLS FIRST, owner_name ASC NULLS FIRST, branch_code ASC NULLS FIRST,
+             balance ASC NULLS FIRST, status ASC NULLS FIRST, note ASC NULLS FIRST, opened_on ASC NULLS FIRST,
+             updated_at ASC NULLS FIRST)
+"""
+
+BALANCE_ARITHMETIC_SQL = """
+SELECT ums_id_, account_id, -CAST(balance AS DOUBLE) AS neg, CAST(balance AS DOUBLE) * 1.5 + 10 AS scaled,
+       CAST(balance AS DOUBLE) % 7.0 AS mod7,
+       CAST(date_diff('day', opened_on, CAST(ums_ts_ AS DATE)) AS INTEGER) AS days,
+       CASE WHEN date_diff('day', opened_on, CAST(ums_ts_ AS DATE)) <> 0
+            THEN CAST(balance AS DOUBLE) / date_diff('day', opened_on, CAST(ums_ts_ AS DATE)) END AS per_day
+FROM account_changes WHERE lower(ums_op_) <> 'b'
+"""
+
+CHECK_REQUIRED_FIELDS_SQL = """
+SELECT ums_id_, ums_op_, account_id,
+       coalesce(owner_name <> '' AND branch_code <> '' AND note <> '', false) AS complete_all,
+       coalesce(owner_name <> '', false) OR coalesce(branch_code <> '', false) OR coalesce(note <> '', false)
+         AS complete_any
+FROM account_changes
+"""
+
+NORMALIZE_VALUES_SQL = """
+SELECT ums_id_, ums_op_, account_id,
+       CASE WHEN owner_name = '_NULL_' THEN NULL ELSE regexp_replace(owner_name, '^\\s+|\\s+$', '', 'g') END AS owner_name,
+       CASE WHEN note = '_NULL_' THEN NULL ELSE regexp_replace(note, '^\\s+|\\s+$', '', 'g') END AS note,
+       regexp_replace(regexp_replace(CAST(balance AS VARCHAR), '(\\.\\d*?)0+$', '\\1'), '\\.$', '') AS balance_text
+FROM account_changes
+"""
+
+PAIR_BEFORE_AFTER_SQL = """
+WITH d AS (SELECT DISTINCT ums_id_, ums_ts_, ums_op_, account_id, balance, status, owner_name FROM account_changes)
+SELECT u.ums_id_, u.ums_ts_, u.ums_op_, u.account_id, u.balance, u.status, u.owner_name,
+       b.balance AS ums_b_balance, b.status AS ums_b_status, b.owner_name AS ums_b_owner_name
+FROM d u JOIN d b ON u.ums_id_ = b.ums_id_ AND lower(b.ums_op_) = 'b'
+WHERE lower(u.ums_op_) = 'u'
+UNION ALL
+SELECT ums_id_, ums_ts_, ums_op_, account_id, balance, status, owner_name,
+       CAST(NULL AS DECIMAL(18,2)), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)
+FROM d WHERE lower(ums_op_) IN ('i', 'd')
+"""
+
+NOTE_TEXT_MATCH_SQL = """
+SELECT 'ka%' AS term, 'wildcard' AS mode, count(*) FILTER (WHERE note LIKE 'ka%') AS matches FROM account_changes
+UNION ALL SELECT 'dan vos', 'phrase', count(*) FILTER (WHERE regexp_matches(note, '(^|\\W)dan vos($|\\W)')) FROM account_changes
+UNION ALL SELECT 'mi', 'exact', count(*) FILTER (WHERE note = 'mi') FROM account_changes
+UNION ALL SELECT 'ber_ost%', 'wildcard', count(*) FILTER (WHERE note LIKE 'ber_ost%') FROM account_changes
+"""
+
+PROJECT_OUTPUT_FIELDS_SQL = """
+SELECT ums_ts_, ums_id_, ums_op_, account_id, balance AS current_balance, status FROM account_changes
+"""
+
+SQL_STEP_SYSTEM_COLUMNS_SQL = """
+SELECT ums_id_, ums_ts_, ums_op_, account_id, upper(trim(status)) AS status_code, balance
+FROM account_changes WHERE lower(ums_op_) <> 'b' AND balance >= 1000
+"""
+
+SQL_UNION_BRANCHES_SQL = """
+SELECT ums_id_, ums_ts_, ums_op_, account_id, 'large' AS band FROM account_changes
+WHERE lower(ums_op_) <> 'b' AND balance >= 10000
+UNION ALL
+SELECT ums_id_, ums_ts_, ums_op_, account_id, 'frozen' AS band FROM account_changes
+WHERE lower(ums_op_) <> 'b' AND lower(status) = 'frozen'
+"""
+
+SPLIT_WRITABLE_ROWS_SQL = """
+SELECT ums_id_, account_id, reason IS NULL AS writable, reason
+FROM (SELECT ums_id_, account_id,
+             CASE WHEN account_id IS NULL THEN 'null_key'
+                  WHEN length(owner_name) > 64 THEN 'owner_name_too_long'
+                  WHEN length(note) > 2000 THEN 'note_too_long'
+                  WHEN abs(balance) >= 10000000000 THEN 'balance_overflow' END AS reason
+      FROM account_changes WHERE lower(ums_op_) <> 'b')
+"""
+
+SOURCE_SINK_RECONCILE_SQL = f"""
+WITH src AS (SELECT * FROM {_SNAPSHOT}
+             WHERE coalesce(updated_at, ums_ts_) >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+               AND coalesce(updated_at, ums_ts_) < TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+     snk AS (SELECT * FROM account_state WHERE ums_active_ = 1
+             AND coalesce(updated_at, ums_ts_) >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+             AND coalesce(updated_at, ums_ts_) < TIMESTAMPTZ '2024-04-01 00:00:00+00')
+SELECT coalesce(s.account_id, k.account_id) AS account_id,
+       CASE WHEN k.account_id IS NULL THEN 'missing' WHEN s.account_id IS NULL THEN 'unexpected' ELSE 'mismatch' END
+         AS status
+FROM src s FULL OUTER JOIN snk k ON s.account_id = k.account_id
+WHERE s.account_id IS NULL OR k.account_id IS NULL
+   OR s.owner_id IS DISTINCT FROM k.owner_id
+   OR trim(s.owner_name) IS DISTINCT FROM trim(k.owner_name)
+   OR trim(s.branch_code) IS DISTINCT FROM trim(k.branch_code)
+   OR round(s.balance, 3) IS DISTINCT FROM round(k.balance, 3)
+   OR trim(s.status) IS DISTINCT FROM trim(k.status)
+   OR trim(s.note) IS DISTINCT FROM trim(k.note)
+   OR s.opened_on IS DISTINCT FROM k.opened_on
+"""

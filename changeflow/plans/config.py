@@ -72,3 +72,17 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "account_state")
+
+
+# Orderings that settle version ties in reference SQL exactly as the jobs do:
+# the jobs keep the greatest whole row, comparing columns in table order.
+RAW_TIE = (
+    "ums_op_ DESC, ums_uid_ DESC NULLS LAST, owner_id DESC NULLS LAST, owner_name DESC NULLS LAST, "
+    "branch_code DESC NULLS LAST, balance DESC NULLS LAST, status DESC NULLS LAST, note DESC NULLS LAST, "
+    "opened_on DESC NULLS LAST, updated_at DESC NULLS LAST"
+)
+STATE_TIE = (
+    "owner_id DESC NULLS LAST, owner_name DESC NULLS LAST, branch_code DESC NULLS LAST, balance DESC NULLS LAST, "
+    "status DESC NULLS LAST, note DESC NULLS LAST, opened_on DESC NULLS LAST, updated_at DESC NULLS LAST, "
+    "CASE WHEN lower(ums_op_) = 'd' THEN 0 ELSE 1 END DESC"
+)

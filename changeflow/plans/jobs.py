@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changeflow.model import ACTIVE, ID, TS
 from changeflow.operators import changes as ch
-from changeflow.plans.config import ACCOUNT_BUSINESS, ACCOUNT_KEY, changes, load, state
+from changeflow.plans.config import ACCOUNT_BUSINESS, ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, load, state
 from changeflow.session import run_folder
 from changeflow.sinks import jdbc, shaping, tables
 
@@ -77,3 +77,41 @@ def jdbc_guarded_merge(spark: SparkSession, data_dir: str, version: int = 1) ->
     tables.write_version(checked.where(~F.col("writable")), f"{root}/quarantine", version)
     writable = checked.where("writable").drop("reason", "writable")
     return jdbc.guarded_merge_result(state(spark, data_dir), writable, ACCOUNT_KEY)
+
+
+# Reference SQL (DuckDB, tables as views of the same names) stating what the
+# jobs above return; the tests compare each job with it.
+
+_KEPT = "lower(ums_op_) <> 'b' AND account_id IS NOT NULL"
+_LATEST = f"""(SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, ums_ts_ DESC, {STATE_TIE}) AS rn
+      FROM account_changes WHERE {_KEPT})"""
+_LATEST_RAW = f"""(SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, ums_ts_ DESC, {RAW_TIE}) AS rn
+      FROM account_changes WHERE {_KEPT})"""
+_BUSINESS = "account_id, owner_id, owner_name, branch_code, balance, status, note, opened_on, updated_at"
+
+ACCOUNT_LOG_MERGE_JOB_SQL = f"""
+SELECT {_BUSINESS}, ums_id_, ums_ts_, CAST(CASE WHEN lower(ums_op_) = 'd' THEN 0 ELSE 1 END AS INTEGER) AS ums_active_
+FROM {_LATEST} c
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM account_state s WHERE s.account_id = c.account_id AND s.ums_id_ >= c.ums_id_)
+UNION ALL
+SELECT {_BUSINESS}, ums_id_, ums_ts_, ums_active_ FROM account_state s
+WHERE NOT EXISTS (SELECT 1 FROM {_LATEST} c WHERE c.rn = 1 AND c.account_id = s.account_id AND c.ums_id_ > s.ums_id_)
+"""
+
+JDBC_GUARDED_MERGE_SQL = ACCOUNT_LOG_MERGE_JOB_SQL
+
+ACCOUNT_LOG_SPLIT_MERGE_JOB_SQL = f"""
+WITH applied AS (
+    SELECT c.* FROM {_LATEST_RAW} c LEFT JOIN account_state s ON s.account_id = c.account_id
+    WHERE c.rn = 1 AND (s.account_id IS NULL OR c.ums_id_ > s.ums_id_))
+SELECT {_BUSINESS} FROM applied WHERE lower(ums_op_) <> 'd'
+UNION ALL
+SELECT {_BUSINESS} FROM account_state s
+WHERE ums_active_ = 1 AND NOT EXISTS (SELECT 1 FROM applied a WHERE a.account_id = s.account_id)
+"""
+
+EDIT_OWNER_TABLE_SQL = """
+SELECT owner_id, owner_name, address, city, age,
+       CASE WHEN age >= 60 AND tier = 'silver' THEN 'gold' ELSE tier END AS tier, updated_at
+FROM account_owners WHERE NOT coalesce(city IS NULL AND age < 30, false)
+"""

@@ -9,7 +9,7 @@ from changeflow.functions import values as v
 from changeflow.functions.hashing import string_hash
 from changeflow.model import ACTIVE, ID, INCREMENT, OP, TS
 from changeflow.operators import changes as ch
-from changeflow.plans.config import ACCOUNT_KEY, changes, load, state
+from changeflow.plans.config import ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, load, state
 from changeflow.sinks import shaping
 
 FLAT_NAMESPACE = "mysql.dw05.mart.account_flat.1.0.0"
@@ -92,3 +92,57 @@ def snapshot_backfill_envelopes(spark: SparkSession, data_dir: str) -> DataFrame
     rows = snap.select(ID, TS, OP, "account_id", "owner_id", "owner_name", "branch_code", "balance", "status",
                        "note", "opened_on", "updated_at")
     return shaping.encode_envelopes(rows, SNAPSHOT_NAMESPACE, INCREMENT, batch_size=50)
+
+
+# Reference SQL (DuckDB, tables as views of the same names) stating what the
+# jobs above return; the tests compare each job with it.
+
+WIRE_STRINGS_SQL = """
+SELECT CAST(account_id AS VARCHAR) AS account_id, CAST(owner_id AS VARCHAR) AS owner_id, owner_name,
+       CAST(balance AS VARCHAR) AS balance, strftime(opened_on, '%Y-%m-%d') AS opened_on,
+       strftime(updated_at, '%Y-%m-%d %H:%M:%S.%g') AS updated_at, CAST(ums_id_ AS VARCHAR) AS ums_id_,
+       strftime(ums_ts_, '%Y-%m-%d %H:%M:%S.%g') AS ums_ts_, CAST(ums_active_ AS VARCHAR) AS ums_active_
+FROM account_state
+"""
+
+DOCUMENT_IDS_SQL = """
+SELECT CAST(owner_id AS VARCHAR) || '_' || branch_code AS doc_id, owner_id, branch_code, ums_id_, ums_op_
+FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, branch_code ORDER BY ums_id_ DESC, ums_ts_ DESC, ums_op_ DESC) AS rn
+      FROM account_changes WHERE lower(ums_op_) <> 'b' AND owner_id IS NOT NULL AND branch_code IS NOT NULL)
+WHERE rn = 1
+"""
+
+DOCUMENT_STORE_REPLACE_SQL = f"""
+WITH latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, ums_ts_ DESC, {STATE_TIE}) AS rn
+                   FROM account_changes WHERE lower(ums_op_) <> 'b' AND account_id IS NOT NULL) WHERE rn = 1),
+merged AS (
+    SELECT account_id, owner_id, owner_name, branch_code, balance, status, note, opened_on, updated_at, ums_id_, ums_ts_,
+           CAST(CASE WHEN lower(ums_op_) = 'd' THEN 0 ELSE 1 END AS INTEGER) AS ums_active_
+    FROM latest c
+    WHERE NOT EXISTS (SELECT 1 FROM account_state s WHERE s.account_id = c.account_id AND s.ums_id_ >= c.ums_id_)
+    UNION ALL
+    SELECT account_id, owner_id, owner_name, branch_code, balance, status, note, opened_on, updated_at, ums_id_, ums_ts_,
+           ums_active_
+    FROM account_state s
+    WHERE NOT EXISTS (SELECT 1 FROM latest c WHERE c.account_id = s.account_id AND c.ums_id_ > s.ums_id_))
+SELECT CAST(account_id AS VARCHAR) AS _id, * FROM merged
+"""
+
+WIDE_COLUMN_CELLS_SQL = f"""
+WITH latest AS (
+    SELECT *, substr(md5(CAST(account_id AS VARCHAR)), 1, 4) || '_' || CAST(account_id AS VARCHAR) AS row_key
+    FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, ums_ts_ DESC, {RAW_TIE}) AS rn
+          FROM account_changes WHERE lower(ums_op_) <> 'b' AND account_id IS NOT NULL) WHERE rn = 1),
+stored AS (
+    SELECT row_key, arg_max(cell_value, cell_version) AS v FROM account_cells
+    WHERE family = 'f' AND qualifier = 'ums_id_' GROUP BY row_key),
+kept AS (
+    SELECT l.* FROM latest l LEFT JOIN stored s ON s.row_key = l.row_key
+    WHERE NOT coalesce(regexp_full_match(trim(s.v), '-?[0-9]+') AND TRY_CAST(trim(s.v) AS BIGINT) >= l.ums_id_, false))
+SELECT row_key, 'f' AS family, 'owner_name' AS qualifier, owner_name AS cell_value, ums_id_ AS version FROM kept
+UNION ALL SELECT row_key, 'f', 'branch_code', branch_code, ums_id_ FROM kept
+UNION ALL SELECT row_key, 'f', 'balance', CAST(balance AS VARCHAR), ums_id_ FROM kept
+UNION ALL SELECT row_key, 'f', 'status', status, ums_id_ FROM kept
+UNION ALL SELECT row_key, 'f', 'ums_active_', CASE WHEN lower(ums_op_) = 'd' THEN '0' ELSE '1' END, ums_id_ FROM kept
+"""
