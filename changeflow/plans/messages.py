@@ -49,9 +49,8 @@ def cast_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def txn_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leniently typed transaction tuples (every tuple kept)."""
-    tuples = envelope.data_tuples(messages(spark, data_dir), TXN_TABLE)
-    return envelope.bind_lenient(tuples, TXN_COLUMNS)
+    """Leniently typed transaction tuples (every distinct tuple kept)."""
+    return envelope.lenient_changes(messages(spark, data_dir), TXN_TABLE, TXN_COLUMNS)
 
 
 def cast_txn_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,33 +60,37 @@ def cast_txn_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def namespace_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuple count and event-time range per protocol and namespace of data messages."""
-    routed = envelope.with_routing(envelope.dedupe_positions(messages(spark, data_dir))).where("readable")
+    routed = envelope.with_routing(messages(spark, data_dir)).where("readable")
     data = routed.where(F.col("body_protocol").isin(*model.DATA_PROTOCOLS))
     tuples = envelope.explode_tuples(envelope.with_envelope(data))
     ts_cell = F.element_at(envelope.cell_map(F.col("field_names"), F.col("tuple")), F.lit(TS))
-    return tuples.groupBy(F.col("body_protocol").alias("protocol"), F.col("body_namespace").alias("namespace")).agg(
-        F.count(F.lit(1)).alias("tuples"),
-        F.min(parse_dash_datetime(ts_cell)).alias("min_ts"),
-        F.max(parse_dash_datetime(ts_cell)).alias("max_ts"),
+    narrow = envelope.dedupe_positions(tuples.select(
+        *model.POSITION, "tuple_pos", F.col("body_protocol").alias("protocol"),
+        F.col("body_namespace").alias("namespace"), parse_dash_datetime(ts_cell).alias("ts"),
+    ), ("tuple_pos",))
+    return narrow.groupBy("protocol", "namespace").agg(
+        F.count(F.lit(1)).alias("tuples"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"),
     )
 
 
 def normalize_datetime_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every datetime-typed cell parsed from dash, slash or compact text."""
-    routed = envelope.with_routing(envelope.dedupe_positions(messages(spark, data_dir))).where("readable")
+    routed = envelope.with_routing(messages(spark, data_dir)).where("readable")
     tuples = envelope.explode_tuples(envelope.with_envelope(routed))
     n = F.least(F.size("field_names"), F.coalesce(F.size("tuple"), F.lit(0)))
     cells = F.arrays_zip(F.slice("field_names", 1, n).alias("field"), F.slice("field_types", 1, n).alias("type"),
                          F.slice(F.coalesce("tuple", F.array().cast("array<string>")), 1, n).alias("raw"))
     exploded = tuples.select(*model.POSITION, F.col("tuple_pos").cast("int"), F.inline(cells))
-    return exploded.where(F.col("type") == "datetime").select(
+    cells_out = exploded.where(F.col("type") == "datetime").select(
         *model.POSITION, "tuple_pos", "field", "raw", parse_datetime_cell(F.col("raw")).alias("parsed")
     )
+    return envelope.dedupe_positions(cells_out, ("tuple_pos", "field"))
 
 
 def match_namespace_globs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which namespaces the subscription globs select, and by how many patterns."""
-    routed = envelope.with_routing(envelope.dedupe_positions(messages(spark, data_dir)))
+    # Copies share their namespace, so the distinct namespace set needs no copy removal.
+    routed = envelope.with_routing(messages(spark, data_dir))
     keyed = F.col("msg_key").isNotNull() & (F.col("msg_key") != "")
     names = routed.where(F.col("readable") | keyed).select("namespace").where(F.col("namespace").isNotNull()).distinct()
     counted = names.withColumn("patterns", count_matching(F.col("namespace"), NAMESPACE_GLOBS).cast("int"))
@@ -96,11 +99,13 @@ def match_namespace_globs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heartbeat_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress rows from heartbeat and termination messages per namespace."""
-    routed = envelope.with_routing(envelope.dedupe_positions(messages(spark, data_dir))).where("readable")
+    routed = envelope.with_routing(messages(spark, data_dir)).where("readable")
     control = routed.where(F.col("protocol").isin(model.HEARTBEAT, model.INCREMENT_END))
     enveloped = envelope.with_envelope(control)
     times = F.filter(archive.tuple_times(F.col("field_names"), F.col("payload"), millis=False), lambda t: t.isNotNull())
-    per_msg = enveloped.select("namespace", "protocol", F.array_min(times).alias("lo"), F.array_max(times).alias("hi"))
+    per_msg = envelope.dedupe_positions(enveloped.select(
+        *model.POSITION, "namespace", "protocol", F.array_min(times).alias("lo"), F.array_max(times).alias("hi")
+    ))
     return per_msg.groupBy("namespace", "protocol").agg(
         F.count(F.lit(1)).alias("messages"), F.min("lo").alias("first_ts"), F.max("hi").alias("last_ts")
     )
@@ -108,7 +113,9 @@ def heartbeat_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message count and event-time range per archive unit of the topic."""
-    return archive.manifest(archive.archive_rows(messages(spark, data_dir)))
+    rows = archive.archive_rows(messages(spark, data_dir), dedupe=False)
+    narrow = envelope.dedupe_positions(rows.select(*model.POSITION, *archive.UNIT, "min_ts", "max_ts"))
+    return archive.manifest(narrow)
 
 
 def txn_daily_currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from changeflow.model import ACTIVE, ID, TS
 from changeflow.operators import changes as ch
 from changeflow.plans.config import load
 from changeflow.sources import custom_json as cj
+from changeflow.sources.envelope import dedupe_positions
 
 # Declared flattening of the user-profile messages.
 USER_MAPPING = cj.JsonMapping(
@@ -62,7 +63,8 @@ def merge_user_changes(state: DataFrame, msgs: DataFrame, dedupe: bool = True) -
 def user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user state from the whole topic (what the merge flow maintains)."""
     empty = spark.createDataFrame([], USER_STATE_SCHEMA)
-    state, _ = merge_user_changes(empty, messages(spark, data_dir))
+    # Copies of a record merge into the same row, so they need no removal here.
+    state, _ = merge_user_changes(empty, messages(spark, data_dir), dedupe=False)
     return state
 
 
@@ -76,7 +78,7 @@ def live_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_phone_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per phone number; a missing phone array gives one row of NULLs."""
-    bodies = cj.with_body(messages(spark, data_dir)).where("readable")
+    bodies = cj.with_body(messages(spark, data_dir), dedupe=False).where("readable")
     base = bodies.select(
         "msg_topic", "msg_partition", "msg_offset",
         cj.field("$.id", "bigint").alias("user_id"),
@@ -84,7 +86,8 @@ def explode_phone_array(spark: SparkSession, data_dir: str) -> DataFrame:
         cj.field("$.phone", "array<string>").alias("_phones"),
     )
     out = cj.explode_primitive_array(base, F.col("_phones"), "phone_pos", "phone")
-    return out.select("msg_topic", "msg_partition", "msg_offset", "phone_pos", "user_id", "name", "phone")
+    out = out.select("msg_topic", "msg_partition", "msg_offset", "phone_pos", "user_id", "name", "phone")
+    return dedupe_positions(out, ("phone_pos",))
 
 
 CONTACTS_TYPE = "array<struct<name: string, phone: array<string>>>"
@@ -92,31 +95,33 @@ CONTACTS_TYPE = "array<struct<name: string, phone: array<string>>>"
 
 def contacts_nested_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts of user documents having a contact with at least two phones."""
-    bodies = cj.with_body(messages(spark, data_dir)).where("readable")
+    bodies = cj.with_body(messages(spark, data_dir), dedupe=False).where("readable")
     docs = bodies.select(
         "msg_topic", "msg_partition", "msg_offset",
         cj.field("$.id", "bigint").alias("user_id"),
         cj.field("$.contacts", CONTACTS_TYPE).alias("_contacts"),
     ).where(F.exists("_contacts", lambda c: F.coalesce(F.size(c["phone"]), F.lit(0)) >= 2))
     out = cj.explode_object_array(docs, F.col("_contacts"), "contact_pos", "_c")
-    return out.select(
+    out = out.select(
         "msg_topic", "msg_partition", "msg_offset", "contact_pos", "user_id",
         F.col("_c.name").alias("contact_name"),
         F.coalesce(F.size("_c.phone"), F.lit(0)).cast("int").alias("phone_count"),
     )
+    return dedupe_positions(out, ("contact_pos",))
 
 
 def custom_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixed event-time text of each message normalised to one timestamp."""
-    bodies = cj.with_body(messages(spark, data_dir)).where("readable")
+    bodies = cj.with_body(messages(spark, data_dir), dedupe=False).where("readable")
     raw = cj.field("$.time", "string")
-    return bodies.select("msg_topic", "msg_partition", "msg_offset", raw.alias("raw_time"),
-                         parse_event_time(raw).alias("event_ts"))
+    return dedupe_positions(bodies.select("msg_topic", "msg_partition", "msg_offset", raw.alias("raw_time"),
+                                          parse_event_time(raw).alias("event_ts")))
 
 
 def infer_json_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft flattening mapping (paths and types) inferred from every message."""
-    return cj.infer_json_mapping(cj.with_body(messages(spark, data_dir)))
+    # Messages are counted by distinct record position, so copies need no removal.
+    return cj.infer_json_mapping(cj.with_body(messages(spark, data_dir), dedupe=False))
 
 
 def contact_rows(msgs: DataFrame, dedupe: bool = True) -> DataFrame:

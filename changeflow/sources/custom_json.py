@@ -196,32 +196,42 @@ def _children(path: Column, node: Column) -> Column:
     Primitives and primitive arrays become typed leaves; objects become
     ``jsonobject`` entries that are expanded at the next level; arrays of
     objects become ``jsonarray`` entries plus one untyped ``path[]`` node per
-    object element.
+    object element. The variant kind of each child is computed once.
     """
+    entries = F.map_entries(F.try_variant_get(node, "$", "map<string,variant>"))
+    kinded = F.transform(entries, lambda e: F.struct(
+        e["key"].alias("key"), e["value"].alias("child"),
+        F.when(_present(e["value"]), F.substring_index(F.schema_of_variant(e["value"]), "<", 1)).alias("kind"),
+    ))
 
     def per_child(e: Column) -> Column:
-        key, child = e["key"], e["value"]
-        child_path = F.concat_ws(".", path, key)
-        items = F.filter(F.try_variant_get(child, "$", "array<variant>"), _present)
+        child, kind = e["child"], e["kind"]
+        child_path = F.concat_ws(".", path, e["key"])
+        is_object, is_array = kind == "OBJECT", kind == "ARRAY"
+        items = F.when(is_array, F.filter(F.try_variant_get(child, "$", "array<variant>"), _present))
         objects = F.filter(items, _is_object)
-        is_object, is_array = _is_object(child), _is_array(child)
         holds_objects = F.coalesce(F.size(objects) > 0, F.lit(False))
         element_type = _combine_types(F.array_distinct(F.transform(items, _leaf_kind)), F.lit("string"))
-        kind = (
+        leaf = (
+            F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("long"))
+            .when(kind.isin("DECIMAL", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), F.lit("double"))
+            .when(kind == "BOOLEAN", F.lit("boolean"))
+            .otherwise(F.lit("string"))
+        )
+        entry_type = (
             F.when(is_object, F.lit("jsonobject"))
             .when(is_array & holds_objects, F.lit("jsonarray"))
             .when(is_array, F.concat(element_type, F.lit("array")))
-            .otherwise(_leaf_kind(child))
+            .otherwise(leaf)
         )
-        own = F.array(_entry(child_path, kind, F.when(is_object, child)))
+        own = F.array(_entry(child_path, entry_type, F.when(is_object, child)))
         elements = F.when(
             is_array & holds_objects,
             F.transform(objects, lambda o: _entry(F.concat(child_path, F.lit("[]")), F.lit(None).cast("string"), o)),
         ).otherwise(_no_entries())
-        return F.when(_present(child), F.concat(own, elements)).otherwise(_no_entries())
+        return F.when(kind.isNotNull(), F.concat(own, elements)).otherwise(_no_entries())
 
-    entries = F.map_entries(F.try_variant_get(node, "$", "map<string,variant>"))
-    return F.flatten(F.transform(entries, per_child))
+    return F.flatten(F.transform(kinded, per_child))
 
 
 def infer_json_mapping(bodies: DataFrame, max_depth: int = 8) -> DataFrame:

@@ -28,9 +28,14 @@ FIELDS_TYPE = "array<struct<name: string, type: string, nullable: boolean>>"
 PAYLOAD_TYPE = "array<struct<tuple: array<string>>>"
 
 
-def dedupe_positions(msgs: DataFrame) -> DataFrame:
-    """One row per record position; rows at one position are copies."""
-    return msgs.dropDuplicates(list(model.POSITION))
+def dedupe_positions(msgs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record position (and ``extra`` columns); rows at one position are copies.
+
+    Because copies are identical, jobs remove them after narrowing rows to
+    the columns they need, so the shuffle carries those columns rather than
+    whole message bodies.
+    """
+    return msgs.dropDuplicates([*model.POSITION, *extra])
 
 
 def _key_parts(key: Column) -> tuple[Column, Column, Column]:
@@ -93,13 +98,13 @@ def message_kind(protocol: Column, namespace: Column, readable: Column) -> Colum
 
 def classify_messages(msgs: DataFrame) -> DataFrame:
     """Label each distinct record with its protocol, namespace and kind."""
-    routed = with_routing(dedupe_positions(msgs))
-    return routed.select(
+    routed = with_routing(msgs)
+    return dedupe_positions(routed.select(
         *model.POSITION,
         "protocol",
         "namespace",
         message_kind(F.col("protocol"), F.col("namespace"), F.col("readable")).alias("kind"),
-    )
+    ))
 
 
 def select_namespace(routed: DataFrame, prefix: str) -> DataFrame:
@@ -144,20 +149,21 @@ def cell_map(names: Column, cells: Column) -> Column:
 
 def decode_envelopes(msgs: DataFrame) -> DataFrame:
     """One row per payload tuple of every readable envelope, cells bound by name."""
-    tuples = explode_tuples(with_envelope(with_routing(dedupe_positions(msgs))).where("readable"))
-    return tuples.select(
+    tuples = explode_tuples(with_envelope(with_routing(msgs)).where("readable"))
+    return dedupe_positions(tuples.select(
         *model.POSITION,
         "tuple_pos",
         F.col("body_protocol").alias("protocol"),
         F.col("body_namespace").alias("namespace"),
         cell_map(F.col("field_names"), F.col("tuple")).alias("cells"),
-    )
+    ), ("tuple_pos",))
 
 
 def discover_schemas(msgs: DataFrame) -> DataFrame:
     """Distinct envelope schemas per protocol and namespace, with message counts."""
-    enveloped = with_envelope(with_routing(dedupe_positions(msgs)).where("readable"))
-    return enveloped.groupBy(
+    enveloped = with_envelope(with_routing(msgs).where("readable"))
+    schemas = dedupe_positions(enveloped.select(*model.POSITION, "body_protocol", "body_namespace", "field_names", "field_types"))
+    return schemas.groupBy(
         F.col("body_protocol").alias("protocol"),
         F.col("body_namespace").alias("namespace"),
         "field_names",
@@ -271,27 +277,42 @@ def bind_lenient(tuples: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def data_tuples(msgs: DataFrame, table_prefix: str, protocols=(model.INITIAL, model.INCREMENT)) -> DataFrame:
-    """Tuples of one table (first four namespace parts) and protocols, distinct positions, readable bodies."""
-    routed = with_routing(dedupe_positions(msgs))
+    """Tuples of one table (first four namespace parts) and protocols from readable bodies.
+
+    Copies of a record are not removed here; callers remove them once rows
+    are narrowed (see :func:`dedupe_positions`).
+    """
+    routed = with_routing(msgs)
     chosen = select_protocols(select_namespace(routed, table_prefix), protocols)
     return explode_tuples(with_envelope(chosen.where("readable")))
 
 
 def strict_changes(msgs: DataFrame, table_prefix: str, columns: Mapping[str, str], key: str,
                    protocols=(model.INITIAL, model.INCREMENT)) -> DataFrame:
-    """Strictly typed change rows of one table with a ``reason`` for rejects."""
-    return bind_strict(data_tuples(msgs, table_prefix, protocols), columns, key)
+    """Strictly typed change rows of one table with a ``reason`` for rejects, one per distinct tuple."""
+    typed = bind_strict(data_tuples(msgs, table_prefix, protocols), columns, key)
+    narrow = typed.select(*model.POSITION, "tuple_pos", "protocol", "namespace", *columns, "reason", "tuple")
+    return dedupe_positions(narrow, ("tuple_pos",))
+
+
+def lenient_changes(msgs: DataFrame, table_prefix: str, columns: Mapping[str, str],
+                    protocols=(model.INITIAL, model.INCREMENT)) -> DataFrame:
+    """Leniently typed rows of one table, one per distinct tuple."""
+    typed = bind_lenient(data_tuples(msgs, table_prefix, protocols), columns)
+    narrow = typed.select(*model.POSITION, "tuple_pos", "protocol", "namespace", *columns)
+    return dedupe_positions(narrow, ("tuple_pos",))
 
 
 def reject_counts(msgs: DataFrame, table_prefix: str, columns: Mapping[str, str], key: str,
                   protocols=(model.INITIAL, model.INCREMENT)) -> DataFrame:
     """Rejected changes per namespace version and reason, unreadable bodies included."""
-    routed = select_protocols(select_namespace(with_routing(dedupe_positions(msgs)), table_prefix), protocols)
-    unreadable = routed.where(~F.col("readable")).select(
+    routed = select_protocols(select_namespace(with_routing(msgs), table_prefix), protocols)
+    unreadable = dedupe_positions(routed.where(~F.col("readable")).select(*model.POSITION)).select(
         F.lit(None).cast("string").alias("ns_version"), F.lit("unreadable").alias("reason")
     )
     typed = bind_strict(explode_tuples(with_envelope(routed.where("readable"))), columns, key)
     rejected = typed.where(F.col("reason").isNotNull()).select(
-        namespace_part(F.col("namespace"), 4).alias("ns_version"), "reason"
+        *model.POSITION, "tuple_pos", namespace_part(F.col("namespace"), 4).alias("ns_version"), "reason"
     )
+    rejected = dedupe_positions(rejected, ("tuple_pos",)).select("ns_version", "reason")
     return rejected.unionByName(unreadable).groupBy("ns_version", "reason").agg(F.count(F.lit(1)).alias("rejects"))

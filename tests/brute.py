@@ -543,3 +543,73 @@ def user_state(data_dir: str) -> list[tuple]:
             best[k] = row
     return [(r["user_id"], r["name"], r["province"], r["city"], r["log_time"], r["log_level"], r["ums_id_"],
              r["ums_ts_"], 0 if r["op"] == "d" else 1) for r in best.values()]
+
+
+def _leaf(v, raw_numbers):
+    if isinstance(v, bool):
+        return "boolean"
+    if id(v) in raw_numbers:
+        return "long" if re.fullmatch(r"-?\d+", v) else "double"
+    return "string"
+
+
+def _combine(types: set, empty: str = "string") -> str:
+    if not types:
+        return empty
+    if len(types) == 1:
+        return next(iter(types))
+    if types <= {"long", "double"}:
+        return "double"
+    if all(t.endswith("array") and t != "jsonarray" for t in types):
+        elems = {t[: -len("array")] for t in types}
+        return "doublearray" if elems <= {"long", "double"} else "stringarray"
+    return "string"
+
+
+def inferred_mapping(data_dir: str) -> list[tuple]:
+    """Leaf paths and types of all readable custom messages."""
+    seen: dict[str, set] = {}
+    counts: dict[str, set] = {}
+
+    for m in distinct_positions(rows(data_dir, "custom_messages")):
+        raw_numbers: set = set()
+
+        def keep(x):
+            raw_numbers.add(id(x))
+            return x
+
+        try:
+            body = json.loads(m["msg_value"], parse_float=keep, parse_int=keep) if m["msg_value"] else None
+        except ValueError:
+            body = None
+        if body is None:
+            continue
+        pos = (m["msg_topic"], m["msg_partition"], m["msg_offset"])
+
+        def add(path, kind):
+            seen.setdefault(path, set()).add(kind)
+            counts.setdefault(path, set()).add(pos)
+
+        def walk(obj, prefix):
+            for key, value in obj.items():
+                path = f"{prefix}.{key}" if prefix else key
+                if value is None:
+                    continue
+                if isinstance(value, dict):
+                    add(path, "jsonobject")
+                    walk(value, path)
+                elif isinstance(value, list):
+                    items = [x for x in value if x is not None]
+                    objects = [x for x in items if isinstance(x, dict)]
+                    if objects:
+                        add(path, "jsonarray")
+                        for o in objects:
+                            walk(o, path + "[]")
+                    else:
+                        add(path, _combine({_leaf(x, raw_numbers) for x in items}) + "array")
+                else:
+                    add(path, _leaf(value, raw_numbers))
+
+        if isinstance(body, dict):
+            walk(body, "")
+    return [(p, _combine(t), len(counts[p])) for p, t in seen.items()]

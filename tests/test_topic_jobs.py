@@ -29,6 +29,7 @@ CASES = {
     "explode_phone_array": (users.explode_phone_array, brute.phones),
     "contacts_nested_filter": (users.contacts_nested_filter, brute.contacts_filter),
     "custom_event_time": (users.custom_event_time, brute.event_times),
+    "infer_json_mapping": (users.infer_json_mapping, brute.inferred_mapping),
 }
 
 
