@@ -24,6 +24,7 @@ from changeflow.plans.config import (
 )
 from changeflow.session import prepare, run_folder
 from changeflow.sinks import tables
+from changeflow.sinks.state import StateTable
 from changeflow.sources import archive, envelope
 from changeflow.streaming import sources
 from changeflow.streaming.flows import EnvelopeFlow, FlowRunner
@@ -63,20 +64,22 @@ def account_envelope_stream_merge(spark: SparkSession, data_dir: str) -> DataFra
     return runner.state("account")
 
 
-def custom_json_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_json_stream_merge(spark: SparkSession, data_dir: str, compact_every: int = 10) -> DataFrame:
     """Stream user JSON messages, flatten by mapping and merge by version per user."""
     root = run_folder(spark, "custom_json_stream_merge")
+    state = StateTable(spark, f"{root}/state", ["user_id"], users.USER_STATE_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        previous = tables.read_version(spark, f"{root}/state", users.USER_STATE_SCHEMA, before=batch_id)
-        state, rejects = users.merge_user_changes(previous, batch)
+        rows, rejects = users.user_changes(batch)
         tables.write_part(rejects, f"{root}/rejects", batch_id)
-        tables.write_version(state, f"{root}/state", batch_id)
+        state.append(ch.mark_active(ch.compact(rows, ["user_id"])), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            state.compact(batch_id + 1)
 
     query = (_custom_stream(spark, data_dir).writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return tables.read_version(spark, f"{root}/state", users.USER_STATE_SCHEMA)
+    return state.read()
 
 
 def custom_json_contacts_append(spark: SparkSession, data_dir: str) -> DataFrame:

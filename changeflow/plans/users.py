@@ -46,26 +46,22 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "custom_messages")
 
 
-def merge_user_changes(state: DataFrame, msgs: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Flatten user messages and merge them by version into a per-user state.
-
-    Returns ``(new_state, rejects)``; rejects keep the record position and
-    the reason the message was dropped.
-    """
+def user_changes(msgs: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Flatten user messages into change rows and rejects (position and reason)."""
     flat = cj.flatten_json(msgs, USER_MAPPING, dedupe)
     rejects = flat.where(F.col("reason").isNotNull()).select("msg_topic", "msg_partition", "msg_offset", "reason")
     rows = flat.where(F.col("reason").isNull()).select(
         "user_id", "name", "province", "city", "log_time", "log_level", ID, TS, "ums_op_"
     )
-    return ch.merge_changes(state, rows, ["user_id"]), rejects
+    return rows, rejects
 
 
 def user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user state from the whole topic (what the merge flow maintains)."""
     empty = spark.createDataFrame([], USER_STATE_SCHEMA)
     # Copies of a record merge into the same row, so they need no removal here.
-    state, _ = merge_user_changes(empty, messages(spark, data_dir), dedupe=False)
-    return state
+    rows, _ = user_changes(messages(spark, data_dir), dedupe=False)
+    return ch.merge_changes(empty, rows, ["user_id"])
 
 
 def live_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow import model
-from changeflow.operators.changes import merge_changes
+from changeflow.operators.changes import compact, mark_active
 from changeflow.operators.steps import Step, run_steps
 from changeflow.sinks import tables
+from changeflow.sinks.state import StateTable
 from changeflow.sources import envelope
 
 STATS_SCHEMA = T.StructType([
@@ -54,8 +55,9 @@ class EnvelopeFlow:
     ``table`` is the first four namespace parts (all versions and shards
     feed the flow); ``columns`` maps output columns to Spark types and binds
     cells by field name; ``key`` columns must be non-NULL. ``mode`` is
-    ``merge`` (versioned upsert into a state table), ``append`` (every change
-    as a new row) or ``custom`` (``sink(rows, batch_id)`` receives the rows).
+    ``merge`` (versioned upsert into a state table merged on read and
+    compacted every ``compact_every`` batches), ``append`` (every change as a
+    new row) or ``custom`` (``sink(rows, batch_id)`` receives the rows).
     """
 
     name: str
@@ -68,6 +70,7 @@ class EnvelopeFlow:
     state_columns: list[str] | None = None
     sink: Callable[[DataFrame, int], None] | None = None
     on_error: str = "fail"
+    compact_every: int = 10
 
 
 def state_schema(flow: EnvelopeFlow) -> T.StructType:
@@ -136,10 +139,10 @@ class FlowRunner:
             accepted = typed.where(F.col("reason").isNull())
             rows = run_steps(accepted.select(*flow.columns), flow.steps)
             if flow.mode == "merge":
-                schema = state_schema(flow)
-                previous = tables.read_version(self.spark, self.path(flow.name, "state"), schema, before=batch_id)
-                merged = merge_changes(previous, rows, flow.key)
-                tables.write_version(merged, self.path(flow.name, "state"), batch_id)
+                table = self.state_table(flow)
+                table.append(mark_active(compact(rows, flow.key)), batch_id)
+                if (batch_id + 1) % flow.compact_every == 0:
+                    table.compact(batch_id + 1)
             elif flow.mode == "append":
                 tables.write_part(rows, self.path(flow.name, "output"), batch_id)
             elif flow.sink is not None:
@@ -168,9 +171,12 @@ class FlowRunner:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "30 seconds")
         return writer.start()
 
+    def state_table(self, flow: EnvelopeFlow) -> StateTable:
+        return StateTable(self.spark, self.path(flow.name, "state"), flow.key, state_schema(flow))
+
     def state(self, flow_name: str) -> DataFrame:
-        flow = next(f for f in self.flows if f.name == flow_name)
-        return tables.read_version(self.spark, self.path(flow.name, "state"), state_schema(flow))
+        """The current state table of a merge flow."""
+        return self.state_table(next(f for f in self.flows if f.name == flow_name)).read()
 
     def stats(self) -> DataFrame:
         return tables.read_parts(self.spark, self.path("stats"), STATS_SCHEMA)

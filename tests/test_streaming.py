@@ -9,6 +9,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.model import MESSAGE_SCHEMA
 from changeflow.plans.streams import account_flow
@@ -82,3 +83,28 @@ def test_retain_evicts_rows_before_horizon_minus_retention(spark):
     new = buf.limit(0)
     kept = retain(buf, new, dt.datetime(2024, 3, 3, 12), 24 * 3600)
     assert [r["k"] for r in kept.collect()] == [2]
+
+
+def test_state_table_merges_on_read_and_compacts(spark):
+    from changeflow.operators import changes as ch
+    from changeflow.sinks.state import StateTable
+
+    schema = "k string, v int, ums_id_ bigint, ums_ts_ timestamp, ums_op_ string"
+    state_schema = T.DataType.fromDDL("k string, v int, ums_id_ bigint, ums_ts_ timestamp, ums_active_ int")
+    t0 = dt.datetime(2024, 3, 1)
+    batches = [
+        [("a", 1, 1, t0, "i"), ("b", 1, 1, t0, "i")],
+        [("a", 2, 3, t0, "u"), ("b", 9, 1, t0, "u")],
+        [("a", 5, 2, t0, "u"), ("c", 1, 4, t0, "d")],
+    ]
+    table = StateTable(spark, tempfile.mkdtemp(prefix="state-"), ["k"], state_schema)
+    table.initialize(spark.createDataFrame([("b", 0, 1, t0, 1)], state_schema))
+    expected = spark.createDataFrame([("b", 0, 1, t0, 1)], state_schema)
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        table.append(ch.mark_active(ch.compact(df, ["k"])), i)
+        expected = ch.merge_changes(expected, df, ["k"])
+        if i == 1:
+            table.compact(i + 1)
+    assert spark_rows(table.read()) == spark_rows(expected)
+    assert sorted((r["k"], r["v"]) for r in table.read().collect()) == [("a", 2), ("b", 0), ("c", 1)]
