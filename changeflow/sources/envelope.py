@@ -20,6 +20,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow import model
 from changeflow.functions import times
@@ -35,7 +36,11 @@ def dedupe_positions(msgs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     the columns they need, so the shuffle carries those columns rather than
     whole message bodies.
     """
-    return msgs.dropDuplicates([*model.POSITION, *extra])
+    if any(isinstance(f.dataType, T.MapType | T.VariantType) for f in msgs.schema.fields):
+        return msgs.dropDuplicates([*model.POSITION, *extra])
+    # Copies are identical rows, so a whole-row distinct (a hash aggregate
+    # without buffers) removes them without sorting.
+    return msgs.distinct()
 
 
 def _key_parts(key: Column) -> tuple[Column, Column, Column]:
