@@ -17,7 +17,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,11 +98,27 @@ def row_offsets(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[s
     return ranged.mapInPandas(shift, out_schema)
 
 
+def heavy_key(df: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether one key holds more rows than a fair share of one task.
+
+    One aggregation over the key columns only (combined map-side).
+    """
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stats = df.groupBy(*partition_by).count().agg(F.max("count").alias("top"), F.sum("count").alias("total")).first()
+    return bool(stats["top"]) and stats["top"] * parallelism > stats["total"]
+
+
+def balanced_row_offsets(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], value: str,
+                         named: Mapping[str, int]) -> DataFrame:
+    """Row offsets by windows, or over range partitions when a key is too heavy for one task."""
+    if heavy_key(df, partition_by):
+        return row_offsets(df, partition_by, order_by, value, named)
+    return row_offsets_by_window(df, partition_by, order_by, value, named)
+
+
 def row_offsets_by_window(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], value: str,
                           offsets: Mapping[str, int]) -> DataFrame:
     """The same columns with ``lag``/``lead`` windows, for keys known to be small."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     cols = [(F.lag(value, -n) if n < 0 else F.lead(value, n)).over(w).alias(name) for name, n in offsets.items()]
     return df.select("*", *cols)

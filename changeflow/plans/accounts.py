@@ -9,7 +9,7 @@ from changeflow.model import ACTIVE, ID, OP, TS
 from changeflow.operators import changes as ch
 from changeflow.operators import monitoring, steps
 from changeflow.operators.lookup import match_text
-from changeflow.operators.windows import row_offsets
+from changeflow.operators.windows import balanced_row_offsets
 from changeflow.plans.config import ACCOUNT_BUSINESS, ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, state
 from changeflow.sinks import shaping
 from changeflow.functions.values import normalize_text, plain_decimal_text
@@ -145,15 +145,15 @@ def top_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_row_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance one row before and two rows after each change, per account in version order.
 
-    Offsets are computed over range partitions of (account, version), so a
-    hot account is spread over many tasks instead of one window partition.
+    When one account holds more than a task's share of rows, offsets are
+    computed over range partitions of (account, version), so the hot account
+    is spread over many tasks instead of one window partition.
     """
     rows = ch.drop_null_keys(ch.drop_before_images(changes(spark, data_dir)), ACCOUNT_KEY).dropDuplicates()
     # Distinct rows sharing a version and time are ordered by their other columns.
     tie = [OP, "ums_uid_", "owner_id", "owner_name", "branch_code", "balance", "status", "note", "opened_on", "updated_at"]
     narrow = rows.select("account_id", ID, TS, *[c for c in tie if c != "balance"], "balance")
-    out = row_offsets(narrow, ["account_id"], [ID, TS, *tie], "balance",
-                      {"prev_balance": -1, "next2_balance": 2})
+    out = balanced_row_offsets(narrow, ["account_id"], [ID, TS, *tie], "balance", {"prev_balance": -1, "next2_balance": 2})
     return out.select("account_id", ID, "balance", "prev_balance", "next2_balance")
 
 

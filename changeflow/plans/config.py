@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.session import prepare, read_table
+from changeflow.session import prepare, read_table, spread
 
 ACCOUNT_TABLE = "mysql.core01.bank.account"
 TXN_TABLE = "mysql.core01.bank.account_txn"
@@ -61,9 +61,18 @@ ACCOUNT_BUSINESS = [
 ACCOUNT_KEY = ["account_id"]
 
 
+# Tables whose rows carry heavy per-row work (JSON bodies, change logs).
+HEAVY_TABLES = {"envelope_messages", "custom_messages", "account_changes"}
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table after applying the job session settings."""
-    return read_table(prepare(spark), data_dir, name)
+    """Read one table after applying the job session settings.
+
+    Heavy tables stored in fewer splits than there are cores are spread
+    over all cores first (a no-op for tables scanned in many splits).
+    """
+    df = read_table(prepare(spark), data_dir, name)
+    return spread(df) if name in HEAVY_TABLES else df
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:

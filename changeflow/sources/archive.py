@@ -68,9 +68,21 @@ def archive_rows(msgs: DataFrame, protocols=(model.INITIAL, model.INCREMENT), de
     )
 
 
+def cluster_by_unit(rows: DataFrame, writers_per_unit: int = 4) -> DataFrame:
+    """Group rows of one archive unit into a few tasks before a partitioned write.
+
+    Without it every task writes a file into every unit it holds rows of;
+    with it each unit gets at most ``writers_per_unit`` files per write,
+    while a hot unit is still split over that many tasks.
+    """
+    salt = F.pmod(F.xxhash64(*model.POSITION), F.lit(writers_per_unit))
+    return rows.repartition(*[F.col(c) for c in UNIT], salt)
+
+
 def write_archive(rows: DataFrame, root: str) -> str:
     """Write archive rows as a new partitioned folder (fails if it exists)."""
-    return write_new(rows.select(*[f.name for f in ARCHIVE_SCHEMA.fields]), root, partition_by=UNIT)
+    clustered = cluster_by_unit(rows).select(*[f.name for f in ARCHIVE_SCHEMA.fields])
+    return write_new(clustered, root, partition_by=UNIT)
 
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:

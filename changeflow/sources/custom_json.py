@@ -234,7 +234,28 @@ def _children(path: Column, node: Column) -> Column:
     return F.flatten(F.transform(kinded, per_child))
 
 
-def infer_json_mapping(bodies: DataFrame, max_depth: int = 8) -> DataFrame:
+def object_levels(schema: str) -> int:
+    """Nesting depth of objects in a variant schema string (``OBJECT<a: ARRAY<OBJECT<...>>>`` is 2)."""
+    depth = deepest = 0
+    stack = []
+    i = 0
+    while i < len(schema):
+        if schema.startswith("OBJECT<", i):
+            stack.append(True)
+            depth += 1
+            deepest = max(deepest, depth)
+            i += len("OBJECT<")
+            continue
+        if schema[i] == "<":
+            stack.append(False)
+        elif schema[i] == ">" and stack:
+            if stack.pop():
+                depth -= 1
+        i += 1
+    return deepest
+
+
+def infer_json_mapping(bodies: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Draft a flattening mapping: every leaf path with a type inferred from all bodies.
 
     Paths join object keys with dots; elements of an array of objects add
@@ -249,7 +270,13 @@ def infer_json_mapping(bodies: DataFrame, max_depth: int = 8) -> DataFrame:
     entries pass through, object nodes expand into their children), so the
     walk is a single narrow pass; the result is one grouped aggregation.
     """
-    rows = bodies.where("readable").select(
+    readable = bodies.where("readable")
+    if max_depth is None:
+        # One aggregate pass gives the merged schema of all bodies (a short
+        # string); its object nesting is the number of levels to walk.
+        merged = readable.select(F.schema_of_variant_agg("body").alias("s")).first()["s"]
+        max_depth = object_levels(merged or "")
+    rows = readable.select(
         *_POS, F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("type"),
         F.col("body").alias("node"),
     )
