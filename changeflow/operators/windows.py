@@ -87,7 +87,8 @@ def row_offsets(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[s
         before, after = context.get(TaskContext.get().partitionId(), ([], []))
         pad_before = pd.DataFrame(before, columns=carried)
         pad_after = pd.DataFrame(after, columns=carried)
-        frame = pd.concat([pad_before, own[carried], pad_after], ignore_index=True)
+        pieces = [f for f in (pad_before, own[carried], pad_after) if len(f)]
+        frame = pd.concat(pieces, ignore_index=True)
         grouped = frame.groupby(keys, sort=False, dropna=False)[value]
         start = len(pad_before)
         for name, n in offsets.items():
@@ -109,9 +110,13 @@ def heavy_key(df: DataFrame, partition_by: Sequence[str]) -> bool:
 
 
 def balanced_row_offsets(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], value: str,
-                         named: Mapping[str, int]) -> DataFrame:
-    """Row offsets by windows, or over range partitions when a key is too heavy for one task."""
-    if heavy_key(df, partition_by):
+                         named: Mapping[str, int], heavy: bool | None = None) -> DataFrame:
+    """Row offsets by windows, or over range partitions when a key is too heavy for one task.
+
+    ``heavy`` may be decided by the caller on a cheaper source of the keys
+    (see :func:`heavy_key`); otherwise it is measured on ``df``.
+    """
+    if heavy if heavy is not None else heavy_key(df, partition_by):
         return row_offsets(df, partition_by, order_by, value, named)
     return row_offsets_by_window(df, partition_by, order_by, value, named)
 

@@ -9,9 +9,10 @@ from changeflow.model import ACTIVE, ID, OP, TS
 from changeflow.operators import changes as ch
 from changeflow.operators import monitoring, steps
 from changeflow.operators.lookup import match_text
-from changeflow.operators.windows import balanced_row_offsets
+from changeflow.operators.windows import balanced_row_offsets, heavy_key
 from changeflow.plans.config import ACCOUNT_BUSINESS, ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, state
-from changeflow.sinks import shaping
+from changeflow.session import run_folder
+from changeflow.sinks import shaping, tables
 from changeflow.functions.values import normalize_text, plain_decimal_text
 
 # Parameters of the reports below.
@@ -67,8 +68,15 @@ def plan_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_only_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert-only sink mode: stored rows plus every non-before-image change."""
-    return ch.append_changes(state(spark, data_dir), changes(spark, data_dir))
+    """Insert-only sink mode: stored rows plus every non-before-image change.
+
+    The stored table is left as it is; the changes are appended as a new
+    part next to it, and the target is the stored rows plus its parts.
+    """
+    stored = state(spark, data_dir)
+    appended = ch.append_changes(stored.limit(0), changes(spark, data_dir))
+    path = tables.write_part(appended, run_folder(spark, "append_only_changes"), 1)
+    return stored.unionByName(spark.read.schema(stored.schema).parquet(path))
 
 
 def upsert_without_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +157,15 @@ def balance_row_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     computed over range partitions of (account, version), so the hot account
     is spread over many tasks instead of one window partition.
     """
-    rows = ch.drop_null_keys(ch.drop_before_images(changes(spark, data_dir)), ACCOUNT_KEY).dropDuplicates()
+    log = ch.drop_null_keys(ch.drop_before_images(changes(spark, data_dir)), ACCOUNT_KEY)
+    rows = log.dropDuplicates()
+    # Key weights are measured on the key column alone, before removing repeats.
+    heavy = heavy_key(log.select("account_id"), ACCOUNT_KEY)
     # Distinct rows sharing a version and time are ordered by their other columns.
     tie = [OP, "ums_uid_", "owner_id", "owner_name", "branch_code", "balance", "status", "note", "opened_on", "updated_at"]
     narrow = rows.select("account_id", ID, TS, *[c for c in tie if c != "balance"], "balance")
-    out = balanced_row_offsets(narrow, ["account_id"], [ID, TS, *tie], "balance", {"prev_balance": -1, "next2_balance": 2})
+    out = balanced_row_offsets(narrow, ["account_id"], [ID, TS, *tie], "balance",
+                               {"prev_balance": -1, "next2_balance": 2}, heavy=heavy)
     return out.select("account_id", ID, "balance", "prev_balance", "next2_balance")
 
 
@@ -248,7 +260,11 @@ def split_writable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         ("note_too_long", F.char_length("note") > 2000),
         ("balance_overflow", ~shaping.decimal_fits("balance", 12, 2)),
     ]
-    return shaping.split_writable(rows, checks).select(ID, "account_id", "writable", "reason")
+    checked = shaping.split_writable(rows, checks)
+    root = run_folder(spark, "split_writable_rows")
+    tables.write_part(checked.where("writable").drop("reason", "writable"), f"{root}/target", 1)
+    tables.write_part(checked.where(~F.col("writable")), f"{root}/rejects", 1)
+    return checked.select(ID, "account_id", "writable", "reason")
 
 
 def source_sink_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

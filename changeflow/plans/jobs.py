@@ -76,7 +76,10 @@ def jdbc_guarded_merge(spark: SparkSession, data_dir: str, version: int = 1) ->
     root = run_folder(spark, "jdbc_guarded_merge")
     tables.write_version(checked.where(~F.col("writable")), f"{root}/quarantine", version)
     writable = checked.where("writable").drop("reason", "writable")
-    return jdbc.guarded_merge_result(state(spark, data_dir), writable, ACCOUNT_KEY)
+    staged = ch.mark_active(ch.compact(writable, ACCOUNT_KEY))
+    staging = tables.write_version(staged, f"{root}/staging", version)
+    staged = spark.read.schema(staged.schema).parquet(staging)
+    return jdbc.guarded_merge_staged(state(spark, data_dir), staged, ACCOUNT_KEY)
 
 
 # Reference SQL (DuckDB, tables as views of the same names) stating what the
@@ -98,7 +101,7 @@ SELECT {_BUSINESS}, ums_id_, ums_ts_, ums_active_ FROM account_state s
 WHERE NOT EXISTS (SELECT 1 FROM {_LATEST} c WHERE c.rn = 1 AND c.account_id = s.account_id AND c.ums_id_ > s.ums_id_)
 """
 
-JDBC_GUARDED_MERGE_SQL = ACCOUNT_LOG_MERGE_JOB_SQL
+JDBC_GUARDED_MERGE_SQL = ACCOUNT_LOG_MERGE_JOB_SQL.replace(_LATEST, _LATEST_RAW)
 
 ACCOUNT_LOG_SPLIT_MERGE_JOB_SQL = f"""
 WITH applied AS (

@@ -10,7 +10,8 @@ from changeflow.functions.hashing import string_hash
 from changeflow.model import ACTIVE, ID, INCREMENT, OP, TS
 from changeflow.operators import changes as ch
 from changeflow.plans.config import ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, load, state
-from changeflow.sinks import shaping
+from changeflow.session import run_folder
+from changeflow.sinks import shaping, tables
 
 FLAT_NAMESPACE = "mysql.dw05.mart.account_flat.1.0.0"
 SNAPSHOT_NAMESPACE = "mysql.dw05.mart.account_cur.1.0.0"
@@ -69,7 +70,11 @@ def search_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search-index actions for compacted changes with event-time index suffixes."""
     compacted = ch.compact(changes(spark, data_dir), ACCOUNT_KEY)
     source = ["owner_id", "owner_name", "branch_code", "balance", "status", TS]
-    return shaping.search_actions(compacted, "accounts_", "account_id", source)
+    actions = shaping.search_actions(compacted, "accounts_", "account_id", source)
+    # Offline, the actions are written per target index for a bulk loader
+    # that sends them with external versioning.
+    path = tables.write_new(actions, run_folder(spark, "search_index_documents"), partition_by=["index_name"])
+    return spark.read.schema(actions.schema).parquet(path).select(*actions.columns)
 
 
 def document_store_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +96,10 @@ def snapshot_backfill_envelopes(spark: SparkSession, data_dir: str) -> DataFrame
     snap = ch.snapshot(changes(spark, data_dir), ACCOUNT_KEY)
     rows = snap.select(ID, TS, OP, "account_id", "owner_id", "owner_name", "branch_code", "balance", "status",
                        "note", "opened_on", "updated_at")
-    return shaping.encode_envelopes(rows, SNAPSHOT_NAMESPACE, INCREMENT, batch_size=50)
+    packed = shaping.encode_envelopes(rows, SNAPSHOT_NAMESPACE, INCREMENT, batch_size=50)
+    # Offline, the messages are written to a folder instead of the topic.
+    path = tables.write_new(packed, run_folder(spark, "snapshot_backfill_envelopes"))
+    return spark.read.schema(packed.schema).parquet(path)
 
 
 # Reference SQL (DuckDB, tables as views of the same names) stating what the

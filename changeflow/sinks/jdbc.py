@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changeflow.model import ID
+from changeflow.model import ID, TS
 from changeflow.operators import changes as ch
 
 
@@ -23,6 +24,17 @@ def guarded_merge_result(target: DataFrame, changes: DataFrame, keys: Sequence[s
     return ch.merge_changes(target, changes, keys)
 
 
+def guarded_merge_staged(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table content after merging staged rows (one per key, with ``ums_active_``).
+
+    A staged row replaces the stored one only when its version is strictly
+    greater; absent keys are inserted; stored rows win version ties.
+    """
+    both = target.withColumn("_src", F.lit(1)).unionByName(staged.select(*target.columns).withColumn("_src", F.lit(0)))
+    merged = ch.latest_per_key(both, keys, [F.col(ID), F.col("_src"), F.col(TS)])
+    return merged.select(*target.columns)
+
+
 def merge_statement(table: str, staging: str, keys: Sequence[str], columns: Sequence[str]) -> str:
     """Standard SQL ``MERGE`` applying staged rows newer than the stored version."""
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
