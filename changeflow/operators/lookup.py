@@ -10,7 +10,7 @@ the change side) with its skew-join handling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,3 +133,28 @@ def match_text(column: Column, term: str) -> tuple[str, Column]:
         pattern = r"(^|\W)\Q" + term + r"\E($|\W)"
         return "phrase", F.coalesce(column.rlike(pattern), F.lit(False))
     return "exact", F.coalesce(column == F.lit(term), F.lit(False))
+
+
+def keyed_read(read: Callable[[list | None], DataFrame], keys: DataFrame, key: str, cap: int = 1000) -> DataFrame:
+    """Read a lookup relation, restricted to the batch's keys when they are few.
+
+    ``read(values)`` reads the relation, filtered with ``key IN values`` when
+    ``values`` is given (a filter a JDBC source pushes into its query), or in
+    full when it is ``None``. Up to ``cap`` distinct keys are collected and
+    pushed down; with more keys the relation is read in full and the join
+    does the filtering, so the result is the same either way.
+    """
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct().limit(cap + 1).collect()
+    if len(distinct) <= cap:
+        return read([r[key] for r in distinct])
+    return read(None)
+
+
+def jdbc_reader(spark, url: str, table: str, key: str, properties: dict[str, str]) -> Callable[[list | None], DataFrame]:
+    """A ``read`` function for :func:`keyed_read` over a database table."""
+
+    def read(values: list | None) -> DataFrame:
+        df = spark.read.jdbc(url, table, properties=properties)
+        return df if values is None else df.where(F.col(key).isin(values))
+
+    return read

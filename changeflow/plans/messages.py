@@ -9,6 +9,7 @@ from changeflow import model
 from changeflow.functions.times import parse_dash_datetime, parse_datetime_cell
 from changeflow.model import ID, OP, TS
 from changeflow.operators import changes as ch
+from changeflow.operators.replay import Job, run_job
 from changeflow.operators.routing import count_matching
 from changeflow.plans.config import ACCOUNT_ENVELOPE_COLUMNS, ACCOUNT_TABLE, TXN_COLUMNS, TXN_TABLE, load
 from changeflow.session import run_folder
@@ -151,17 +152,27 @@ def txn_replay_with_account_lookup(spark: SparkSession, data_dir: str) -> DataFr
 def archive_replay_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay archived account messages over a window into a latest-live snapshot folder.
 
-    The topic is first archived (as the archive stream stores it), then the
-    replay prunes units outside the window, decodes strictly, snapshots and
-    writes a new Parquet folder.
+    The topic is first archived (as the archive stream stores it); the replay
+    job's source prunes archive units outside the window and decodes
+    strictly, a snapshot step keeps the latest live row per account, and the
+    sink writes a new Parquet folder (failing if it exists).
     """
     start, end = "2024-03-01 00:00:00", "2024-03-15 23:59:59.999"
     root = run_folder(spark, "archive_replay_snapshot_job")
     archive.write_archive(archive.archive_rows(messages(spark, data_dir)), f"{root}/archive")
-    replay = archive.read_archive(spark, f"{root}/archive", ACCOUNT_TABLE, start, end)
-    tuples = envelope.explode_tuples(envelope.with_envelope(envelope.with_routing(replay.select(*model.MESSAGE_COLUMNS))))
-    typed = envelope.bind_strict(tuples, ACCOUNT_ENVELOPE_COLUMNS, "account_id").where(F.col("reason").isNull())
-    snap = ch.snapshot(typed.select(*ACCOUNT_ENVELOPE_COLUMNS), ["account_id"], start, end)
-    out = snap.select("account_id", "owner_id", "owner_name", "branch_code", "balance", "status", "opened_on", ID, TS, OP)
-    path = write_new(out, f"{root}/snapshot")
-    return spark.read.parquet(path)
+
+    def source(session: SparkSession, lo: str, hi: str) -> DataFrame:
+        stored = archive.read_archive(session, f"{root}/archive", ACCOUNT_TABLE, lo, hi)
+        routed = envelope.with_routing(stored.select(*model.MESSAGE_COLUMNS))
+        typed = envelope.bind_strict(envelope.explode_tuples(envelope.with_envelope(routed)),
+                                     ACCOUNT_ENVELOPE_COLUMNS, "account_id")
+        return typed.where(F.col("reason").isNull()).select(*ACCOUNT_ENVELOPE_COLUMNS)
+
+    job = Job(
+        source=source, start=start, end=end, snapshot_keys=["account_id"],
+        steps=[lambda df: df.select("account_id", "owner_id", "owner_name", "branch_code", "balance", "status",
+                                    "opened_on", ID, TS, OP)],
+        sink=lambda df: write_new(df, f"{root}/snapshot"),
+    )
+    shaped, path = run_job(spark, job)
+    return spark.read.schema(shaped.schema).parquet(path)

@@ -613,3 +613,51 @@ def inferred_mapping(data_dir: str) -> list[tuple]:
         if isinstance(body, dict):
             walk(body, "")
     return [(p, _combine(t), len(counts[p])) for p, t in seen.items()]
+
+
+def _latest(rows_by_key: dict, key, row, order):
+    if key not in rows_by_key or order(row) > order(rows_by_key[key]):
+        rows_by_key[key] = row
+
+
+def replay_snapshot(data_dir: str, start: dt.datetime, end: dt.datetime) -> list[tuple]:
+    """Latest live account per key from valid messages of the highest version, within a window."""
+    versions = set()
+    for _m, body, protocol, namespace, _ in decoded(data_dir):
+        if body is None or payload(body) is None or protocol not in ("data_initial_data", "data_increment_data"):
+            continue
+        parts = (namespace or "").split(".")
+        if ".".join(parts[:4]) == "mysql.core01.bank.account" and len(parts) > 4 and parts[4].isdigit():
+            versions.add(int(parts[4]))
+    top = str(max(versions))
+    best = {}
+    for _m, _pos, values, reason, version in strict_tuples(data_dir, "mysql.core01.bank.account", "account_id",
+                                                          ACCOUNT_TYPES):
+        if reason is not None or version != top or (values["ums_op_"] or "").lower() == "b":
+            continue
+        if values["ums_ts_"] is None or not (start <= values["ums_ts_"] <= end):
+            continue
+        _latest(best, values["account_id"], values, lambda v: (v["ums_id_"], v["ums_ts_"]))
+    return [(v["account_id"], v["owner_id"], v["owner_name"], v["branch_code"], v["balance"], v["status"],
+             v["opened_on"], v["ums_id_"], v["ums_ts_"], v["ums_op_"])
+            for v in best.values() if (v["ums_op_"] or "").lower() != "d"]
+
+
+def txn_totals(data_dir: str) -> list[tuple]:
+    best = {}
+    names = list(TXN_TYPES)
+    for row in lenient_txns(data_dir):
+        v = dict(zip(names, row[4:]))
+        if (v["ums_op_"] or "").lower() == "b" or v["txn_id"] is None or v["ums_id_"] is None:
+            continue
+        _latest(best, v["txn_id"], v, lambda x: (x["ums_id_"], x["ums_ts_"] or dt.datetime.min.replace(tzinfo=UTC)))
+    groups = {}
+    for v in best.values():
+        if (v["ums_op_"] or "").lower() == "d":
+            continue
+        day = v["posted_at"].date() if v["posted_at"] is not None else None
+        n, total = groups.get((day, v["currency"]), (0, None))
+        if v["amount"] is not None:
+            total = v["amount"] if total is None else total + v["amount"]
+        groups[(day, v["currency"])] = (n + 1, total)
+    return [(d, c, n, t) for (d, c), (n, t) in groups.items()]

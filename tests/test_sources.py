@@ -191,3 +191,20 @@ def test_primitive_array_explosion(spark):
     out = cj.explode_primitive_array(df.withColumn("k", F.monotonically_increasing_id()), F.col("arr"), "pos", "v")
     got = sorted((r["pos"] if r["pos"] is not None else -1, r["v"]) for r in out.collect())
     assert got == [(-1, None), (0, "a"), (1, None)]
+
+
+def test_keyed_read_pushes_few_keys_and_reads_all_otherwise(spark):
+    from changeflow.operators.lookup import keyed_read
+
+    table = spark.createDataFrame([(i, f"v{i}") for i in range(100)], "k int, v string")
+    seen = []
+
+    def read(values):
+        seen.append(values)
+        return table if values is None else table.where(F.col("k").isin(values))
+
+    few = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k int")
+    assert sorted(r["k"] for r in keyed_read(read, few, "k", cap=5).collect()) == [1, 2]
+    many = spark.createDataFrame([(i,) for i in range(10)], "k int")
+    assert keyed_read(read, many, "k", cap=5).count() == 100
+    assert sorted(seen[0]) == [1, 2] and seen[1] is None

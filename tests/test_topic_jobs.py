@@ -63,3 +63,19 @@ def test_routes_match_rules(spark, sf001):
     got = spark_rows(out.select("msg_topic", "msg_partition", "msg_offset", "route_id", "out_topic", "out_key"))
     want = py_rows(brute.routes(sf001))
     assert got == want, diff(got, want)
+
+
+def test_archive_replay_snapshot_matches_rules(spark, sf001):
+    from changeflow.plans import messages as msgs
+
+    start = brute.parse_dash("2024-03-01 00:00:00", millis=False)
+    end = brute.parse_dash("2024-03-15 23:59:59.999", millis=False)
+    got = spark_rows(msgs.archive_replay_snapshot_job(spark, sf001))
+    want = py_rows(brute.replay_snapshot(sf001, start, end))
+    assert got == want, diff(got, want)
+
+
+def test_txn_daily_totals_match_rules(spark, sf001):
+    got = spark_rows(messages.txn_daily_currency_totals(spark, sf001))
+    want = py_rows(brute.txn_totals(sf001))
+    assert got == want, diff(got, want)
