@@ -176,3 +176,32 @@ def archive_replay_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
     shaped, path = run_job(spark, job)
     return spark.read.schema(shaped.schema).parquet(path)
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and arrival day: data tuples, late tuples and the worst lateness.
+
+    A tuple is late when its event time trails the record's broker time by
+    more than an hour. Late rows are never dropped by the merges (versions
+    settle them); this report shows which producers deliver late and by how
+    much, so retention and hold timeouts can be sized.
+    """
+    routed = envelope.with_routing(messages(spark, data_dir)).where("readable")
+    data = routed.where(F.col("protocol").isin(*model.DATA_PROTOCOLS))
+    enveloped = envelope.with_envelope(data)
+    times = archive.tuple_times(F.col("field_names"), F.col("payload"), millis=False)
+    per_tuple = enveloped.select(
+        *model.POSITION, envelope.namespace_prefix(F.col("namespace")).alias("ns_table"),
+        F.to_date("msg_ts").alias("arrival_date"), "msg_ts", F.posexplode(times).alias("tuple_pos", "event_ts"),
+    )
+    narrow = envelope.dedupe_positions(per_tuple, ("tuple_pos",))
+    lateness = F.unix_micros(F.col("msg_ts")) - F.unix_micros(F.col("event_ts"))
+    late = lateness > F.lit(LATE_AFTER_SECONDS * 1_000_000)
+    return narrow.groupBy("ns_table", "arrival_date").agg(
+        F.count(F.lit(1)).alias("tuples"),
+        F.count(F.when(late, F.lit(1))).alias("late_tuples"),
+        (F.max(lateness) / F.lit(1_000_000.0)).alias("max_lateness_seconds"),
+    )

@@ -661,3 +661,24 @@ def txn_totals(data_dir: str) -> list[tuple]:
             total = v["amount"] if total is None else total + v["amount"]
         groups[(day, v["currency"])] = (n + 1, total)
     return [(d, c, n, t) for (d, c), (n, t) in groups.items()]
+
+
+def late_events(data_dir: str, late_after: int = 3600) -> list[tuple]:
+    groups = {}
+    for m, body, protocol, namespace, _ in decoded(data_dir):
+        if body is None or protocol not in DATA or payload(body) is None:
+            continue
+        names, _ = fields(body)
+        idx = names.index("ums_ts_") if names and "ums_ts_" in names else None
+        table = ".".join(namespace.split(".")[:4]) if namespace else None
+        day = m["msg_ts"].astimezone(UTC).date()
+        for element in payload(body):
+            cells = tuple_cells(element) or []
+            ts = parse_dash(cells[idx], millis=False) if idx is not None and idx < len(cells) else None
+            n, late, worst = groups.get((table, day), (0, 0, None))
+            if ts is not None:
+                lateness = (m["msg_ts"] - ts).total_seconds()
+                late += lateness > late_after
+                worst = lateness if worst is None else max(worst, lateness)
+            groups[(table, day)] = (n + 1, late, worst)
+    return [(t, d, n, late, worst) for (t, d), (n, late, worst) in groups.items()]

@@ -79,3 +79,9 @@ def test_txn_daily_totals_match_rules(spark, sf001):
     got = spark_rows(messages.txn_daily_currency_totals(spark, sf001))
     want = py_rows(brute.txn_totals(sf001))
     assert got == want, diff(got, want)
+
+
+def test_late_event_report_matches_rules(spark, data_dir):
+    got = spark_rows(messages.late_event_report(spark, data_dir))
+    want = py_rows(brute.late_events(data_dir))
+    assert got == want, diff(got, want)
