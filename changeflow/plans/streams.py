@@ -313,3 +313,12 @@ def hold_and_retry_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     return (runner.output().withColumn("state", F.lit("emitted"))
             .unionByName(runner.alerts().withColumn("state", F.lit("alerted")))
             .unionByName(held.withColumn("state", F.lit("held"))))
+
+
+# Reference SQL (DuckDB, tables as views of the same names) stating what the
+# enrichment stream appends in total; the tests compare the stream with it.
+OWNER_LOOKUP_ENRICH_STREAM_SQL = """
+SELECT c.ums_id_, c.ums_ts_, c.ums_op_, c.account_id, c.owner_id, c.owner_name, c.balance, o.city, o.age, o.tier
+FROM account_changes c LEFT JOIN account_owners o ON c.owner_id = o.owner_id AND c.owner_name = o.owner_name
+WHERE lower(c.ums_op_) <> 'b'
+"""

@@ -682,3 +682,82 @@ def late_events(data_dir: str, late_after: int = 3600) -> list[tuple]:
                 worst = lateness if worst is None else max(worst, lateness)
             groups[(table, day)] = (n + 1, late, worst)
     return [(t, d, n, late, worst) for (t, d), (n, late, worst) in groups.items()]
+
+
+def schemas(data_dir: str) -> list[tuple]:
+    counts = {}
+    for _m, body, *_ in decoded(data_dir):
+        if body is None:
+            continue
+        names, kinds = fields(body)
+        key = (lower(as_text(get(body, "protocol", "type"))), lower(as_text(get(body, "schema", "namespace"))),
+               tuple(names) if names is not None else None, tuple(kinds) if kinds is not None else None)
+        counts[key] = counts.get(key, 0) + 1
+    return [(*k, n) for k, n in counts.items()]
+
+
+def users_by_province(data_dir: str) -> list[tuple]:
+    groups = {}
+    for r in user_state(data_dir):
+        if r[8] != 1:
+            continue
+        n, latest = groups.get((r[2], r[5]), (0, None))
+        ts = r[7]
+        latest = ts if latest is None else (max(latest, ts) if ts is not None else latest)
+        groups[(r[2], r[5])] = (n + 1, latest)
+    return [(p, lvl, n, t) for (p, lvl), (n, t) in groups.items()]
+
+
+def contact_appends(data_dir: str) -> list[tuple]:
+    out = []
+    for m, body in users_decoded(data_dir):
+        if body is None:
+            continue
+        contacts = get(body, "contacts")
+        op = OPS.get(as_text(get(body, "op")))
+        if not isinstance(contacts, list) or op is None:
+            continue
+        for i, c in enumerate(contacts):
+            phone = c.get("phone") if isinstance(c, dict) else None
+            out.append((m["msg_topic"], m["msg_partition"], m["msg_offset"], i, as_int(get(body, "id")),
+                        as_text(c.get("name")) if isinstance(c, dict) else None,
+                        tuple(as_text(p) for p in phone) if isinstance(phone, list) else None,
+                        as_int(get(body, "seq")), parse_event_time(as_text(get(body, "time"))), op))
+    return out
+
+
+def archived(data_dir: str) -> list[tuple]:
+    out = []
+    for m, body, protocol, namespace, _ in decoded(data_dir):
+        if protocol not in ("data_initial_data", "data_increment_data"):
+            continue
+        valid = body is not None and payload(body) is not None
+        parts = namespace.split(".") if namespace else []
+        times = tuple_times(body, millis=False) if valid else []
+        out.append((".".join(parts[:4]) if namespace else None, parts[4] if len(parts) > 4 else None, protocol,
+                    valid, m["msg_ts"].astimezone(UTC).date(), m["msg_topic"], m["msg_partition"], m["msg_offset"],
+                    m["msg_key"], m["msg_value"], min(times) if times else None, max(times) if times else None))
+    return out
+
+
+def txn_replay(data_dir: str, start: dt.datetime, end: dt.datetime) -> list[tuple]:
+    best = {}
+    for _m, _pos, values, reason, _v in strict_tuples(data_dir, "mysql.core01.bank.account", "account_id",
+                                                      ACCOUNT_TYPES):
+        if reason is not None or (values["ums_op_"] or "").lower() == "b":
+            continue
+        if values["ums_ts_"] is None or values["ums_ts_"] > end:
+            continue
+        _latest(best, values["account_id"], values, lambda v: (v["ums_id_"], v["ums_ts_"]))
+    live = {k: v for k, v in best.items() if (v["ums_op_"] or "").lower() != "d"}
+    out = []
+    names = list(TXN_TYPES)
+    for row in lenient_txns(data_dir):
+        v = dict(zip(names, row[4:]))
+        if (v["ums_op_"] or "").lower() == "b" or v["ums_ts_"] is None or not (start <= v["ums_ts_"] <= end):
+            continue
+        acct = live.get(v["account_id"]) if v["account_id"] is not None else None
+        out.append((*row[:4], v["txn_id"], v["account_id"], v["amount"],
+                    acct["owner_name"] if acct else None, acct["branch_code"] if acct else None,
+                    acct["status"] if acct else None))
+    return out

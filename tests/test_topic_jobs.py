@@ -85,3 +85,53 @@ def test_late_event_report_matches_rules(spark, data_dir):
     got = spark_rows(messages.late_event_report(spark, data_dir))
     want = py_rows(brute.late_events(data_dir))
     assert got == want, diff(got, want)
+
+
+def test_discover_schemas_matches_rules(spark, data_dir):
+    got = spark_rows(messages.discover_schemas(spark, data_dir))
+    want = py_rows(brute.schemas(data_dir))
+    assert got == want, diff(got, want)
+
+
+def test_live_users_by_province_matches_rules(spark, sf001):
+    got = spark_rows(users.live_users_by_province(spark, sf001))
+    want = py_rows(brute.users_by_province(sf001))
+    assert got == want, diff(got, want)
+
+
+def test_contacts_append_stream_matches_rules(spark, sf001):
+    got = spark_rows(streams.custom_json_contacts_append(spark, sf001))
+    want = py_rows(brute.contact_appends(sf001))
+    assert got == want, diff(got, want)
+
+
+def test_archive_stream_matches_rules(spark, sf001):
+    got = spark_rows(streams.envelope_archive_stream(spark, sf001))
+    want = py_rows(brute.archived(sf001))
+    assert got == want, diff(got, want)
+
+
+def test_txn_replay_with_account_lookup_matches_rules(spark, sf001):
+    start = brute.parse_dash("2024-03-08 00:00:00", millis=False)
+    end = brute.parse_dash("2024-03-14 23:59:59.999", millis=False)
+    got = spark_rows(messages.txn_replay_with_account_lookup(spark, sf001))
+    want = py_rows(brute.txn_replay(sf001, start, end))
+    assert got == want, diff(got, want)
+
+
+def test_backfill_messages_hold_the_snapshot_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from changeflow.plans import accounts, shaping
+    from changeflow.sources import envelope
+
+    packed = shaping.snapshot_backfill_envelopes(spark, sf001)
+    assert packed.where("tuple_count < 1 OR tuple_count > 50").count() == 0
+    raw = packed.select(F.lit("t").alias("msg_topic"), F.lit(0).alias("msg_partition"),
+                        F.monotonically_increasing_id().alias("msg_offset"), "msg_key", "msg_value",
+                        F.current_timestamp().alias("msg_ts"))
+    columns = {"account_id": "bigint", "ums_id_": "bigint", "balance": "decimal(18,2)", "opened_on": "date"}
+    back = envelope.strict_changes(raw, "mysql.dw05.mart.account_cur", columns, "account_id")
+    assert back.where("reason IS NOT NULL").count() == 0
+    snap = accounts.live_snapshot(spark, sf001).select(*columns)
+    assert spark_rows(back.select(*columns)) == spark_rows(snap)
