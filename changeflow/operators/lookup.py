@@ -158,3 +158,13 @@ def jdbc_reader(spark, url: str, table: str, key: str, properties: dict[str, str
         return df if values is None else df.where(F.col(key).isin(values))
 
     return read
+
+
+def nested_filter(df: DataFrame, array: str, keep: Callable[[Column], Column], position: str, element: str) -> DataFrame:
+    """Keep rows having an element of ``array`` for which ``keep`` holds, and expand all their elements.
+
+    One output row per element of each kept row, with its position; rows
+    without a matching element give nothing.
+    """
+    kept = df.where(F.exists(F.col(array), keep))
+    return kept.select("*", F.posexplode(F.col(array)).alias(position, element)).drop(array)

@@ -143,3 +143,16 @@ def reconcile(source: DataFrame, sink: DataFrame, keys: Sequence[str], compare:
         .when(~same, F.lit("mismatch"))
     )
     return joined.select(*keys, status.alias("status")).where(F.col("status").isNotNull())
+
+
+def idle_flow_progress(control: DataFrame, flows: DataFrame, active: DataFrame) -> DataFrame:
+    """Zero-count progress rows for flows whose source only sent control messages.
+
+    ``control`` has ``namespace`` and ``ts`` of heartbeats; ``flows`` maps
+    ``flow`` to its source ``namespace``; ``active`` lists namespaces that
+    had data in the same batch. Each idle flow gets one row with its newest
+    heartbeat time and a row count of 0, so it shows it is alive.
+    """
+    beats = control.groupBy("namespace").agg(F.max("ts").alias("heartbeat_ts"))
+    idle = flows.join(beats, "namespace", "inner").join(active.select("namespace").distinct(), "namespace", "left_anti")
+    return idle.select("flow", "namespace", "heartbeat_ts", F.lit(0).cast("bigint").alias("rows"))

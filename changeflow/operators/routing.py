@@ -87,3 +87,8 @@ def route_messages(routed: DataFrame, routes: Sequence) -> DataFrame:
         out_key.alias("out_key"),
         out_value.alias("out_value"),
     ).drop("_route")
+
+
+def match_namespaces(routed: DataFrame, globs: Sequence[str]) -> DataFrame:
+    """Records whose (lower-cased) namespace matches any of the globs."""
+    return routed.where(count_matching(F.col("namespace"), globs) > 0)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from changeflow.functions.times import parse_event_time
 from changeflow.model import ACTIVE, ID, TS
 from changeflow.operators import changes as ch
+from changeflow.operators.lookup import nested_filter
 from changeflow.plans.config import load
 from changeflow.sources import custom_json as cj
 from changeflow.sources.envelope import dedupe_positions
@@ -89,6 +90,10 @@ def explode_phone_array(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTACTS_TYPE = "array<struct<name: string, phone: array<string>>>"
 
 
+def _two_phones(contact):
+    return F.coalesce(F.size(contact["phone"]), F.lit(0)) >= 2
+
+
 def contacts_nested_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts of user documents having a contact with at least two phones."""
     bodies = cj.with_body(messages(spark, data_dir), dedupe=False).where("readable")
@@ -96,10 +101,10 @@ def contacts_nested_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         "msg_topic", "msg_partition", "msg_offset",
         cj.field("$.id", "bigint").alias("user_id"),
         cj.field("$.contacts", CONTACTS_TYPE).alias("_contacts"),
-    ).where(F.exists("_contacts", lambda c: F.coalesce(F.size(c["phone"]), F.lit(0)) >= 2))
-    out = cj.explode_object_array(docs, F.col("_contacts"), "contact_pos", "_c")
+    )
+    out = nested_filter(docs, "_contacts", _two_phones, "contact_pos", "_c")
     out = out.select(
-        "msg_topic", "msg_partition", "msg_offset", "contact_pos", "user_id",
+        "msg_topic", "msg_partition", "msg_offset", F.col("contact_pos").cast("int"), "user_id",
         F.col("_c.name").alias("contact_name"),
         F.coalesce(F.size("_c.phone"), F.lit(0)).cast("int").alias("phone_count"),
     )

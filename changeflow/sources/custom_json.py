@@ -304,3 +304,19 @@ def _combine_types(types: Column, empty: Column) -> Column:
         .when(arrays, F.lit("stringarray"))
         .otherwise(F.lit("string"))
     )
+
+
+def as_changes(df: DataFrame, id: str | None, ts: str, op: str | None = None, op_map: str | None = None) -> DataFrame:
+    """Promote source columns to the system columns of a change row.
+
+    ``ts`` is parsed as mixed event-time text (epochs or date text);
+    ``op`` codes are mapped with ``op_map`` (``i:<code>,u:<code>,d:<code>``);
+    rows with an unmapped op get a NULL op for the caller to reject.
+    """
+    out = df.withColumn("ums_ts_", parse_event_time(F.col(ts).cast("string")))
+    if id is not None:
+        out = out.withColumn("ums_id_", F.col(id).cast("bigint"))
+    if op is not None:
+        mapped = map_ops(F.col(op).cast("string"), parse_op_map(op_map)) if op_map else F.lower(F.col(op))
+        out = out.withColumn("ums_op_", mapped)
+    return out

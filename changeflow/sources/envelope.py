@@ -321,3 +321,20 @@ def reject_counts(msgs: DataFrame, table_prefix: str, columns: Mapping[str, str]
     )
     rejected = dedupe_positions(rejected, ("tuple_pos",)).select("ns_version", "reason")
     return rejected.unionByName(unreadable).groupBy("ns_version", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+def cast_rows(tuples: DataFrame, columns: Mapping[str, str], mode: str = "strict",
+              key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Type decoded tuples and split them into ``(rows, rejects)``.
+
+    ``strict`` drops a row with any bad cell, a short tuple or a NULL key
+    (rejects keep a ``reason``); ``lenient`` nulls bad cells and keeps every
+    row (no rejects).
+    """
+    if mode == "lenient":
+        typed = bind_lenient(tuples, columns)
+        return typed, typed.limit(0)
+    if mode != "strict":
+        raise ValueError(f"unknown cast mode {mode!r}")
+    typed = bind_strict(tuples, columns, key)
+    return typed.where(F.col("reason").isNull()).drop("reason"), typed.where(F.col("reason").isNotNull())

@@ -208,3 +208,30 @@ def test_keyed_read_pushes_few_keys_and_reads_all_otherwise(spark):
     many = spark.createDataFrame([(i,) for i in range(10)], "k int")
     assert keyed_read(read, many, "k", cap=5).count() == 100
     assert sorted(seen[0]) == [1, 2] and seen[1] is None
+
+
+def test_cast_rows_splits_rejects(spark):
+    tuples = [["1", "2024-03-01 10:00:00", "u", "5", "1"], ["2", "2024-03-01 10:00:00", "u", "x", "1"]]
+    tup = envelope.data_tuples(msgs(spark, [(None, body(NS, tuples))]), "mysql.db1.bank.acct")
+    rows, rejects = envelope.cast_rows(tup, COLUMNS, "strict", "id")
+    assert [r["id"] for r in rows.collect()] == [5]
+    assert [r["reason"] for r in rejects.collect()] == ["bad_cell"]
+    lenient, none = envelope.cast_rows(tup, COLUMNS, "lenient")
+    assert lenient.count() == 2 and none.count() == 0
+
+
+def test_as_changes_maps_ops_and_times(spark):
+    df = spark.createDataFrame([(7, "1709287872", "INS"), (8, "2024/03/01 10:11:12", "TRUNC")], "seq long, t string, o string")
+    out = cj.as_changes(df, "seq", "t", "o", "i:INS,u:UPD,d:DEL").collect()
+    assert [(r["ums_id_"], r["ums_op_"]) for r in out] == [(7, "i"), (8, None)]
+    assert out[1]["ums_ts_"] == dt.datetime(2024, 3, 1, 10, 11, 12)
+
+
+def test_idle_flow_progress_rows(spark):
+    from changeflow.operators.monitoring import idle_flow_progress
+
+    control = spark.createDataFrame([("ns.a", T0), ("ns.b", T0)], "namespace string, ts timestamp")
+    flows = spark.createDataFrame([("fa", "ns.a"), ("fb", "ns.b"), ("fc", "ns.c")], "flow string, namespace string")
+    active = spark.createDataFrame([("ns.b",)], "namespace string")
+    out = idle_flow_progress(control, flows, active).collect()
+    assert [(r["flow"], r["rows"]) for r in out] == [("fa", 0)]
