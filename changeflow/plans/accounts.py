@@ -93,12 +93,19 @@ def newer_rows_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_log_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which accounts are in the change log, the state table, or both."""
-    log_keys = changes(spark, data_dir).select("account_id").where(F.col("account_id").isNotNull()).distinct()
-    state_keys = state(spark, data_dir).select("account_id").distinct()
-    joined = log_keys.withColumn("_l", F.lit(True)).join(state_keys.withColumn("_s", F.lit(True)), "account_id", "full_outer")
-    membership = F.when(F.col("_l") & F.col("_s"), "both").when(F.col("_l"), "log_only").otherwise("state_only")
-    return joined.select("account_id", membership.alias("membership"))
+    """Which accounts are in the change log, the state table, or both.
+
+    Keys of both tables are tagged and grouped once (combined map-side), so
+    a hot account costs one row per task, and no join is needed.
+    """
+    log_keys = changes(spark, data_dir).where(F.col("account_id").isNotNull()).select(
+        "account_id", F.lit(1).alias("_log"), F.lit(0).alias("_state"))
+    state_keys = state(spark, data_dir).select("account_id", F.lit(0).alias("_log"), F.lit(1).alias("_state"))
+    tagged = log_keys.unionByName(state_keys).groupBy("account_id").agg(
+        F.max("_log").alias("_l"), F.max("_state").alias("_s"))
+    membership = (F.when((F.col("_l") == 1) & (F.col("_s") == 1), "both")
+                  .when(F.col("_l") == 1, "log_only").otherwise("state_only"))
+    return tagged.select("account_id", membership.alias("membership"))
 
 
 def hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ ACCOUNT_BUSINESS = [
 ACCOUNT_KEY = ["account_id"]
 
 
-# Tables whose rows carry heavy per-row work (JSON bodies, change logs).
-HEAVY_TABLES = {"envelope_messages", "custom_messages", "account_changes"}
+# Tables whose rows carry heavy per-row work (JSON bodies to parse).
+HEAVY_TABLES = {"envelope_messages", "custom_messages"}
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
