@@ -98,7 +98,7 @@ def envelope_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive raw initial and increment messages by table, version, protocol, validity and day."""
     root = run_folder(spark, "envelope_archive_stream")
     stream = sources.dedupe_stream_positions(_envelope_stream(spark, data_dir))
-    rows = archive.cluster_by_unit(archive.archive_rows(stream, dedupe=False))
+    rows = archive.cluster_by_unit(archive.archive_rows(stream, dedupe=False), writers_per_unit=1)
     query = (rows.select(*[f.name for f in archive.ARCHIVE_SCHEMA.fields]).writeStream.format("parquet")
              .partitionBy(*archive.UNIT).option("path", f"{root}/archive")
              .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
