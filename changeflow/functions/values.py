@@ -148,10 +148,10 @@ def document_id(columns: Sequence[str]) -> Column:
     if not columns:
         return F.expr("uuid()")
     parts = [F.col(c).cast("string") for c in columns]
-    return F.when(
-        F.greatest(*[p.isNull().cast("int") for p in parts]) == 0 if len(parts) > 1 else parts[0].isNotNull(),
-        F.concat_ws("_", *parts),
-    )
+    complete = parts[0].isNotNull()
+    for p in parts[1:]:
+        complete = complete & p.isNotNull()
+    return F.when(complete, F.concat_ws("_", *parts))
 
 
 def nest_json(fields: dict, ignore_nulls: bool = False) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.values import md5_row_key, plain_decimal_text, wire_string, wire_type, WIRE_TIMESTAMP
@@ -46,8 +46,6 @@ def encode_envelopes(df: DataFrame, namespace: str, protocol: str, batch_size: i
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = F.array(*[wire_string(name, types[name]) for name, _, _ in fields])
     all_cols = [F.col(c) for c in df.columns]
-    from pyspark.sql import Window
-
     bucketed = df.select(
         F.pmod(F.xxhash64(*all_cols), F.lit(n_buckets)).alias("_bucket"),
         *[F.col(c) for c in order_by],
