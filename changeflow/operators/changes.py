@@ -195,9 +195,10 @@ def pair_before_after(changes: DataFrame, columns: Sequence[str], id_col: str =
     values; updates without a before-image are dropped; before-images are
     not output. Pairing is by version across the whole input.
     """
-    # Hash-partitioning by version once serves both the repeat removal and the
-    # pairing join, so the whole operator needs a single shuffle.
-    distinct = changes.repartition(id_col).dropDuplicates()
+    # Repeats are removed first: the distinct aggregate combines copies
+    # map-side, so even a row repeated a million times adds one row per task
+    # to the shuffle, and the pairing join then sees small version groups.
+    distinct = changes.dropDuplicates()
     before = distinct.where(op_is(BEFORE)).select(
         F.col(id_col).alias("_b_id"), *[F.col(c).alias(f"ums_b_{c}") for c in columns]
     )
