@@ -171,3 +171,28 @@ class BufferedJoinRunner:
     def buffer(self, name: str) -> DataFrame:
         buf = next(b for b in self.buffers if b.name == name)
         return tables.read_version(self.spark, self.path("buffers", name), buf.schema)
+
+
+def interval_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_ts: str, right_ts: str,
+                  before_seconds: int, after_seconds: int, how: str = "inner", delay: str = "1 hour",
+                  right_prefix: str = "r_") -> DataFrame:
+    """Native stream-stream join of rows whose times lie within an interval.
+
+    A right row joins a left row with equal ``on`` keys when its time lies
+    between ``before_seconds`` before and ``after_seconds`` after the left
+    row's time. Both sides carry a watermark of ``delay``, which bounds the
+    join state; with ``how="left_outer"`` an unmatched left row is emitted
+    once the watermark passes its interval. Unlike the buffered join, later
+    matches are emitted too and nothing is held for retries. Right columns
+    are prefixed with ``right_prefix``.
+    """
+    renamed = right.select(*[F.col(c).alias(right_prefix + c) for c in right.columns])
+    lw = left.withWatermark(left_ts, delay)
+    rw = renamed.withWatermark(right_prefix + right_ts, delay)
+    cond = F.lit(True)
+    for k in on:
+        cond = cond & (F.col(k) == F.col(right_prefix + k))
+    rt, lt = F.col(right_prefix + right_ts), F.col(left_ts)
+    cond = cond & (rt >= lt - F.make_dt_interval(secs=F.lit(before_seconds))) & (
+        rt <= lt + F.make_dt_interval(secs=F.lit(after_seconds)))
+    return lw.join(rw, cond, how)

@@ -108,3 +108,23 @@ def test_state_table_merges_on_read_and_compacts(spark):
             table.compact(i + 1)
     assert spark_rows(table.read()) == spark_rows(expected)
     assert sorted((r["k"], r["v"]) for r in table.read().collect()) == [("a", 2), ("b", 0), ("c", 1)]
+
+
+def test_interval_join_of_two_streams(spark):
+    from changeflow.streaming.joins import interval_join
+
+    work = tempfile.mkdtemp(prefix="ijoin-")
+    left_dir, right_dir = os.path.join(work, "left"), os.path.join(work, "right")
+    schema = "k int, ts timestamp, v string"
+    t0 = dt.datetime(2024, 3, 1, 12)
+    spark.createDataFrame([(1, t0, "a"), (2, t0, "b")], schema).write.parquet(left_dir)
+    spark.createDataFrame([(1, t0 + dt.timedelta(minutes=5), "x"), (2, t0 + dt.timedelta(hours=5), "y")],
+                          schema).write.parquet(right_dir)
+    left = spark.readStream.schema(schema).parquet(left_dir)
+    right = spark.readStream.schema(schema).parquet(right_dir)
+    joined = interval_join(left, right, ["k"], "ts", "ts", 0, 600)
+    out = os.path.join(work, "out")
+    q = (joined.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(work, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert [(r["k"], r["v"], r["r_v"]) for r in spark.read.parquet(out).collect()] == [(1, "a", "x")]
