@@ -3,26 +3,29 @@
 ``lag``/``lead`` over ``Window.partitionBy(key)`` sorts each key in a single
 task, so a key holding a third of all rows becomes a third of the job in one
 task. Here rows are range-partitioned on (key, order), which splits even a
-single hot key over many partitions, and sorted within each partition. The
-rows next to each partition's edges (``max |n|`` rows at each end) are
-collected — a handful per partition — and handed to every task, which then
-shifts values within its own rows plus those edge rows. All data moves in
-one range shuffle; the ranged table is checkpointed so both passes see the
-same partitions.
+single hot key over many partitions, and sorted within each partition; the
+sorted table is checkpointed so its row order is fixed. Each row's global
+position follows from its partition's starting count (one small count per
+partition) and its place in the partition. Positions are cut into blocks of
+equal size; rows within ``max |n|`` of a block's edge are also copied into
+the neighbouring block, so a window over each block (balanced by
+construction) sees every row it needs. A neighbour only counts when it has
+the same key, which in key order means the key did not change in between.
+Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changeflow.session import cut_lineage
 
+_SPLIT = 1 << 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+
 
 def row_offsets(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], value: str,
                 offsets: Mapping[str, int], partitions: int | None = None) -> DataFrame:
@@ -37,66 +40,40 @@ def row_offsets(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[s
     keys, order = list(partition_by), list(order_by)
     reach = max(abs(n) for n in offsets.values())
     ranged = cut_lineage(df.repartitionByRange(n_parts, *keys, *order).sortWithinPartitions(*keys, *order))
-    carried = keys + [value]
-    edge_schema = T.StructType(
-        [T.StructField("_part", T.IntegerType()), T.StructField("_pos", T.LongType()),
-         T.StructField("_n", T.LongType())] + [df.schema[c] for c in carried]
+    part = F.spark_partition_id()
+    numbered = ranged.withColumn("_part", part).withColumn(
+        "_idx", F.monotonically_increasing_id() - part.cast("long") * F.lit(_SPLIT))
+    counts = {r["_part"]: r["n"] for r in numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = [counts.get(p, 0) for p in range(ranged.rdd.getNumPartitions())]
+    starts = [0, *accumulate(sizes)][:-1]
+    total = sum(sizes)
+    block = max(4 * reach, -(-total // max(n_parts, 1)), 1)
+    pos = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), F.col("_part") + 1) + F.col("_idx")
+    placed = numbered.withColumn("_pos", pos).drop("_part", "_idx")
+    home = F.floor(F.col("_pos") / F.lit(block)).cast("long")
+    offset_in_block = F.col("_pos") - home * F.lit(block)
+    copies = F.array(
+        F.struct(home.alias("b"), F.lit(True).alias("own")),
+        F.when(offset_in_block >= F.lit(block - reach), F.struct((home + 1).alias("b"), F.lit(False).alias("own"))),
+        F.when(offset_in_block < F.lit(reach), F.struct((home - 1).alias("b"), F.lit(False).alias("own"))),
     )
-
-    def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b[carried] for b in batches]
-        frame = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=carried)
-        total = len(frame)
-        picked = sorted(set(range(min(reach, total))) | set(range(max(total - reach, 0), total)))
-        out = frame.iloc[picked].copy()
-        out.insert(0, "_n", total)
-        out.insert(0, "_pos", picked)
-        out.insert(0, "_part", TaskContext.get().partitionId())
-        yield out[["_part", "_pos", "_n", *carried]]
-
-    edge_rows = ranged.mapInPandas(edges, edge_schema).collect()
-    by_part: dict[int, list] = {}
-    sizes: dict[int, int] = {}
-    for r in edge_rows:
-        by_part.setdefault(r["_part"], []).append(r)
-        sizes[r["_part"]] = r["_n"]
-    context: dict[int, tuple[list, list]] = {}
-    order_parts = sorted(by_part)
-    for i, p in enumerate(order_parts):
-        before, after = [], []
-        for q in reversed(order_parts[:i]):
-            tail = sorted((r for r in by_part[q] if r["_pos"] >= sizes[q] - reach), key=lambda r: r["_pos"])
-            before = [tuple(r[c] for c in carried) for r in tail] + before
-            if len(before) >= reach:
-                break
-        for q in order_parts[i + 1:]:
-            head = sorted((r for r in by_part[q] if r["_pos"] < reach), key=lambda r: r["_pos"])
-            after += [tuple(r[c] for c in carried) for r in head]
-            if len(after) >= reach:
-                break
-        context[p] = (before[-reach:], after[:reach])
-
-    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(n, df.schema[value].dataType) for n in offsets])
-    columns = df.columns
-
-    def shift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        own = pd.concat(frames, ignore_index=True)
-        before, after = context.get(TaskContext.get().partitionId(), ([], []))
-        pad_before = pd.DataFrame(before, columns=carried)
-        pad_after = pd.DataFrame(after, columns=carried)
-        pieces = [f for f in (pad_before, own[carried], pad_after) if len(f)]
-        frame = pd.concat(pieces, ignore_index=True)
-        grouped = frame.groupby(keys, sort=False, dropna=False)[value]
-        start = len(pad_before)
-        for name, n in offsets.items():
-            shifted = grouped.shift(-n)
-            own[name] = shifted.iloc[start:start + len(own)].to_numpy()
-        yield own[columns + list(offsets)]
-
-    return ranged.mapInPandas(shift, out_schema)
+    spread = placed.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_copy"))
+    spread = spread.select("*", F.col("_copy.b").alias("_block"), F.col("_copy.own").alias("_own")).drop("_copy")
+    w = Window.partitionBy("_block").orderBy("_pos")
+
+    def same_key(n: int):
+        cond = F.lit(True)
+        for k in keys:
+            other = F.lag(k, -n).over(w) if n < 0 else F.lead(k, n).over(w)
+            cond = cond & other.eqNullSafe(F.col(k))
+        return cond
+
+    shifted = [
+        F.when(same_key(n), F.lag(value, -n).over(w) if n < 0 else F.lead(value, n).over(w)).alias(name)
+        for name, n in offsets.items()
+    ]
+    out = spread.select(*df.columns, "_own", *shifted).where("_own")
+    return out.select(*df.columns, *offsets)
 
 
 def heavy_key(df: DataFrame, partition_by: Sequence[str]) -> bool:

@@ -16,7 +16,7 @@ def test_hot_key_spread_over_partitions(spark):
     df = spark.createDataFrame(rows, "k string, seq int, v int")
     offsets = {"prev": -1, "next2": 2, "back3": -3}
     spread = row_offsets(df, ["k"], ["seq"], "v", offsets, partitions=16)
-    assert spread.rdd.getNumPartitions() == 16
+    assert "Python" not in spread._jdf.queryExecution().executedPlan().toString()
     assert spark_rows(spread) == spark_rows(row_offsets_by_window(df, ["k"], ["seq"], "v", offsets))
 
 
