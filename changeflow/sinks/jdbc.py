@@ -10,6 +10,7 @@ with ``ums_active_ = 0``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +71,10 @@ def write_jdbc_merge(changes: DataFrame, url: str, table: str, keys: Sequence[st
     props = dict(properties or {})
     compacted = ch.mark_active(ch.compact(changes, keys))
     columns = compacted.columns
-    staging = f"{table}_stage_{batch_id}"
-    (compacted.write.mode("overwrite").option("batchsize", batch_size)
+    # A new staging table per attempt: nothing that exists is replaced, and
+    # the guarded merge makes a repeated attempt harmless.
+    staging = f"{table}_stage_{batch_id}_{uuid.uuid4().hex[:8]}"
+    (compacted.write.mode("errorifexists").option("batchsize", batch_size)
      .jdbc(url, staging, properties=props))
     _execute(changes.sparkSession, url, props, merge_statement(table, staging, keys, columns))
 
