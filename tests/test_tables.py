@@ -12,7 +12,7 @@ def test_versions_are_written_once_and_newest_wins(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
     first = tables.write_version(spark.createDataFrame([(1,)], "x int"), root, 1)
     again = tables.write_version(spark.createDataFrame([(99,)], "x int"), root, 1)
-    assert again == first
+    assert again.removeprefix("file:") == first.removeprefix("file:")
     tables.write_version(spark.createDataFrame([(2,)], "x int"), root, 2)
     # A folder without the commit marker (a crashed attempt) is ignored.
     os.makedirs(os.path.join(root, "v=000000000003.crashed"))
