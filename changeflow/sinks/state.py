@@ -29,6 +29,9 @@ from changeflow.sinks import tables
 class StateTable:
     """A keyed current-state table under ``root`` (``base`` versions and ``parts``)."""
 
+    # Most touched keys whose list is broadcast when reading (about 8 bytes each for numeric keys).
+    BROADCAST_KEYS = 2_000_000
+
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.root = root
@@ -50,17 +53,36 @@ class StateTable:
         tables.write_part(rows.select(*self.schema.fieldNames()), f"{self.root}/parts", batch_id + 1)
 
     def read(self, upto: int | None = None) -> DataFrame:
-        """The current table: base merged with the parts written after it (up to part ``upto``)."""
+        """The current table: base merged with the parts written after it (up to part ``upto``).
+
+        Only keys touched by the parts are merged. When their count is
+        within ``BROADCAST_KEYS`` (counted, so the bound is proven) the key
+        list is broadcast and the base is split without a shuffle; beyond
+        it, base and parts are merged with one grouped aggregation.
+        """
         base_version, base = self._base()
         parts = {
             n: p for n, p in tables.complete_attempts(self.spark, f"{self.root}/parts", tables.PART).items()
             if n > base_version and (upto is None or n <= upto)
         }
-        rows = base.withColumn("_seq", F.lit(base_version))
+        if not parts:
+            return base
+        changed = None
         for n, path in sorted(parts.items()):
-            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(path).withColumn("_seq", F.lit(n)))
-        merged = latest_per_key(rows, self.keys, [F.col(ID), -F.col("_seq"), F.col(TS)])
-        return merged.select(*self.schema.fieldNames())
+            part = self.spark.read.schema(self.schema).parquet(path).withColumn("_seq", F.lit(n))
+            changed = part if changed is None else changed.unionByName(part)
+        order = [F.col(ID), -F.col("_seq"), F.col(TS)]
+        stored = base.withColumn("_seq", F.lit(base_version))
+        touched_keys = changed.select(*self.keys).distinct()
+        if touched_keys.count() <= self.BROADCAST_KEYS:
+            keys = F.broadcast(touched_keys)
+            untouched = stored.join(keys, self.keys, "left_anti")
+            touched = stored.join(keys, self.keys, "left_semi")
+            merged = latest_per_key(touched.unionByName(changed), self.keys, order)
+            result = untouched.unionByName(merged.select(*untouched.columns))
+        else:
+            result = latest_per_key(stored.unionByName(changed), self.keys, order)
+        return result.select(*self.schema.fieldNames())
 
     def compact(self, upto: int) -> None:
         """Fold base and parts up to part ``upto`` into base version ``upto``."""
