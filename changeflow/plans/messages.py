@@ -205,3 +205,60 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(late, F.lit(1))).alias("late_tuples"),
         (F.max(lateness) / F.lit(1_000_000.0)).alias("max_lateness_seconds"),
     )
+
+
+def envelope_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per protocol and namespace: data tuples, short tuples and tuples with a bad cell.
+
+    Cells are checked against the types each message declares, with the
+    strict rules of the merge flows, for every producer at once; unreadable
+    bodies are counted per namespace taken from the key. It shows which
+    producers send data that strict flows would quarantine.
+    """
+    routed = envelope.with_routing(messages(spark, data_dir))
+    data = routed.where(F.col("protocol").isin(*model.DATA_PROTOCOLS))
+    unreadable = envelope.dedupe_positions(data.where(~F.col("readable")).select(*model.POSITION, "protocol", "namespace"))
+    tuples = envelope.explode_tuples(envelope.with_envelope(data.where("readable")))
+    names, types, cells = F.col("field_names"), F.col("field_types"), F.col("tuple")
+    short = F.coalesce(F.size(cells), F.lit(0)) < F.size(names)
+    ok = F.forall(F.zip_with(types, F.slice(F.coalesce(cells, F.array().cast("array<string>")), 1, F.size(names)),
+                             envelope.strict_cell_ok), lambda x: x)
+    checked = envelope.dedupe_positions(tuples.select(
+        *model.POSITION, "tuple_pos", "protocol", "namespace",
+        F.coalesce(short, F.lit(False)).alias("short"), F.coalesce(~ok, F.lit(False)).alias("bad"),
+    ), ("tuple_pos",))
+    per_tuple = checked.groupBy("protocol", "namespace").agg(
+        F.count(F.lit(1)).alias("tuples"),
+        F.count(F.when(F.col("short"), F.lit(1))).alias("short_tuples"),
+        F.count(F.when(~F.col("short") & F.col("bad"), F.lit(1))).alias("bad_cell_tuples"),
+    )
+    per_unreadable = unreadable.groupBy("protocol", "namespace").agg(F.count(F.lit(1)).alias("unreadable_messages"))
+    joined = per_tuple.join(per_unreadable, ["protocol", "namespace"], "full_outer")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "protocol", "namespace",
+        F.coalesce("tuples", zero).alias("tuples"),
+        F.coalesce("short_tuples", zero).alias("short_tuples"),
+        F.coalesce("bad_cell_tuples", zero).alias("bad_cell_tuples"),
+        F.coalesce("unreadable_messages", zero).alias("unreadable_messages"),
+    )
+
+
+def schema_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each table's schemas were in use: per table, version and field list, first and last arrival.
+
+    Tables are the first four namespace parts (key, else body); field lists
+    are the declared names and types in message order. Overlapping periods of
+    two field lists for one version point at producers that disagree.
+    """
+    routed = envelope.with_routing(messages(spark, data_dir)).where("readable")
+    data = envelope.with_envelope(routed.where(F.col("protocol").isin(*model.DATA_PROTOCOLS)))
+    narrow = envelope.dedupe_positions(data.select(
+        *model.POSITION, "msg_ts",
+        envelope.namespace_prefix(F.col("namespace")).alias("ns_table"),
+        envelope.namespace_part(F.col("namespace"), 4).alias("ns_version"),
+        "field_names", "field_types",
+    ))
+    return narrow.groupBy("ns_table", "ns_version", "field_names", "field_types").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen"),
+    )

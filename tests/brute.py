@@ -6,6 +6,7 @@ the Spark jobs with them.
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import json
 import os
@@ -166,6 +167,12 @@ def strict_ok(kind, cell) -> bool:
             return False
     if kind == "datetime":
         return parse_dash(cell) is not None
+    if kind == "binary":
+        try:
+            base64.b64decode(cell, validate=True)
+            return True
+        except ValueError:
+            return False
     if kind in ("double", "float"):
         try:
             float(cell)
@@ -761,3 +768,41 @@ def txn_replay(data_dir: str, start: dt.datetime, end: dt.datetime) -> list[tupl
                     acct["owner_name"] if acct else None, acct["branch_code"] if acct else None,
                     acct["status"] if acct else None))
     return out
+
+
+def quality(data_dir: str) -> list[tuple]:
+    acc = {}
+    for _m, body, protocol, namespace, _ in decoded(data_dir):
+        if protocol not in DATA:
+            continue
+        t, s, b, u = acc.get((protocol, namespace), (0, 0, 0, 0))
+        if body is None:
+            acc[(protocol, namespace)] = (t, s, b, u + 1)
+            continue
+        p = payload(body)
+        names, kinds = fields(body)
+        names, kinds = names or [], kinds or []
+        for element in p or []:
+            cells = tuple_cells(element) or []
+            t += 1
+            if len(cells) < len(names):
+                s += 1
+            elif not all(strict_ok(k, c) for k, c in zip(kinds, cells)):
+                b += 1
+        acc[(protocol, namespace)] = (t, s, b, u)
+    return [(p, ns, *v) for (p, ns), v in acc.items()]
+
+
+def schema_history(data_dir: str) -> list[tuple]:
+    acc = {}
+    for m, body, protocol, namespace, _ in decoded(data_dir):
+        if body is None or protocol not in DATA:
+            continue
+        parts = namespace.split(".") if namespace else []
+        names, kinds = fields(body)
+        key = (".".join(parts[:4]) if namespace else None, parts[4] if len(parts) > 4 else None,
+               tuple(names) if names is not None else None, tuple(kinds) if kinds is not None else None)
+        n, lo, hi = acc.get(key, (0, None, None))
+        ts = m["msg_ts"]
+        acc[key] = (n + 1, ts if lo is None else min(lo, ts), ts if hi is None else max(hi, ts))
+    return [(*k, n, lo, hi) for k, (n, lo, hi) in acc.items()]

@@ -135,3 +135,15 @@ def test_backfill_messages_hold_the_snapshot_once(spark, sf001):
     assert back.where("reason IS NOT NULL").count() == 0
     snap = accounts.live_snapshot(spark, sf001).select(*columns)
     assert spark_rows(back.select(*columns)) == spark_rows(snap)
+
+
+def test_envelope_quality_report_matches_rules(spark, data_dir):
+    got = spark_rows(messages.envelope_quality_report(spark, data_dir))
+    want = py_rows(brute.quality(data_dir))
+    assert got == want, diff(got, want)
+
+
+def test_schema_history_report_matches_rules(spark, data_dir):
+    got = spark_rows(messages.schema_history_report(spark, data_dir))
+    want = py_rows(brute.schema_history(data_dir))
+    assert got == want, diff(got, want)
