@@ -155,13 +155,19 @@ def cell_map(names: Column, cells: Column) -> Column:
 def decode_envelopes(msgs: DataFrame) -> DataFrame:
     """One row per payload tuple of every readable envelope, cells bound by name."""
     tuples = explode_tuples(with_envelope(with_routing(msgs)).where("readable"))
-    return dedupe_positions(tuples.select(
+    # Copies are removed while cells are still arrays (hashable), then bound.
+    narrow = dedupe_positions(tuples.select(
         *model.POSITION,
         "tuple_pos",
         F.col("body_protocol").alias("protocol"),
         F.col("body_namespace").alias("namespace"),
+        "field_names",
+        "tuple",
+    ))
+    return narrow.select(
+        *model.POSITION, "tuple_pos", "protocol", "namespace",
         cell_map(F.col("field_names"), F.col("tuple")).alias("cells"),
-    ), ("tuple_pos",))
+    )
 
 
 def discover_schemas(msgs: DataFrame) -> DataFrame:
