@@ -31,6 +31,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    _, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def complete_attempts(spark: SparkSession, root: str, prefix: str = VERSION) -> dict[int, str]:
     """Number to folder of one committed attempt per number under ``root``."""
     jvm, path, fs = _fs(spark, root)

@@ -3,19 +3,22 @@
 Raw initial and increment messages are stored byte for byte in Parquet,
 partitioned by table (first four namespace parts), version, protocol,
 validity and arrival date, with the smallest and largest event time of each
-message as columns. A replay prunes whole units with the manifest (per
-unit time ranges) and row groups with the Parquet statistics of the time
-columns, then decodes only what overlaps its window.
+message as columns. A replay prunes whole folders by table, version,
+validity and protocol, and row groups by the Parquet statistics of the
+per-message time bounds, then decodes only what overlaps its window.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow import model
 from changeflow.functions.times import parse_dash_datetime
+from changeflow.sinks import tables
 from changeflow.sinks.tables import write_new
 from changeflow.sources import envelope
 
@@ -35,7 +38,6 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("valid", T.BooleanType()),
     T.StructField("arrival_date", T.DateType()),
 ])
-MAX_UNITS = 200_000
 
 
 def tuple_times(field_names: Column, payload: Column, millis: bool = False) -> Column:
@@ -103,31 +105,38 @@ def _version_number(col: Column) -> Column:
     return col.try_cast("bigint")
 
 
+def archived_versions(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Numeric versions stored for a table, from the folder listing alone (no data is read)."""
+    found = []
+    for name in tables.child_dirs(spark, f"{root}/ns_table={quote(table.lower(), safe='.-_')}"):
+        if name.startswith("ns_version="):
+            value = unquote(name[len("ns_version="):])
+            if value.isdigit():
+                found.append(int(value))
+    return sorted(found)
+
+
 def read_archive(spark: SparkSession, root: str, table: str, start, end, version: str = "*",
                  protocols=(model.INITIAL, model.INCREMENT)) -> DataFrame:
     """Valid archived messages of one table overlapping ``[start, end]``.
 
-    Version ``*`` means the highest version present. Units whose time range
-    misses the window are skipped using the manifest, which is small (one
-    row per table, version, protocol and day) and checked to be so.
+    Version ``*`` means the highest version present, found by listing the
+    table's folders. Table, version, validity and protocol prune whole
+    folders; the per-message event-time bounds prune row groups through
+    their Parquet statistics, so units outside the window are never read.
     """
     archived = read_archive_folder(spark, root)
-    scoped = archived.where(
-        (F.col("ns_table") == F.lit(table.lower())) & F.col("valid") & F.col("protocol").isin(*protocols)
-    )
     if version == "*":
-        top = scoped.select(F.max(_version_number(F.col("ns_version"))).alias("v")).first()["v"]
-        if top is None:
-            return scoped.limit(0)
-        version = str(top)
-    scoped = scoped.where(_version_number(F.col("ns_version")) == F.lit(int(version)))
+        versions = archived_versions(spark, root, table)
+        if not versions:
+            return archived.limit(0)
+        version = str(versions[-1])
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    days = manifest(scoped).where((F.col("min_ts") <= hi) & (F.col("max_ts") >= lo)).select(
-        "arrival_date"
-    ).distinct().limit(MAX_UNITS + 1).collect()
-    if len(days) > MAX_UNITS:
-        raise ValueError("archive replay window spans too many units")
-    if not days:
-        return scoped.limit(0)
-    dates = sorted(r["arrival_date"] for r in days)
-    return scoped.where(F.col("arrival_date").isin(*dates) & (F.col("min_ts") <= hi) & (F.col("max_ts") >= lo))
+    return archived.where(
+        (F.col("ns_table") == F.lit(table.lower()))
+        & (F.col("ns_version") == F.lit(str(version)))
+        & F.col("valid")
+        & F.col("protocol").isin(*protocols)
+        & (F.col("min_ts") <= hi)
+        & (F.col("max_ts") >= lo)
+    )

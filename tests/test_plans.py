@@ -46,6 +46,8 @@ def test_archive_replay_prunes_partitions(spark, sf001):
     replay = archive.read_archive(spark, root, "mysql.core01.bank.account", "2024-03-10 00:00:00",
                                   "2024-03-11 00:00:00")
     text = replay._jdf.queryExecution().sparkPlan().toString()
-    assert "PartitionFilters: [" in text and "arrival_date" in text and "ns_table" in text
-    days = {r["arrival_date"].isoformat() for r in replay.select("arrival_date").distinct().collect()}
-    assert days and all("2024-03-0" in d or "2024-03-1" in d for d in days)
+    partition_filters = text[text.index("PartitionFilters: ["):].split("]", 1)[0]
+    assert "ns_table" in partition_filters and "ns_version" in partition_filters and "valid" in partition_filters
+    pushed = text[text.index("PushedFilters: ["):].split("]", 1)[0]
+    assert "LessThanOrEqual(min_ts" in pushed and "GreaterThanOrEqual(max_ts" in pushed
+    assert replay.count() > 0
