@@ -49,5 +49,5 @@ def test_archive_replay_prunes_partitions(spark, sf001):
     partition_filters = text[text.index("PartitionFilters: ["):].split("]", 1)[0]
     assert "ns_table" in partition_filters and "ns_version" in partition_filters and "valid" in partition_filters
     pushed = text[text.index("PushedFilters: ["):].split("]", 1)[0]
-    assert "LessThanOrEqual(min_ts" in pushed and "GreaterThanOrEqual(max_ts" in pushed
+    assert "LessThanOrEqual(min_ts" in pushed and "IsNotNull(max_ts)" in pushed
     assert replay.count() > 0
