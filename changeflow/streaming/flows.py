@@ -106,7 +106,8 @@ class FlowRunner:
             for flow in self.flows:
                 try:
                     stats.append(self._run_flow(flow, decoded, batch_id))
-                except Exception as exc:  # recorded per flow when asked to
+                except Exception as exc:
+                    # A failing flow fails the batch unless it asks to be recorded.
                     if flow.on_error != "record":
                         raise
                     errors.append(self._error_row(flow, decoded, batch_id, exc))
@@ -132,6 +133,9 @@ class FlowRunner:
                 typed = typed.withColumn("reason", F.coalesce("reason", F.when(F.col(k).isNull(), F.lit("null_key"))))
         typed = typed.persist()
         try:
+            if typed.isEmpty():
+                # Flows run only when their tables have new rows.
+                return self.spark.createDataFrame([], STATS_SCHEMA)
             rejects = typed.where(F.col("reason").isNotNull()).select(
                 *model.POSITION, "tuple_pos", "namespace", "reason", F.col("tuple").alias("cells")
             )
