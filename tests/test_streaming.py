@@ -128,3 +128,15 @@ def test_interval_join_of_two_streams(spark):
          .option("checkpointLocation", os.path.join(work, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert [(r["k"], r["v"], r["r_v"]) for r in spark.read.parquet(out).collect()] == [(1, "a", "x")]
+
+
+def test_row_exactly_on_the_timeout_boundary_expires(spark):
+    schema = "uid string, ums_ts_ string, k int"
+    new = spark.createDataFrame([("n", "2024-03-02 00:00:00", 9)], schema).withColumn(
+        "ums_ts_", F.col("ums_ts_").cast("timestamp"))
+    held = spark.createDataFrame(
+        [("edge", "2024-03-01 23:00:00", 1), ("inside", "2024-03-01 23:00:01", 2)], schema
+    ).withColumn("ums_ts_", F.col("ums_ts_").cast("timestamp"))
+    result = hold_and_retry(new, held, [], F.lit(False), 3600, "send", ["uid"])
+    assert sorted(r["uid"] for r in result.ready.collect()) == ["edge"]
+    assert sorted(r["uid"] for r in result.held.collect()) == ["inside", "n"]
