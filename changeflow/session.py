@@ -86,5 +86,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    shared_root(df.sparkSession)
+    root = shared_root(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root}/checkpoints")
     return df.checkpoint(eager=True)
