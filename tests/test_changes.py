@@ -6,6 +6,8 @@ import datetime as dt
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from changeflow.operators import changes as ch
@@ -137,3 +139,21 @@ def test_edit_table_uses_three_valued_logic(spark):
     df = spark.createDataFrame([(1, None, 70), (2, "x", 70), (3, None, None)], "id int, city string, age int")
     out = ch.edit_table(df, F.expr("age >= 60 AND city = 'x'"), {"city": F.lit("y")}, F.expr("city IS NULL AND age > 60"))
     assert sorted((r["id"], r["city"]) for r in out.collect()) == [(2, "y"), (3, None)]
+
+
+CHANGE = st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from(["i", "u", "d", "b", "I", "D"]),
+                   st.integers(min_value=1, max_value=8), st.integers(min_value=0, max_value=5))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(CHANGE, min_size=1, max_size=25), st.randoms(use_true_random=False))
+def test_merge_ignores_order_and_repeats(spark, changes, rnd):
+    rows = [(k, v, i, T0 + dt.timedelta(seconds=i), op) for k, op, i, v in changes]
+    once = merged(spark, rows)
+    replayed = rows + rows[: len(rows) // 2]
+    rnd.shuffle(replayed)
+    assert merged(spark, replayed) == once
+    # Merging the result again with the same changes changes nothing.
+    state = ch.merge_changes(spark.createDataFrame([], STATE_SCHEMA), spark.createDataFrame(rows, SCHEMA), ["k"])
+    again = ch.merge_changes(state, spark.createDataFrame(replayed, SCHEMA), ["k"])
+    assert {r["k"]: (r["ums_id_"], r["ums_active_"], r["v"]) for r in again.collect()} == once
