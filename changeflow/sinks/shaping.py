@@ -37,7 +37,9 @@ def encode_envelopes(df: DataFrame, namespace: str, protocol: str, batch_size: i
     Rows are spread over hash buckets of their content, numbered within each
     bucket in a fixed order and cut into groups of ``batch_size``; each group
     becomes one message. Only bucket-local windows are used, so packing
-    parallelises, and the same rows always give the same messages.
+    parallelises, and the same rows always give the same messages. Rows are
+    expected to be distinct (a snapshot has one row per key); identical rows
+    would share a bucket.
     Output: ``msg_key`` (``protocol.namespace``), ``tuple_count``, ``msg_value``.
     """
     spark = df.sparkSession
