@@ -288,6 +288,25 @@ def account_state_columns() -> list[str]:
     return ACCOUNT_BUSINESS + [ID, TS, ACTIVE]
 
 
+def hot_account_report(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Per UTC day, the accounts with the most changes and their share of the day's changes.
+
+    Hot keys decide how merges and lookups must be partitioned; this report
+    shows them day by day. Counts are combined map-side, and the
+    ``row_number() <= top`` filter lets Spark limit each day's candidates
+    before the shuffle.
+    """
+    rows = changes(spark, data_dir).where(F.col("account_id").isNotNull())
+    per_account = rows.groupBy(F.to_date(TS).alias("day"), "account_id").agg(F.count(F.lit(1)).alias("changes"))
+    w = Window.partitionBy("day").orderBy(F.col("changes").desc(), F.col("account_id").asc())
+    ranked = per_account.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    totals = rows.groupBy(F.to_date(TS).alias("day")).agg(F.count(F.lit(1)).alias("day_changes"))
+    return ranked.join(totals, "day").select(
+        "day", F.col("rank").cast("int"), "account_id", "changes",
+        (F.col("changes") / F.col("day_changes")).alias("share"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views of the same names) stating what the
 # jobs above return; the tests compare each job with it.
 
@@ -495,3 +514,16 @@ WHERE s.account_id IS NULL OR k.account_id IS NULL
    OR trim(s.note) IS DISTINCT FROM trim(k.note)
    OR s.opened_on IS DISTINCT FROM k.opened_on
 """
+
+HOT_ACCOUNT_REPORT_SQL = """
+WITH per_account AS (
+    SELECT CAST(ums_ts_ AS DATE) AS day, account_id, count(*) AS changes
+    FROM account_changes WHERE account_id IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY changes DESC, account_id) AS rank FROM per_account),
+totals AS (
+    SELECT CAST(ums_ts_ AS DATE) AS day, count(*) AS day_changes
+    FROM account_changes WHERE account_id IS NOT NULL GROUP BY 1)
+SELECT r.day, CAST(r.rank AS INTEGER) AS rank, r.account_id, r.changes, r.changes / t.day_changes AS share
+FROM ranked r JOIN totals t ON r.day = t.day WHERE r.rank <= 3
+"""
