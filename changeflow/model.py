@@ -30,6 +30,3 @@ MESSAGE_SCHEMA = (
     "msg_topic string, msg_partition int, msg_offset bigint, "
     "msg_key string, msg_value string, msg_ts timestamp"
 )
-
-# Parts of a seven-part namespace.
-NAMESPACE_PARTS = ("system", "instance", "database", "table", "version", "db_partition", "table_partition")

@@ -10,7 +10,7 @@ from changeflow.operators import changes as ch
 from changeflow.operators import monitoring, steps
 from changeflow.operators.lookup import match_text
 from changeflow.operators.windows import balanced_row_offsets, heavy_key
-from changeflow.plans.config import ACCOUNT_BUSINESS, ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, state
+from changeflow.plans.config import ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, state
 from changeflow.session import run_folder
 from changeflow.sinks import shaping, tables
 from changeflow.functions.values import normalize_text, plain_decimal_text
@@ -284,10 +284,6 @@ def source_sink_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.reconcile(source, sink, ACCOUNT_KEY, compare)
 
 
-def account_state_columns() -> list[str]:
-    return ACCOUNT_BUSINESS + [ID, TS, ACTIVE]
-
-
 def hot_account_report(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Per UTC day, the accounts with the most changes and their share of the day's changes.
 

@@ -29,7 +29,6 @@ USER_MAPPING = cj.JsonMapping(
     op="$.op",
     op_map="i:INS,u:UPD,d:DEL",
 )
-USER_STATE_COLUMNS = ["user_id", "name", "province", "city", "log_time", "log_level", ID, TS, ACTIVE]
 USER_STATE_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("name", T.StringType()),

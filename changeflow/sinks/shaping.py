@@ -12,13 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.values import md5_row_key, plain_decimal_text, wire_string, wire_type, WIRE_TIMESTAMP
+from changeflow.functions.values import WIRE_TIMESTAMP, md5_row_key, wire_string, wire_type
 from changeflow.model import ACTIVE, ID, OP, TS
 from changeflow.operators.changes import active_flag, op_is
 
-SYSTEM_FIELDS = ((ID, "long"), (TS, "datetime"), (OP, "string"))
-
-
 def _json(col: Column) -> Column:
     return F.to_json(col, {"ignoreNullFields": "false"})
 
@@ -179,8 +176,4 @@ def split_writable(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataF
 
 def decimal_fits(col: str, precision: int, scale: int) -> Column:
     """Whether a value fits ``decimal(precision, scale)``: absolute value below 10^(p-s)."""
-    return F.abs(F.col(col)) < F.lit(10 ** (precision - scale))
-
-
-def plain_text(col: str) -> Column:
-    return plain_decimal_text(col)
+    return F.abs(F.col(col)) < F.lit(10 ** (precision - scale))
\ No newline at end of file

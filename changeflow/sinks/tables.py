@@ -26,11 +26,6 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    _, p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     _, p, fs = _fs(spark, path)

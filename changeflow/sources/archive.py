@@ -101,10 +101,6 @@ def manifest(archived: DataFrame) -> DataFrame:
     )
 
 
-def _version_number(col: Column) -> Column:
-    return col.try_cast("bigint")
-
-
 def archived_versions(spark: SparkSession, root: str, table: str) -> list[int]:
     """Numeric versions stored for a table, from the folder listing alone (no data is read)."""
     found = []

@@ -171,10 +171,6 @@ def _is_object(value: Column) -> Column:
     return F.schema_of_variant(value).startswith("OBJECT")
 
 
-def _is_array(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("ARRAY")
-
-
 def _present(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 

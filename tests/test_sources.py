@@ -235,3 +235,16 @@ def test_idle_flow_progress_rows(spark):
     active = spark.createDataFrame([("ns.b",)], "namespace string")
     out = idle_flow_progress(control, flows, active).collect()
     assert [(r["flow"], r["rows"]) for r in out] == [("fa", 0)]
+
+
+def test_key_parts_and_namespace_globs(spark):
+    from changeflow.functions.values import key_sub
+    from changeflow.operators.routing import match_namespaces
+
+    df = spark.createDataFrame([("abcdef",), ("ab",)], "s string")
+    got = df.select(key_sub("s", 3).alias("a"), key_sub("s", -3).alias("b")).collect()
+    assert [(r["a"], r["b"]) for r in got] == [("abc", "def"), ("ab", "ab")]
+    names = spark.createDataFrame([("mysql.core01.bank.account.3.0.0",), ("oracle.crm02.crm.contact.1.0.0",)],
+                                  "namespace string")
+    kept = match_namespaces(names, ["mysql.*.bank.*"]).collect()
+    assert [r["namespace"] for r in kept] == ["mysql.core01.bank.account.3.0.0"]
