@@ -58,7 +58,11 @@ def kafka_messages(spark: SparkSession, servers: str, topics: str, starting_offs
 def dedupe_stream_positions(stream: DataFrame, delay: str = "1 day") -> DataFrame:
     """Drop redelivered copies of a record position with bounded state.
 
-    Copies share their broker time, so deduplication state is kept only
-    until the broker-time watermark passes ``delay``.
+    Copies are recognised when they arrive within ``delay`` of each other,
+    measured in processing time, so state for a position is kept only that
+    long. Because the watermark follows arrival rather than broker time, a
+    record from a lagging partition is never dropped as late; a copy
+    arriving more than ``delay`` after the first would pass through again.
     """
-    return stream.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(list(POSITION))
+    seen = stream.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", delay)
+    return seen.dropDuplicatesWithinWatermark(list(POSITION)).drop("_seen")

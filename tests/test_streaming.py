@@ -140,3 +140,34 @@ def test_row_exactly_on_the_timeout_boundary_expires(spark):
     result = hold_and_retry(new, held, [], F.lit(False), 3600, "send", ["uid"])
     assert sorted(r["uid"] for r in result.ready.collect()) == ["edge"]
     assert sorted(r["uid"] for r in result.held.collect()) == ["inside", "n"]
+
+
+def test_archive_stream_resumes_without_losing_or_doubling(spark, sf001):
+    from changeflow.sources import archive
+
+    work = tempfile.mkdtemp(prefix="archive-stream-")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    table = pq.read_table(os.path.join(sf001, "envelope_messages.parquet"))
+    # Later rows may carry older broker times (a lagging partition), and the
+    # second file repeats part of the first (redelivered copies).
+    ordered = table.sort_by([("msg_ts", "descending")])
+    half = ordered.num_rows // 2
+    pq.write_table(ordered.slice(0, half), os.path.join(inbox, "part-0.parquet"))
+
+    def run():
+        stream = sources.dedupe_stream_positions(sources.message_file_stream(spark, inbox, "part-*.parquet"))
+        rows = archive.archive_rows(stream, dedupe=False)
+        q = (rows.select(*[f.name for f in archive.ARCHIVE_SCHEMA.fields]).writeStream.format("parquet")
+             .partitionBy(*archive.UNIT).option("path", os.path.join(work, "archive"))
+             .option("checkpointLocation", os.path.join(work, "ck")).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    pq.write_table(ordered.slice(half - 50), os.path.join(inbox, "part-1.parquet"))
+    run()
+    stored = archive.read_archive_folder(spark, os.path.join(work, "archive"))
+    got = Counter((r["msg_topic"], r["msg_partition"], r["msg_offset"]) for r in stored.collect())
+    want = {(r[5], r[6], r[7]) for r in brute.archived(sf001)}
+    assert set(got) == want
+    assert max(got.values()) == 1
