@@ -316,17 +316,24 @@ def lenient_changes(msgs: DataFrame, table_prefix: str, columns: Mapping[str, st
 
 def reject_counts(msgs: DataFrame, table_prefix: str, columns: Mapping[str, str], key: str,
                   protocols=(model.INITIAL, model.INCREMENT)) -> DataFrame:
-    """Rejected changes per namespace version and reason, unreadable bodies included."""
+    """Rejected changes per namespace version and reason, unreadable bodies included.
+
+    One pass: an unreadable record becomes a single ``unreadable`` row (with
+    no version), every tuple of a readable one is typed strictly.
+    """
     routed = select_protocols(select_namespace(with_routing(msgs), table_prefix), protocols)
-    unreadable = dedupe_positions(routed.where(~F.col("readable")).select(*model.POSITION)).select(
-        F.lit(None).cast("string").alias("ns_version"), F.lit("unreadable").alias("reason")
-    )
-    typed = bind_strict(explode_tuples(with_envelope(routed.where("readable"))), columns, key)
-    rejected = typed.where(F.col("reason").isNotNull()).select(
-        *model.POSITION, "tuple_pos", namespace_part(F.col("namespace"), 4).alias("ns_version"), "reason"
-    )
-    rejected = dedupe_positions(rejected, ("tuple_pos",)).select("ns_version", "reason")
-    return rejected.unionByName(unreadable).groupBy("ns_version", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+    enveloped = with_envelope(routed)
+    no_tuple = F.array(F.struct(F.lit(None).cast("array<string>").alias("tuple")))
+    elements = F.when(F.col("readable"), F.col("payload")).otherwise(no_tuple)
+    keep = [c for c in enveloped.columns if c not in ("payload", "body")]
+    tuples = enveloped.select(*keep, F.posexplode(elements).alias("tuple_pos", "_element")).withColumn(
+        "tuple", F.col("_element.tuple")).drop("_element")
+    typed = bind_strict(tuples, columns, key)
+    reason = F.when(~F.col("readable"), F.lit("unreadable")).otherwise(F.col("reason"))
+    version = F.when(F.col("readable"), namespace_part(F.col("namespace"), 4))
+    rejected = typed.select(*model.POSITION, "tuple_pos", version.alias("ns_version"), reason.alias("reason"))
+    rejected = dedupe_positions(rejected.where(F.col("reason").isNotNull()), ("tuple_pos",))
+    return rejected.groupBy("ns_version", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 
 def cast_rows(tuples: DataFrame, columns: Mapping[str, str], mode: str = "strict",
