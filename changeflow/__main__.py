@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--output", help="new folder to write the result to as Parquet")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"changeflow-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"changeflow-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = find_job(args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
