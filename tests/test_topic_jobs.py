@@ -46,15 +46,15 @@ def test_topic_job_matches_rules(spark, data_dir, name):
     assert got == want, f"{name} differs from its row-by-row version\n{diff(got, want)}"
 
 
-def test_account_stream_merge_matches_rules(spark, sf001):
-    got = spark_rows(streams.account_envelope_stream_merge(spark, sf001))
-    want = py_rows(brute.account_state(sf001))
+def test_account_stream_merge_matches_rules(spark, data_dir):
+    got = spark_rows(streams.account_envelope_stream_merge(spark, data_dir))
+    want = py_rows(brute.account_state(data_dir))
     assert got == want, diff(got, want)
 
 
-def test_user_stream_merge_matches_rules(spark, sf001):
-    got = spark_rows(streams.custom_json_stream_merge(spark, sf001))
-    want = py_rows(brute.user_state(sf001))
+def test_user_stream_merge_matches_rules(spark, data_dir):
+    got = spark_rows(streams.custom_json_stream_merge(spark, data_dir))
+    want = py_rows(brute.user_state(data_dir))
     assert got == want, diff(got, want)
 
 
@@ -93,21 +93,21 @@ def test_discover_schemas_matches_rules(spark, data_dir):
     assert got == want, diff(got, want)
 
 
-def test_live_users_by_province_matches_rules(spark, sf001):
-    got = spark_rows(users.live_users_by_province(spark, sf001))
-    want = py_rows(brute.users_by_province(sf001))
+def test_live_users_by_province_matches_rules(spark, data_dir):
+    got = spark_rows(users.live_users_by_province(spark, data_dir))
+    want = py_rows(brute.users_by_province(data_dir))
     assert got == want, diff(got, want)
 
 
-def test_contacts_append_stream_matches_rules(spark, sf001):
-    got = spark_rows(streams.custom_json_contacts_append(spark, sf001))
-    want = py_rows(brute.contact_appends(sf001))
+def test_contacts_append_stream_matches_rules(spark, data_dir):
+    got = spark_rows(streams.custom_json_contacts_append(spark, data_dir))
+    want = py_rows(brute.contact_appends(data_dir))
     assert got == want, diff(got, want)
 
 
-def test_archive_stream_matches_rules(spark, sf001):
-    got = spark_rows(streams.envelope_archive_stream(spark, sf001))
-    want = py_rows(brute.archived(sf001))
+def test_archive_stream_matches_rules(spark, data_dir):
+    got = spark_rows(streams.envelope_archive_stream(spark, data_dir))
+    want = py_rows(brute.archived(data_dir))
     assert got == want, diff(got, want)
 
 
