@@ -212,35 +212,32 @@ def envelope_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cells are checked against the types each message declares, with the
     strict rules of the merge flows, for every producer at once; unreadable
-    bodies are counted per namespace taken from the key. It shows which
-    producers send data that strict flows would quarantine.
+    bodies are counted per namespace taken from the key. One pass over the
+    topic: an unreadable record becomes one row, a readable one a row per
+    tuple. It shows which producers send data strict flows would quarantine.
     """
     routed = envelope.with_routing(messages(spark, data_dir))
-    data = routed.where(F.col("protocol").isin(*model.DATA_PROTOCOLS))
-    unreadable = envelope.dedupe_positions(data.where(~F.col("readable")).select(*model.POSITION, "protocol", "namespace"))
-    tuples = envelope.explode_tuples(envelope.with_envelope(data.where("readable")))
+    enveloped = envelope.with_envelope(routed.where(F.col("protocol").isin(*model.DATA_PROTOCOLS)))
+    no_tuple = F.array(F.struct(F.lit(None).cast("array<string>").alias("tuple")))
+    elements = F.when(F.col("readable"), F.coalesce("payload", F.array().cast(envelope.PAYLOAD_TYPE))).otherwise(no_tuple)
+    rows = enveloped.select(
+        *model.POSITION, "protocol", "namespace", "readable", "field_names", "field_types",
+        F.posexplode(elements).alias("tuple_pos", "_element"),
+    ).withColumn("tuple", F.col("_element.tuple"))
     names, types, cells = F.col("field_names"), F.col("field_types"), F.col("tuple")
     short = F.coalesce(F.size(cells), F.lit(0)) < F.size(names)
     ok = F.forall(F.zip_with(types, F.slice(F.coalesce(cells, F.array().cast("array<string>")), 1, F.size(names)),
                              envelope.strict_cell_ok), lambda x: x)
-    checked = envelope.dedupe_positions(tuples.select(
-        *model.POSITION, "tuple_pos", "protocol", "namespace",
+    checked = envelope.dedupe_positions(rows.select(
+        *model.POSITION, "tuple_pos", "protocol", "namespace", "readable",
         F.coalesce(short, F.lit(False)).alias("short"), F.coalesce(~ok, F.lit(False)).alias("bad"),
     ), ("tuple_pos",))
-    per_tuple = checked.groupBy("protocol", "namespace").agg(
-        F.count(F.lit(1)).alias("tuples"),
-        F.count(F.when(F.col("short"), F.lit(1))).alias("short_tuples"),
-        F.count(F.when(~F.col("short") & F.col("bad"), F.lit(1))).alias("bad_cell_tuples"),
-    )
-    per_unreadable = unreadable.groupBy("protocol", "namespace").agg(F.count(F.lit(1)).alias("unreadable_messages"))
-    joined = per_tuple.join(per_unreadable, ["protocol", "namespace"], "full_outer")
-    zero = F.lit(0).cast("bigint")
-    return joined.select(
-        "protocol", "namespace",
-        F.coalesce("tuples", zero).alias("tuples"),
-        F.coalesce("short_tuples", zero).alias("short_tuples"),
-        F.coalesce("bad_cell_tuples", zero).alias("bad_cell_tuples"),
-        F.coalesce("unreadable_messages", zero).alias("unreadable_messages"),
+    readable = F.col("readable")
+    return checked.groupBy("protocol", "namespace").agg(
+        F.count(F.when(readable, F.lit(1))).alias("tuples"),
+        F.count(F.when(readable & F.col("short"), F.lit(1))).alias("short_tuples"),
+        F.count(F.when(readable & ~F.col("short") & F.col("bad"), F.lit(1))).alias("bad_cell_tuples"),
+        F.count(F.when(~readable, F.lit(1))).alias("unreadable_messages"),
     )
 
 
