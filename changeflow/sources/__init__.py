@@ -1,0 +1 @@
+"""Decoding of raw change messages: envelopes, custom JSON, and the raw-message archive."""
