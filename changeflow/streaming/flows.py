@@ -25,7 +25,8 @@ from changeflow.operators.changes import compact, mark_active
 from changeflow.operators.steps import Step, run_steps
 from changeflow.sinks import tables
 from changeflow.sinks.state import StateTable
-from changeflow.sources import envelope
+from changeflow.operators.monitoring import idle_flow_progress
+from changeflow.sources import archive, envelope
 
 STATS_SCHEMA = T.StructType([
     T.StructField("flow", T.StringType()),
@@ -111,11 +112,11 @@ class FlowRunner:
                     if flow.on_error != "record":
                         raise
                     errors.append(self._error_row(flow, decoded, batch_id, exc))
-            if stats:
-                combined = stats[0]
-                for s in stats[1:]:
-                    combined = combined.unionByName(s)
-                tables.write_part(combined, self.path("stats"), batch_id)
+            stats.append(self._idle_progress(decoded, stats, batch_id))
+            combined = stats[0]
+            for s in stats[1:]:
+                combined = combined.unionByName(s)
+            tables.write_part(combined, self.path("stats"), batch_id)
             if errors:
                 tables.write_part(self.spark.createDataFrame(errors, ERRORS_SCHEMA), self.path("errors"), batch_id)
         finally:
@@ -162,6 +163,23 @@ class FlowRunner:
         data = [(flow.name, batch_id, r["protocol"], r["namespace"], r["rows"], r["min_ts"], r["max_ts"]) for r in rows]
         return self.spark.createDataFrame(data, STATS_SCHEMA)
 
+    def _idle_progress(self, decoded: DataFrame, stats: list[DataFrame], batch_id: int) -> DataFrame:
+        """Zero-count rows for flows whose tables only sent heartbeats in this batch."""
+        heartbeats = decoded.where(F.col("readable") & (F.col("protocol") == model.HEARTBEAT)).select(
+            envelope.namespace_prefix(F.col("namespace")).alias("namespace"),
+            F.array_max(archive.tuple_times(F.col("field_names"), F.col("payload"))).alias("ts"),
+        )
+        flows = self.spark.createDataFrame([(f.name, f.table) for f in self.flows], "flow string, namespace string")
+        active = self.spark.createDataFrame([], "flow string")
+        for s in stats:
+            active = active.unionByName(s.where(F.col("rows") > 0).select("flow"))
+        idle = idle_flow_progress(heartbeats, flows.join(active.distinct(), "flow", "left_anti"),
+                                  self.spark.createDataFrame([], "namespace string"))
+        return idle.select(
+            "flow", F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(model.HEARTBEAT).alias("protocol"),
+            "namespace", "rows", F.col("heartbeat_ts").alias("min_ts"), F.col("heartbeat_ts").alias("max_ts"),
+        )
+
     def _error_row(self, flow: EnvelopeFlow, decoded: DataFrame, batch_id: int, exc: Exception) -> tuple:
         span = envelope.bind_lenient(self._tuples(flow, decoded), {model.TS: "timestamp"}).agg(
             F.min(model.TS).alias("lo"), F.max(model.TS).alias("hi"), F.count(F.lit(1)).alias("n")

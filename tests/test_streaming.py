@@ -171,3 +171,23 @@ def test_archive_stream_resumes_without_losing_or_doubling(spark, sf001):
     want = {(r[5], r[6], r[7]) for r in brute.archived(sf001)}
     assert set(got) == want
     assert max(got.values()) == 1
+
+
+def test_heartbeat_only_batch_gives_zero_count_progress(spark):
+    import json
+
+    # A made-up heartbeat envelope for the account table.
+    body = json.dumps({
+        "protocol": {"type": "data_increment_heartbeat"},
+        "schema": {"namespace": "mysql.core01.bank.account.3.0.0",
+                   "fields": [{"name": "ums_ts_", "type": "datetime", "nullable": False}]},
+        "payload": [{"tuple": ["2024-03-05 10:00:00.000000"]}],
+    })
+    batch = spark.createDataFrame(
+        [("t", 0, 1, "data_increment_heartbeat.mysql.core01.bank.account.3.0.0", body, dt.datetime(2024, 3, 5, 10))],
+        MESSAGE_SCHEMA)
+    runner = FlowRunner(spark, [account_flow()], tempfile.mkdtemp(prefix="idle-"))
+    runner.process(batch, 0)
+    rows = runner.stats().collect()
+    assert [(r["flow"], r["rows"], r["protocol"], r["max_ts"]) for r in rows] == [
+        ("account", 0, "data_increment_heartbeat", dt.datetime(2024, 3, 5, 10))]
