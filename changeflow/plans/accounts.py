@@ -384,7 +384,7 @@ FULL OUTER JOIN (SELECT DISTINCT account_id FROM account_state) s ON l.account_i
 """
 
 HOURLY_CHANGE_COUNTS_SQL = """
-SELECT date_trunc('hour', ums_ts_) AS hour_start, lower(ums_op_) AS op, count(*) AS changes,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', ums_ts_))) AS hour_start, lower(ums_op_) AS op, count(*) AS changes,
        count(DISTINCT account_id) AS accounts
 FROM account_changes GROUP BY 1, 2
 """
@@ -422,9 +422,9 @@ WINDOW w AS (PARTITION BY account_id ORDER BY ums_id_, ums_ts_, ums_op_ ASC NULL
 BALANCE_ARITHMETIC_SQL = """
 SELECT ums_id_, account_id, -CAST(balance AS DOUBLE) AS neg, CAST(balance AS DOUBLE) * 1.5 + 10 AS scaled,
        CAST(balance AS DOUBLE) % 7.0 AS mod7,
-       CAST(date_diff('day', opened_on, CAST(ums_ts_ AS DATE)) AS INTEGER) AS days,
-       CASE WHEN date_diff('day', opened_on, CAST(ums_ts_ AS DATE)) <> 0
-            THEN CAST(balance AS DOUBLE) / date_diff('day', opened_on, CAST(ums_ts_ AS DATE)) END AS per_day
+       CAST(date_diff('day', opened_on, CAST(timezone('UTC', ums_ts_) AS DATE)) AS INTEGER) AS days,
+       CASE WHEN date_diff('day', opened_on, CAST(timezone('UTC', ums_ts_) AS DATE)) <> 0
+            THEN CAST(balance AS DOUBLE) / date_diff('day', opened_on, CAST(timezone('UTC', ums_ts_) AS DATE)) END AS per_day
 FROM account_changes WHERE lower(ums_op_) <> 'b'
 """
 
@@ -513,12 +513,12 @@ WHERE s.account_id IS NULL OR k.account_id IS NULL
 
 HOT_ACCOUNT_REPORT_SQL = """
 WITH per_account AS (
-    SELECT CAST(ums_ts_ AS DATE) AS day, account_id, count(*) AS changes
+    SELECT CAST(timezone('UTC', ums_ts_) AS DATE) AS day, account_id, count(*) AS changes
     FROM account_changes WHERE account_id IS NOT NULL GROUP BY 1, 2),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY day ORDER BY changes DESC, account_id) AS rank FROM per_account),
 totals AS (
-    SELECT CAST(ums_ts_ AS DATE) AS day, count(*) AS day_changes
+    SELECT CAST(timezone('UTC', ums_ts_) AS DATE) AS day, count(*) AS day_changes
     FROM account_changes WHERE account_id IS NOT NULL GROUP BY 1)
 SELECT r.day, CAST(r.rank AS INTEGER) AS rank, r.account_id, r.changes, r.changes / t.day_changes AS share
 FROM ranked r JOIN totals t ON r.day = t.day WHERE r.rank <= 3

@@ -108,8 +108,8 @@ def snapshot_backfill_envelopes(spark: SparkSession, data_dir: str) -> DataFrame
 WIRE_STRINGS_SQL = """
 SELECT CAST(account_id AS VARCHAR) AS account_id, CAST(owner_id AS VARCHAR) AS owner_id, owner_name,
        CAST(balance AS VARCHAR) AS balance, strftime(opened_on, '%Y-%m-%d') AS opened_on,
-       strftime(updated_at, '%Y-%m-%d %H:%M:%S.%g') AS updated_at, CAST(ums_id_ AS VARCHAR) AS ums_id_,
-       strftime(ums_ts_, '%Y-%m-%d %H:%M:%S.%g') AS ums_ts_, CAST(ums_active_ AS VARCHAR) AS ums_active_
+       strftime(timezone('UTC', updated_at), '%Y-%m-%d %H:%M:%S.%g') AS updated_at, CAST(ums_id_ AS VARCHAR) AS ums_id_,
+       strftime(timezone('UTC', ums_ts_), '%Y-%m-%d %H:%M:%S.%g') AS ums_ts_, CAST(ums_active_ AS VARCHAR) AS ums_active_
 FROM account_state
 """
 
