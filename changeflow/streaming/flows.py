@@ -24,6 +24,7 @@ from changeflow import model
 from changeflow.operators.changes import compact, mark_active
 from changeflow.operators.steps import Step, run_steps
 from changeflow.sinks import tables
+from changeflow.session import spread
 from changeflow.sinks.state import StateTable
 from changeflow.operators.monitoring import idle_flow_progress
 from changeflow.sources import archive, envelope
@@ -100,7 +101,7 @@ class FlowRunner:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` function)."""
-        decoded = envelope.with_envelope(envelope.with_routing(envelope.dedupe_positions(batch))).drop("body")
+        decoded = envelope.with_envelope(envelope.with_routing(envelope.dedupe_positions(spread(batch)))).drop("body")
         decoded = decoded.persist()
         stats, errors = [], []
         try:
