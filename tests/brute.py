@@ -806,3 +806,116 @@ def schema_history(data_dir: str) -> list[tuple]:
         ts = m["msg_ts"]
         acc[key] = (n + 1, ts if lo is None else min(lo, ts), ts if hi is None else max(hi, ts))
     return [(*k, n, lo, hi) for k, (n, lo, hi) in acc.items()]
+
+
+# ------------------------------------------------------------ shaped rows
+
+def _wire_ts(t):
+    return None if t is None else t.astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S.") + f"{t.microsecond // 1000:03d}"
+
+
+def _num(d):
+    return None if d is None else float(d)
+
+
+def nested_documents(data_dir: str) -> list[tuple]:
+    out = []
+    for r in rows(data_dir, "account_state"):
+        doc = {"id": r["account_id"], "owner": {"id": r["owner_id"], "name": r["owner_name"]},
+               "money": {"balance": _num(r["balance"]), "branch": r["branch_code"]},
+               "active": r["ums_active_"] == 1, "version": r["ums_id_"]}
+        out.append((r["account_id"], json.dumps(doc, sort_keys=True)))
+    return out
+
+
+def flat_json(data_dir: str) -> list[tuple]:
+    out = []
+    for r in rows(data_dir, "account_changes"):
+        if (r["ums_op_"] or "").lower() == "b":
+            continue
+        value = dict(r)
+        for k in ("ums_ts_", "updated_at"):
+            value[k] = _wire_ts(value[k])
+        value["opened_on"] = None if value["opened_on"] is None else value["opened_on"].isoformat()
+        value["balance"] = _num(value["balance"])
+        value["namespace"] = "mysql.dw05.mart.account_flat.1.0.0"
+        value["protocol"] = "data_increment_data"
+        out.append((f"data_increment_data.mysql.dw05.mart.account_flat.1.0.0...{r['ums_id_']}",
+                    json.dumps(value, sort_keys=True)))
+    return out
+
+
+def search_actions(data_dir: str) -> list[tuple]:
+    best = {}
+    for r in rows(data_dir, "account_changes"):
+        if (r["ums_op_"] or "").lower() == "b" or r["account_id"] is None:
+            continue
+        _latest(best, r["account_id"], r, lambda v: (v["ums_id_"], v["ums_ts_"]))
+    out = []
+    for k, r in best.items():
+        source = {"owner_id": r["owner_id"], "owner_name": r["owner_name"], "branch_code": r["branch_code"],
+                  "balance": _num(r["balance"]), "status": r["status"], "ums_ts_": _wire_ts(r["ums_ts_"])}
+        out.append(("accounts_" + r["ums_ts_"].astimezone(UTC).strftime("%Y%m%d"), str(k), r["ums_id_"],
+                    "delete" if r["ums_op_"].lower() == "d" else "index", json.dumps(source, sort_keys=True)))
+    return out
+
+
+def scala_string_hash(text: str) -> int:
+    """32-bit Murmur3 string hash with the Scala seed, written plainly for checking."""
+    def mul(a, b):
+        return (a * b) & 0xFFFFFFFF
+
+    def rotl(x, r):
+        return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
+    def mix_last(h, k):
+        return h ^ mul(rotl(mul(k, 0xCC9E2D51), 15), 0x1B873593)
+
+    units = list(text.encode("utf-16-be"))
+    units = [(units[i] << 8) | units[i + 1] for i in range(0, len(units), 2)]
+    h = 0xF7CA7FD2
+    i = 0
+    while i + 1 < len(units):
+        h = mix_last(h, ((units[i] << 16) + units[i + 1]) & 0xFFFFFFFF)
+        h = (mul(rotl(h, 13), 5) + 0xE6546B64) & 0xFFFFFFFF
+        i += 2
+    if i < len(units):
+        h = mix_last(h, units[i])
+    h ^= len(units)
+    h ^= h >> 16
+    h = mul(h, 0x85EBCA6B)
+    h ^= h >> 13
+    h = mul(h, 0xC2B2AE35)
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def _int32_abs_mod(h: int, n: int) -> int:
+    """abs then mod with 32-bit ints: abs of the smallest int stays negative; mod keeps the sign."""
+    a = h if h == -(2**31) else abs(h)
+    m = abs(a) % n
+    return -m if a < 0 else m
+
+
+def owner_hashes(data_dir: str) -> list[tuple]:
+    out = []
+    for r in rows(data_dir, "account_owners"):
+        h = scala_string_hash(r["owner_name"])
+        bucket = _int32_abs_mod(h, 64)
+        out.append((r["owner_id"], r["owner_name"], h, f"{bucket:02d}"))
+    return out
+
+
+def row_keys(data_dir: str) -> list[tuple]:
+    import hashlib
+
+    out = []
+    for r in rows(data_dir, "account_state"):
+        text = str(r["account_id"])
+        key_md5 = hashlib.md5(text.encode()).hexdigest()[:4] + "_" + text
+        if r["owner_name"] is None:
+            key_hash = None
+        else:
+            key_hash = f"{_int32_abs_mod(scala_string_hash(r['owner_name']), 16)}_{text[::-1]}"
+        out.append((r["account_id"], key_md5, key_hash))
+    return out

@@ -147,3 +147,52 @@ def test_schema_history_report_matches_rules(spark, data_dir):
     got = spark_rows(messages.schema_history_report(spark, data_dir))
     want = py_rows(brute.schema_history(data_dir))
     assert got == want, diff(got, want)
+
+
+def _balance_as_float(value):
+    """Decimal balances are JSON numbers; compare them as floats."""
+    if isinstance(value, dict):
+        return {k: (float(v) if k == "balance" and v is not None else _balance_as_float(v)) for k, v in value.items()}
+    return value
+
+
+def _json_rows(df, json_col):
+    import json as _json
+
+    idx = df.columns.index(json_col)
+    out = []
+    for r in df.collect():
+        values = list(r)
+        values[idx] = _json.dumps(_balance_as_float(_json.loads(values[idx])), sort_keys=True)
+        out.append(tuple(values))
+    return py_rows(out)
+
+
+def test_nested_documents_match_rules(spark, sf001):
+    from changeflow.plans import shaping
+
+    got = _json_rows(shaping.nest_account_documents(spark, sf001), "doc")
+    assert got == py_rows(brute.nested_documents(sf001))
+
+
+def test_flat_json_matches_rules(spark, sf001):
+    from changeflow.plans import shaping
+
+    got = _json_rows(shaping.encode_flat_json(spark, sf001), "value")
+    want = py_rows(brute.flat_json(sf001))
+    assert got == want, diff(got, want, 2)
+
+
+def test_search_actions_match_rules(spark, sf001):
+    from changeflow.plans import shaping
+
+    got = _json_rows(shaping.search_index_documents(spark, sf001), "source")
+    want = py_rows(brute.search_actions(sf001))
+    assert got == want, diff(got, want, 2)
+
+
+def test_hashes_and_row_keys_match_rules(spark, data_dir):
+    from changeflow.plans import shaping
+
+    assert spark_rows(shaping.owner_name_hash(spark, data_dir)) == py_rows(brute.owner_hashes(data_dir))
+    assert spark_rows(shaping.row_keys(spark, data_dir)) == py_rows(brute.row_keys(data_dir))
