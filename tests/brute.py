@@ -919,3 +919,29 @@ def row_keys(data_dir: str) -> list[tuple]:
             key_hash = f"{_int32_abs_mod(scala_string_hash(r['owner_name']), 16)}_{text[::-1]}"
         out.append((r["account_id"], key_md5, key_hash))
     return out
+
+
+CARD_TYPES = {"ums_id_": "bigint", "ums_ts_": "timestamp", "ums_op_": "string", "card_id": "bigint",
+              "account_id": "bigint", "card_type": "string", "active": "string", "expires_on": "date"}
+
+
+def fanout_stats(data_dir: str) -> list[tuple]:
+    """Accepted tuples and their time range per flow, protocol and namespace."""
+    flows = [("account", "mysql.core01.bank.account", "account_id", ACCOUNT_TYPES),
+             ("card", "mysql.core01.bank.card", "card_id", CARD_TYPES),
+             ("account_txn", "mysql.core01.bank.account_txn", "txn_id", TXN_TYPES)]
+    out = []
+    for flow, table, key, types in flows:
+        acc = {}
+        for m, _pos, values, reason, _v in strict_tuples(data_dir, table, key, types):
+            if reason is not None:
+                continue
+            protocol, namespace, _ = route(m, parse(m["msg_value"]))
+            n, lo, hi = acc.get((protocol, namespace), (0, None, None))
+            ts = values["ums_ts_"]
+            if ts is not None:
+                lo = ts if lo is None else min(lo, ts)
+                hi = ts if hi is None else max(hi, ts)
+            acc[(protocol, namespace)] = (n + 1, lo, hi)
+        out += [(flow, 0, p, ns, n, lo, hi) for (p, ns), (n, lo, hi) in acc.items()]
+    return out

@@ -196,3 +196,9 @@ def test_hashes_and_row_keys_match_rules(spark, data_dir):
 
     assert spark_rows(shaping.owner_name_hash(spark, data_dir)) == py_rows(brute.owner_hashes(data_dir))
     assert spark_rows(shaping.row_keys(spark, data_dir)) == py_rows(brute.row_keys(data_dir))
+
+
+def test_fanout_statistics_match_rules(spark, sf001):
+    got = spark_rows(streams.multi_flow_fanout(spark, sf001))
+    want = py_rows(brute.fanout_stats(sf001))
+    assert got == want, diff(got, want)
