@@ -202,3 +202,26 @@ def test_fanout_statistics_match_rules(spark, sf001):
     got = spark_rows(streams.multi_flow_fanout(spark, sf001))
     want = py_rows(brute.fanout_stats(sf001))
     assert got == want, diff(got, want)
+
+
+def test_failing_flow_is_recorded_with_its_range(spark, sf001):
+    errors = streams.flow_error_capture(spark, sf001).collect()
+    assert [(r["flow"], r["batch_id"]) for r in errors] == [("account_closing", 0)]
+    times = []
+    count = 0
+    for m, body, protocol, namespace, _ in brute.decoded(sf001):
+        if body is None or protocol not in ("data_initial_data", "data_increment_data"):
+            continue
+        if namespace is None or ".".join(namespace.split(".")[:4]) != "mysql.core01.bank.account":
+            continue
+        names, _ = brute.fields(body)
+        for element in brute.payload(body) or []:
+            count += 1
+            cells = brute.tuple_cells(element) or []
+            mapping = {names[i]: cells[i] for i in range(min(len(names or []), len(cells)))}
+            ts = brute.lenient_value("timestamp", mapping.get("ums_ts_"))
+            if ts is not None:
+                times.append(ts)
+    row = errors[0]
+    assert row["rows"] == count and "closed_on" in row["error"]
+    assert norm(row["min_ts"]) == norm(min(times)) and norm(row["max_ts"]) == norm(max(times))
