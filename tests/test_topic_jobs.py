@@ -225,3 +225,37 @@ def test_failing_flow_is_recorded_with_its_range(spark, sf001):
     row = errors[0]
     assert row["rows"] == count and "closed_on" in row["error"]
     assert norm(row["min_ts"]) == norm(min(times)) and norm(row["max_ts"]) == norm(max(times))
+
+
+def _accepted_accounts(data_dir):
+    rows = []
+    for _m, _pos, values, reason, _v in brute.strict_tuples(data_dir, "mysql.core01.bank.account", "account_id",
+                                                            brute.ACCOUNT_TYPES):
+        if reason is None and (values["ums_op_"] or "").lower() != "b":
+            rows.append(values)
+    return rows
+
+
+def test_buffered_stream_keeps_rows_within_retention(spark, sf001):
+    got = spark_rows(streams.stream_buffer_retention(spark, sf001))
+    want = py_rows(tuple(v[c] for c in brute.ACCOUNT_TYPES) for v in _accepted_accounts(sf001))
+    assert got == want, diff(got, want)
+
+
+def test_stream_join_emits_matched_transactions(spark, sf001):
+    best = {}
+    for v in _accepted_accounts(sf001):
+        brute._latest(best, v["account_id"], v, lambda x: (x["ums_id_"], x["ums_ts_"]))
+    live = {k: v for k, v in best.items() if (v["ums_op_"] or "").lower() != "d"}
+    names = list(brute.TXN_TYPES)
+    want = []
+    for row in brute.lenient_txns(sf001):
+        t = dict(zip(names, row[4:]))
+        if (t["ums_op_"] or "").lower() == "b" or t["ums_ts_"] is None:
+            continue
+        acct = live.get(t["account_id"])
+        if acct is not None:
+            want.append((*row[:4], t["txn_id"], t["account_id"], t["amount"], t["ums_ts_"],
+                         acct["owner_name"], acct["branch_code"], acct["status"]))
+    got = spark_rows(streams.txn_account_stream_join(spark, sf001))
+    assert got == py_rows(want), diff(got, py_rows(want))
