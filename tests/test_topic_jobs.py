@@ -259,3 +259,31 @@ def test_stream_join_emits_matched_transactions(spark, sf001):
                          acct["owner_name"], acct["branch_code"], acct["status"]))
     got = spark_rows(streams.txn_account_stream_join(spark, sf001))
     assert got == py_rows(want), diff(got, py_rows(want))
+
+
+def test_multi_stream_lookup_counts_active_cards(spark, sf001):
+    accounts = {}
+    for v in _accepted_accounts(sf001):
+        brute._latest(accounts, v["account_id"], v, lambda x: (x["ums_id_"], x["ums_ts_"]))
+    live = {k: v for k, v in accounts.items() if (v["ums_op_"] or "").lower() != "d"}
+    cards = {}
+    for _m, _pos, values, reason, _v in brute.strict_tuples(sf001, "mysql.core01.bank.card", "card_id",
+                                                            brute.CARD_TYPES):
+        if reason is None and (values["ums_op_"] or "").lower() != "b":
+            brute._latest(cards, values["card_id"], values, lambda x: (x["ums_id_"], x["ums_ts_"]))
+    active = {}
+    for c in cards.values():
+        if (c["ums_op_"] or "").lower() != "d" and c["active"] == "true" and c["account_id"] is not None:
+            active[c["account_id"]] = active.get(c["account_id"], 0) + 1
+    names = list(brute.TXN_TYPES)
+    want = []
+    for row in brute.lenient_txns(sf001):
+        t = dict(zip(names, row[4:]))
+        if (t["ums_op_"] or "").lower() == "b" or t["ums_ts_"] is None or t["account_id"] not in live:
+            continue
+        a = live[t["account_id"]]
+        status = None if a["status"] is None else f"{a['status']}/{active.get(t['account_id'], 0)} cards"
+        want.append((*row[:4], t["txn_id"], t["account_id"], t["amount"], t["ums_ts_"], a["owner_name"],
+                     a["branch_code"], status))
+    got = spark_rows(streams.multi_stream_sql_lookup(spark, sf001))
+    assert got == py_rows(want), diff(got, py_rows(want))
