@@ -287,3 +287,17 @@ def test_multi_stream_lookup_counts_active_cards(spark, sf001):
                      a["branch_code"], status))
     got = spark_rows(streams.multi_stream_sql_lookup(spark, sf001))
     assert got == py_rows(want), diff(got, py_rows(want))
+
+
+def test_hold_and_retry_splits_matched_and_held(spark, sf001):
+    owners = {(o["owner_id"], o["owner_name"]): o["tier"] for o in brute.rows(sf001, "account_owners")}
+    want = []
+    for c in brute.rows(sf001, "account_changes"):
+        if c["ums_op_"].lower() == "b":
+            continue
+        key = (c["owner_id"], c["owner_name"])
+        found = c["owner_id"] is not None and c["owner_name"] is not None and key in owners
+        want.append((c["ums_id_"], c["ums_ts_"], c["ums_op_"], c["ums_uid_"], c["account_id"], c["owner_id"],
+                     c["owner_name"], owners[key] if found else None, "emitted" if found else "held"))
+    got = spark_rows(streams.hold_and_retry_timeout(spark, sf001))
+    assert got == py_rows(want), diff(got, py_rows(want))
