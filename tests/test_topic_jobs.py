@@ -301,3 +301,38 @@ def test_hold_and_retry_splits_matched_and_held(spark, sf001):
                      c["owner_name"], owners[key] if found else None, "emitted" if found else "held"))
     got = spark_rows(streams.hold_and_retry_timeout(spark, sf001))
     assert got == py_rows(want), diff(got, py_rows(want))
+
+
+def test_extension_jobs_match_rules(spark, sf001):
+    from changeflow.plans import extensions
+
+    changes = [c for c in brute.rows(sf001, "account_changes") if c["ums_op_"].lower() != "b"]
+    sink = {}
+    for c in changes:
+        n, ts = sink.get((c["status"], c["ums_op_"].lower()), (0, None))
+        sink[(c["status"], c["ums_op_"].lower())] = (n + 1, c["ums_ts_"] if ts is None else max(ts, c["ums_ts_"]))
+    want_sink = py_rows((0, s, o, n, t) for (s, o), (n, t) in sink.items())
+    assert spark_rows(extensions.custom_sink(spark, sf001)) == want_sink
+
+    def days(c):
+        if c["opened_on"] is None:
+            return None
+        return (c["ums_ts_"].astimezone(brute.UTC).date() - c["opened_on"]).days
+
+    want_steps = py_rows((c["ums_ts_"], c["ums_id_"], c["ums_op_"], c["account_id"], c["status"], days(c))
+                         for c in changes)
+    assert spark_rows(extensions.custom_transform_step(spark, sf001)) == want_steps
+
+    def band(b):
+        if b is None:
+            return None
+        for bound, name in extensions.BALANCE_BANDS:
+            if b < bound:
+                return name
+        return "huge"
+
+    want_band = py_rows((c["ums_id_"], c["ums_ts_"], c["ums_op_"], c["account_id"], c["balance"], band(c["balance"]))
+                        for c in changes)
+    got_band = spark_rows(extensions.registered_function_step(spark, sf001).select(
+        "ums_id_", "ums_ts_", "ums_op_", "account_id", "balance", "band"))
+    assert got_band == want_band
