@@ -117,22 +117,23 @@ class Matcher:
         return self.names[best], 1 - float(apart[best]) / (PROFILE_SIZE * len(top))
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """``docs`` without the text, plus ``lang_pred`` and ``score`` of each whole text.
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """``docs`` plus ``lang_pred`` and ``score`` of each whole text; the text itself only with ``keep_text``.
 
     A text that is null or has no letter is ``und`` with score 0. Equal distances
     go to the first language by name. Columns named like the new ones are replaced.
     """
     kept = [c for c in docs.columns if c not in (text_col, "lang_pred", "score")]
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema.add("lang_pred", "string").add("score", "double")
+    out = [*kept, text_col] if keep_text else kept
+    schema = docs.select(*(F.col(f"`{c}`") for c in out)).schema.add("lang_pred", "string").add("score", "double")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(profiles)
         for batch in batches:
             found = [matcher.best(text.as_py()) for text in batch.column(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())], [*kept, "lang_pred", "score"])
+                [*batch.columns[:len(out)], pa.array([f[0] for f in found], pa.string()),
+                 pa.array([f[1] for f in found], pa.float64())], [*out, "lang_pred", "score"])
 
     return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text_col)).mapInArrow(predict, schema)
 
