@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.tables import broadcast_if_small
 from changeflow.llm.wordhash import Words, gram_hashes, hash_words, mix
 from changeflow.session import cut_lineage, prepare, read_table
 
 # Words of a window, and of the runs whose least hash stands for a window.
-WINDOW, GRAM = 50, 8
+WINDOW, GRAM = 50, 20
 
 # Windows of candidate passages that meet one copy of an automaton.
 GROUP_WINDOWS = 100_000
@@ -70,41 +71,50 @@ def scan(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n long, d1 long, d2 long, marks array<long>")
 
 
-def candidate_windows(docs: DataFrame) -> DataFrame:
-    """Words of each document (``id``, ``marks``, ``text``), and ``starts`` and ``hashes`` of windows with those marks."""
+def candidate_runs(docs: DataFrame) -> DataFrame:
+    """Runs of windows with the given marks in each document (``id``, ``marks``, ``text``).
+
+    Each has its first word ``offset``, its ``words`` and the ``hashes`` of its windows.
+    """
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            taken, offsets, runs, hashes = [], [], [], []
             for words in hash_words(batch.column(2)):
                 least = least_hashes(words)
                 for row, start, end in words.rows():
                     own = words.hashes[start:end]
                     hit = np.flatnonzero(np.isin(least[start:end - WINDOW + 1], batch.column(1)[row].values.to_numpy()))
-                    out.append((own.view(np.int64), hit, window_hashes(own)[hit]))
+                    for run in np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1):
+                        taken.append(row)
+                        offsets.append(int(run[0]))
+                        runs.append(own[run[0]:run[-1] + WINDOW].view(np.int64))
+                        hashes.append(window_hashes(runs[-1].view(np.uint64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([o[i] for o in out], pa.list_(pa.int64())) for i in range(3))],
-                ["id", "words", "starts", "hashes"])
+                [batch.column(0).take(pa.array(taken, pa.int64())), pa.array(offsets, pa.int64()),
+                 pa.array(runs, pa.list_(pa.int64())), pa.array(hashes, pa.list_(pa.int64()))],
+                ["id", "offset", "words", "hashes"])
 
-    return docs.mapInArrow(pick, "id long, words array<long>, starts array<long>, hashes array<long>")
+    return docs.mapInArrow(pick, "id long, offset long, words array<long>, hashes array<long>")
 
 
-def passages(rows: DataFrame) -> DataFrame:
-    """Runs of overlapping windows: ``first``, ``id``, ``offset`` and the ``words`` of each."""
+def passages(uses: DataFrame) -> DataFrame:
+    """Runs of overlapping windows, cut from ``words`` at ``places``: ``first``, ``id``, ``offset`` and ``words`` of each."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             taken, offsets, runs = [], [], []
-            for row, (starts, words) in enumerate(zip(batch.column(2), batch.column(3))):
-                starts, words = np.sort(starts.values.to_numpy()), words.values.to_numpy()
-                for run in np.split(starts, np.flatnonzero(np.diff(starts) > WINDOW) + 1):
+            for row, (offset, places, words) in enumerate(zip(*batch.columns[2:])):
+                places, words = np.sort(places.values.to_numpy()), words.values.to_numpy()
+                for run in np.split(places, np.flatnonzero(np.diff(places) > WINDOW) + 1):
                     taken.append(row)
-                    offsets.append(int(run[0]))
+                    offsets.append(offset.as_py() + int(run[0]))
                     runs.append(words[run[0]:run[-1] + WINDOW])
             at = pa.array(taken, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), batch.column(1).take(at), pa.array(offsets, pa.int64()),
                  pa.array(runs, pa.list_(pa.int64()))], ["first", "id", "offset", "words"])
 
-    return rows.select("first", "id", "starts", "words").mapInArrow(cut, "first long, id long, offset long, words array<long>")
+    return uses.select("first", "id", "offset", "places", "words").mapInArrow(
+        cut, "first long, id long, offset long, words array<long>")
 
 
 class SuffixAutomaton:
@@ -193,16 +203,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     signed = cut_lineage(scan(docs)).where(f"id IS NOT NULL AND n >= {WINDOW}")
     # A document equal to an earlier one goes whole and is no reference either.
     equal = signed.groupBy("n", "d1", "d2").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    marked = cut_lineage(signed.join(equal, ["n", "d1", "d2"], "left"))
+    marked = signed.join(equal, ["n", "d1", "d2"], "left")
     whole = marked.where("id > first").select("id", F.lit(0).cast("long").alias("start"), F.col("n").alias("stop"))
     marks = marked.where("first IS NULL OR id = first").select("id", F.explode("marks").alias("mark"))
     common = marks.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("mark")
     chosen = marks.join(common, "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
-    found = cut_lineage(candidate_windows(docs.join(chosen, "id").select("id", "marks", "text")))
-    windows = found.select("id", F.inline(F.arrays_zip("starts", "hashes"))).toDF("id", "start", "hash")
+    found = cut_lineage(candidate_runs(docs.join(chosen, "id").select("id", "marks", "text")))
+    windows = found.select("id", "offset", F.posexplode("hashes").alias("place", "hash"))
     firsts = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("high")).where("first < high").drop("high")
-    uses = windows.join(firsts, "hash").groupBy("first", "id").agg(F.collect_list("start").alias("starts"))
-    runs = cut_lineage(passages(uses.join(found.select("id", "words"), "id")))
+    uses = windows.join(firsts, "hash").groupBy("first", "id", "offset").agg(F.collect_list("place").alias("places"))
+    runs = cut_lineage(passages(uses.join(found.select("id", "offset", "words"), ["id", "offset"])))
     return match_references(runs).unionByName(whole).groupBy("id").agg(
         F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
@@ -235,7 +245,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["id", "n_words", "n_removed", "kept"])
 
-    marked = rows.join(repeated_spans(rows), "id", "left").select("id", "text", "spans")
+    spans = broadcast_if_small(cut_lineage(repeated_spans(rows)))
+    marked = rows.join(spans, "id", "left").select("id", "text", "spans")
     return marked.mapInArrow(keep, "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
 
 
