@@ -48,8 +48,8 @@ def parse_compact_datetime(text: Column) -> Column:
 
 
 def parse_epoch_digits(text: Column) -> Column:
-    """All-digit epoch text of any unit, right-padded to 16 digits and read as microseconds."""
-    padded = F.rpad(text, 16, "0").try_cast("bigint")
+    """All-digit epoch text of any unit, right-padded to at least 16 digits and read as microseconds."""
+    padded = F.when(F.length(text) < 16, F.rpad(text, 16, "0")).otherwise(text).try_cast("bigint")
     return F.when(text.rlike(DIGITS), to_millis(F.timestamp_micros(padded)))
 
 

@@ -85,7 +85,7 @@ def snapshot(changes: DataFrame, keys: Sequence[str], start=None, end=None) -> D
     if start is not None and end is not None:
         changes = between_times(changes, start, end)
     latest = compact(changes, keys)
-    return latest.where(~op_is(DELETE))
+    return latest.where(~F.coalesce(op_is(DELETE), F.lit(False)))
 
 
 def active_flag(op_col: str = OP) -> Column:

@@ -75,7 +75,9 @@ def route_messages(routed: DataFrame, routes: Sequence) -> DataFrame:
         F.col("protocol"), F.lit("."), target,
         F.when(F.col("salt").isNotNull(), F.concat(F.lit("..."), F.col("salt"))).otherwise(F.lit("")),
     )
-    namespace_field = r'("namespace"\s*:\s*)"(?:[^"\\]|\\.)*"'
+    # The namespace directly inside the schema object; any other key of that name stays.
+    text = r'"(?:[^"\\]|\\.)*+"'
+    namespace_field = rf'("schema"\s*:\s*\{{(?:(?!"namespace"\s*:)(?:[^"{{}}\[\]]|{text}|\[(?:[^"\]]|{text})*+\]))*+"namespace"\s*:\s*){text}'
     out_value = F.regexp_replace(
         F.col("msg_value"), F.lit(namespace_field),
         F.concat(F.lit("$1\""), F.regexp_replace(target, r"([\\$])", r"\\$1"), F.lit("\"")),

@@ -214,8 +214,10 @@ def normalize_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates with their before-image values as old-value columns."""
-    rows = changes(spark, data_dir).select(ID, TS, OP, "account_id", "balance", "status", "owner_name")
-    return ch.pair_before_after(rows, ["balance", "status", "owner_name"])
+    old = ["balance", "status", "owner_name"]
+    # Whole rows go in: rows that differ in other columns only are different changes.
+    paired = ch.pair_before_after(changes(spark, data_dir), old)
+    return paired.select(ID, TS, OP, "account_id", *old, *(f"ums_b_{c}" for c in old))
 
 
 def note_text_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,7 +447,7 @@ FROM account_changes
 """
 
 PAIR_BEFORE_AFTER_SQL = """
-WITH d AS (SELECT DISTINCT ums_id_, ums_ts_, ums_op_, account_id, balance, status, owner_name FROM account_changes)
+WITH d AS (SELECT DISTINCT * FROM account_changes)
 SELECT u.ums_id_, u.ums_ts_, u.ums_op_, u.account_id, u.balance, u.status, u.owner_name,
        b.balance AS ums_b_balance, b.status AS ums_b_status, b.owner_name AS ums_b_owner_name
 FROM d u JOIN d b ON u.ums_id_ = b.ums_id_ AND lower(b.ums_op_) = 'b'

@@ -123,7 +123,7 @@ def txn_daily_currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest live version of each transaction, totalled per posting day and currency."""
     rows = txn_tuples(spark, data_dir).select(*TXN_COLUMNS)
     latest = ch.compact(rows.where(F.col(ID).isNotNull()), ["txn_id"], order=(ID, TS))
-    live = latest.where(~ch.op_is(model.DELETE))
+    live = latest.where(~F.coalesce(ch.op_is(model.DELETE), F.lit(False)))
     return live.groupBy(F.to_date("posted_at").alias("posted_day"), "currency").agg(
         F.count(F.lit(1)).alias("txns"),
         F.sum("amount").cast("decimal(38,18)").alias("amount_total"),

@@ -304,7 +304,7 @@ def hold_and_retry_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
 
     runner = BufferedJoinRunner(
         spark=spark, root=root, decode=lambda b: b, buffers=[], source=lambda b: ch.drop_before_images(b),
-        source_schema=source_schema, identity=["ums_id_", "ums_uid_", "account_id", "ums_op_"], steps=enrich,
+        source_schema=source_schema, identity=source_schema.fieldNames(), steps=enrich,
         complete=F.col("_matched"), output_schema=_schema(HOLD_OUTPUT_DDL), timeout_seconds=24 * 3600, action="alert",
     )
     stream = sources.file_stream(prepare(spark), data_dir, "account_changes.parquet", ACCOUNT_CHANGES_SCHEMA)

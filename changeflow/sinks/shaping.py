@@ -27,6 +27,10 @@ def envelope_fields(df: DataFrame, system: Sequence[str] = (ID, TS, OP)) -> list
     return [(c, wire_type(types[c]), c not in system) for c in order]
 
 
+# Rows numbered together when they are packed into messages.
+BUCKET_ROWS = 20_000
+
+
 def encode_envelopes(df: DataFrame, namespace: str, protocol: str, batch_size: int = 50,
                      buckets: int | None = None, order_by: Sequence[str] = (ID,)) -> DataFrame:
     """Pack rows into self-describing envelope messages of at most ``batch_size`` tuples.
@@ -39,8 +43,7 @@ def encode_envelopes(df: DataFrame, namespace: str, protocol: str, batch_size: i
     would share a bucket.
     Output: ``msg_key`` (``protocol.namespace``), ``tuple_count``, ``msg_value``.
     """
-    spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = buckets or df.count() // BUCKET_ROWS + 1
     fields = envelope_fields(df)
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = F.array(*[wire_string(name, types[name]) for name, _, _ in fields])

@@ -140,9 +140,10 @@ def explode_tuples(enveloped: DataFrame) -> DataFrame:
     Records without a payload array give no rows.
     """
     keep = [c for c in enveloped.columns if c not in ("payload", "body")]
-    return enveloped.where(F.col("payload").isNotNull()).select(
-        *keep, F.posexplode(F.col("payload")).alias("tuple_pos", "_element")
-    ).withColumn("tuple", F.col("_element.tuple")).drop("_element")
+    # The outer form keeps Spark from adding filters on the payload, each of which would parse the body again.
+    return enveloped.select(
+        *keep, F.posexplode_outer(F.col("payload")).alias("tuple_pos", "_element")
+    ).where(F.col("tuple_pos").isNotNull()).withColumn("tuple", F.col("_element.tuple")).drop("_element")
 
 
 def cell_map(names: Column, cells: Column) -> Column:
@@ -184,11 +185,11 @@ def discover_schemas(msgs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ typing
 
-INTEGER = r"^-?[0-9]+$"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-FLOATING = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER = r"^-?[0-9]+\z"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,18})?\z"
+SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+FLOATING = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DECIMAL_TYPE = "decimal(38,18)"
 
 

@@ -127,6 +127,13 @@ class FlowRunner:
         chosen = envelope.select_protocols(envelope.select_namespace(decoded, flow.table), flow.protocols)
         return envelope.explode_tuples(chosen.where("readable"))
 
+    def _unreadable(self, flow: EnvelopeFlow, decoded: DataFrame) -> DataFrame:
+        """A reject for each message of the flow's table whose body cannot be read."""
+        chosen = envelope.select_protocols(envelope.select_namespace(decoded, flow.table), flow.protocols)
+        return chosen.where(~F.col("readable")).select(
+            *model.POSITION, F.lit(0).alias("tuple_pos"), "namespace", F.lit("unreadable").alias("reason"),
+            F.lit(None).cast("array<string>").alias("cells"))
+
     def _run_flow(self, flow: EnvelopeFlow, decoded: DataFrame, batch_id: int) -> DataFrame:
         key = flow.key[0] if flow.key else None
         typed = envelope.bind_strict(self._tuples(flow, decoded), flow.columns, key)
@@ -135,13 +142,16 @@ class FlowRunner:
                 typed = typed.withColumn("reason", F.coalesce("reason", F.when(F.col(k).isNull(), F.lit("null_key"))))
         typed = typed.persist()
         try:
+            unreadable = self._unreadable(flow, decoded)
             if typed.isEmpty():
                 # Flows run only when their tables have new rows.
+                if not unreadable.isEmpty():
+                    tables.write_part(unreadable, self.path(flow.name, "rejects"), batch_id)
                 return self.spark.createDataFrame([], STATS_SCHEMA)
             rejects = typed.where(F.col("reason").isNotNull()).select(
                 *model.POSITION, "tuple_pos", "namespace", "reason", F.col("tuple").alias("cells")
             )
-            tables.write_part(rejects, self.path(flow.name, "rejects"), batch_id)
+            tables.write_part(rejects.unionByName(unreadable), self.path(flow.name, "rejects"), batch_id)
             accepted = typed.where(F.col("reason").isNull())
             rows = run_steps(accepted.select(*flow.columns), flow.steps)
             if flow.mode == "merge":
