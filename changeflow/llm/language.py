@@ -77,8 +77,10 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     numbers per language, come to the driver.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h"))
-    rows = rows.where("lang IS NOT NULL AND text IS NOT NULL").withColumn(
-        "n", F.expr("row_number() OVER (PARTITION BY lang ORDER BY h)")).where(f"n <= {int(per_language)}")
+    rows = rows.where("lang IS NOT NULL AND text IS NOT NULL")
+    # The sample is chosen without the texts; its keys, at most per_language for each language, go to every executor.
+    chosen = rows.select("lang", "h").withColumn("n", F.expr("row_number() OVER (PARTITION BY lang ORDER BY h)"))
+    rows = rows.join(F.broadcast(chosen.where(f"n <= {int(per_language)}").select("lang", "h").distinct()), ["lang", "h"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
