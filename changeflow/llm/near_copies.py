@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.components import components
+from changeflow.llm.tables import broadcast_if_small
 from changeflow.llm.wordhash import Words, gram_hashes, hash_words, mix
 from changeflow.session import cut_lineage, prepare, read_table
 
@@ -202,13 +203,14 @@ def find_families(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     signed = cut_lineage(signatures(rows, size, percent))
     usable = signed.where("n > 0 AND id IS NOT NULL")
     equal = cut_lineage(usable.groupBy("n", "d1", "d2").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    single = usable.join(equal.select("n", "d1", "d2", F.col("first").alias("id")), ["n", "d1", "d2", "id"], "left_semi")
+    repeated = equal.where("copies > 1").select("n", "d1", "d2", "first")
+    later = signed.select("id", "n", "d1", "d2").join(repeated, ["n", "d1", "d2"]).where("id > first").select("id")
+    single = usable.join(broadcast_if_small(cut_lineage(later)), "id", "left_anti")
     blocks, pairs = block_pairs(cut_lineage(sharing(single, percent)))
-    members = cut_lineage(fragments(rows.join(blocks, "id").select("id", "block", "text"), size))
+    members = cut_lineage(fragments(rows.join(broadcast_if_small(blocks), "id").select("id", "block", "text"), size))
     units = pairs.join(members.select(F.col("block").alias("left"), "fragment", F.col("members").alias("a")), "left").join(
         members.select(F.col("block").alias("right"), "fragment", F.col("members").alias("b")), ["right", "fragment"])
     families = components(links(partial_overlaps(units), percent))
-    repeated = equal.where("copies > 1").select("n", "d1", "d2", "first")
     return (signed.drop("low").join(repeated, ["n", "d1", "d2"], "left")
             .withColumn("first", F.when(F.col("id").isNotNull(), F.coalesce("first", "id")))
             .join(families.withColumnRenamed("id", "first"), "first", "left")
