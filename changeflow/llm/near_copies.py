@@ -79,10 +79,10 @@ def deciding(n: int, percent: int) -> int:
 
 def sharing(sets: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``gram`` for the rarest shingles of each set, where another set may have them too."""
-    grams = sets.select("id", "n", F.size("low").alias("low"), F.explode("low").alias("gram"))
+    grams = sets.select("id", F.explode("low").alias("gram"))
     common = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
-    shared = grams.join(common, "gram").groupBy("id").agg(
-        F.first("n").alias("n"), F.first("low").alias("low"), F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("grams"))
+    shared = grams.join(common, "gram").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("grams"))
+    shared = shared.join(sets.groupBy("id").agg(F.max("n").alias("n"), F.max(F.size("low")).alias("low")), "id")
     # Shingles of one set only come first in the order, so they use up places.
     places = f"n - CAST(ceil({percent} * n / 100) AS int) + 1 - (low - size(grams))"
     return shared.select("id", F.explode(F.expr(f"slice(grams, 1, CAST(greatest(0, {places}) AS int)).gram")).alias("gram"))
