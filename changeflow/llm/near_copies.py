@@ -25,8 +25,9 @@ from changeflow.session import cut_lineage, prepare, read_table
 # Documents of a block, fragments of the shingle order, and shingles compared at once.
 BLOCK_DOCS, FRAGMENTS, COLUMNS = 128, 4, 8192
 
-# Low shingles kept of a set, as a multiple of those that decide; more find rarer ones, fewer take less room.
-SPARE = 1.3
+# Share of a set's shingles kept beyond those that decide. Rarer ones are found among more of them, so fewer
+# documents meet by common passages; fewer take less room.
+SPARE = 0.1
 
 # Shingles are numbers below this.
 TOP = 1 << 63
@@ -50,7 +51,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     These are all below a limit that holds for every document, and at least as
     many as decide whether two documents can be alike.
     """
-    limit = int(TOP * min(1.0, SPARE * (1 - percent / 100)))
+    limit = int(TOP * min(1.0, 1 - percent / 100 + SPARE))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
