@@ -6,7 +6,6 @@ chains steps with ``DataFrame.transform`` into one Catalyst plan.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,44 +15,22 @@ from changeflow.model import SYSTEM_COLUMNS
 
 Step = Callable[[DataFrame], DataFrame]
 
-_SELECT = re.compile(r"\bselect\b(\s+distinct\b)?", re.IGNORECASE)
-_FROM = re.compile(r"\bfrom\b", re.IGNORECASE)
+# Stands for the event time, version and op columns in the text of a SQL step.
+SYSTEM_PLACEHOLDER = "{system_columns}"
 
 
-def with_system_columns(sql: str, system_columns: Sequence[str] = SYSTEM_COLUMNS) -> str:
-    """Prepend missing system columns to every select list that has no ``*``.
+def sql_step(df: DataFrame, sql: str, view: str, carry_system: bool = True, system_columns: Sequence[str] = SYSTEM_COLUMNS) -> DataFrame:
+    """Run Spark SQL over ``df`` exposed as ``view``.
 
-    A step written against business columns keeps the version, event time
-    and op of each row this way, so later merge steps still work.
+    ``{system_columns}`` in a select list stands for the system columns, which
+    later merge steps need. A result without them raises; a step that groups
+    rows or feeds no merge sets ``carry_system=False``.
     """
-    out, pos = [], 0
-    for m in _SELECT.finditer(sql):
-        start = m.end()
-        end_m = _FROM.search(sql, start)
-        select_list = sql[start : end_m.start() if end_m else len(sql)]
-        if "*" in select_list:
-            continue
-        named = {w.lower() for w in re.findall(r"[A-Za-z_][A-Za-z0-9_]*", select_list)}
-        missing = [c for c in system_columns if c.lower() not in named]
-        if not missing:
-            continue
-        out.append(sql[pos:start])
-        out.append(" " + ", ".join(missing) + ",")
-        pos = start
-    out.append(sql[pos:])
-    return "".join(out)
-
-
-def sql_step(df: DataFrame, sql: str, view: str, carry_system: bool = True, system_columns: Sequence[str] = SYSTEM_COLUMNS) -> DataFrame:
-    """Run Spark SQL over ``df`` exposed as ``view``, carrying system columns along."""
-    spark = df.sparkSession
     df.createOrReplaceTempView(view)
-    text = with_system_columns(sql, system_columns) if carry_system else sql
-    result = spark.sql(text)
-    if carry_system:
-        gone = [c for c in system_columns if c not in result.columns]
-        if gone:
-            raise ValueError(f"SQL step dropped system columns {gone}")
+    result = df.sparkSession.sql(sql.replace(SYSTEM_PLACEHOLDER, ", ".join(system_columns)))
+    gone = [c for c in system_columns if c not in result.columns]
+    if carry_system and gone:
+        raise ValueError(f"SQL step lacks system columns {gone}: select {SYSTEM_PLACEHOLDER}, or set carry_system=False")
     return result
 
 

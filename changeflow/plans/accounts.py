@@ -244,17 +244,17 @@ def project_output_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_step_system_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user SQL step over the change stream that keeps the system columns."""
     rows = ch.drop_before_images(changes(spark, data_dir))
-    sql = "SELECT account_id, upper(trim(status)) AS status_code, balance FROM account WHERE balance >= 1000"
+    sql = "SELECT {system_columns}, account_id, upper(trim(status)) AS status_code, balance FROM account WHERE balance >= 1000"
     out = steps.sql_step(rows, sql, "account")
     return out.select(ID, TS, OP, "account_id", "status_code", "balance")
 
 
 def sql_union_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A SQL step with UNION ALL; every branch carries the system columns."""
+    """A SQL step with UNION ALL; every branch selects the system columns."""
     rows = ch.drop_before_images(changes(spark, data_dir))
     sql = (
-        "SELECT account_id, 'large' AS band FROM account WHERE balance >= 10000 "
-        "UNION ALL SELECT account_id, 'frozen' AS band FROM account WHERE lower(status) = 'frozen'"
+        "SELECT {system_columns}, account_id, 'large' AS band FROM account WHERE balance >= 10000 "
+        "UNION ALL SELECT {system_columns}, account_id, 'frozen' AS band FROM account WHERE lower(status) = 'frozen'"
     )
     out = steps.sql_step(rows, sql, "account")
     return out.select(ID, TS, OP, "account_id", "band")

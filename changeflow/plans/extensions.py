@@ -36,7 +36,7 @@ def registered_function_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """A SQL step calling a user-registered scalar function, replaceable by name."""
     steps.register_function(prepare(spark), "balance_band", balance_band, None)
     rows = ch.drop_before_images(changes(spark, data_dir))
-    sql = "SELECT account_id, balance, balance_band(balance) AS band FROM account"
+    sql = "SELECT {system_columns}, account_id, balance, balance_band(balance) AS band FROM account"
     return steps.sql_step(rows, sql, "account")
 
 
