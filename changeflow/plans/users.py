@@ -29,6 +29,20 @@ USER_MAPPING = cj.JsonMapping(
     op="$.op",
     op_map="i:INS,u:UPD,d:DEL",
 )
+# One row per phone number of a user, and one per contact.
+PHONE_MAPPING = cj.JsonMapping(
+    columns={"user_id": ("$.id", "bigint"), "name": ("$.name", "string")},
+    array_field=cj.ArrayField("$.phone", "phone_pos", "phone"),
+)
+CONTACT_MAPPING = cj.JsonMapping(
+    columns={"user_id": ("$.id", "bigint")},
+    array_field=cj.ArrayField("$.contacts", "contact_pos", {
+        "contact_name": ("name", "string"), "contact_phones": ("phone", "array<string>")}),
+    id="$.seq",
+    ts="$.time",
+    op="$.op",
+    op_map="i:INS,u:UPD,d:DEL",
+)
 USER_STATE_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -74,15 +88,8 @@ def live_users_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_phone_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per phone number; a missing phone array gives one row of NULLs."""
-    bodies = cj.with_body(messages(spark, data_dir), dedupe=False).where("readable")
-    base = bodies.select(
-        "msg_topic", "msg_partition", "msg_offset",
-        cj.field("$.id", "bigint").alias("user_id"),
-        cj.field("$.name", "string").alias("name"),
-        cj.field("$.phone", "array<string>").alias("_phones"),
-    )
-    out = cj.explode_primitive_array(base, F.col("_phones"), "phone_pos", "phone")
-    out = out.select("msg_topic", "msg_partition", "msg_offset", "phone_pos", "user_id", "name", "phone")
+    flat = cj.flatten_json(messages(spark, data_dir), PHONE_MAPPING, dedupe=False).where("reason IS NULL")
+    out = flat.select("msg_topic", "msg_partition", "msg_offset", "phone_pos", "user_id", "name", "phone")
     return dedupe_positions(out, ("phone_pos",))
 
 
@@ -126,19 +133,6 @@ def infer_json_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_rows(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     """Append-only contact rows of user messages (no compaction, no version check)."""
-    bodies = cj.with_body(msgs, dedupe).where("readable")
-    op = cj.map_ops(cj.field("$.op", "string"), cj.parse_op_map(USER_MAPPING.op_map))
-    base = bodies.select(
-        "msg_topic", "msg_partition", "msg_offset",
-        cj.field("$.id", "bigint").alias("user_id"),
-        cj.field("$.contacts", CONTACTS_TYPE).alias("_contacts"),
-        cj.field("$.seq", "bigint").alias(ID),
-        cj.event_time("$.time").alias(TS),
-        op.alias("ums_op_"),
-    ).where(F.col("_contacts").isNotNull() & F.col("ums_op_").isNotNull())
-    out = cj.explode_object_array(base, F.col("_contacts"), "contact_pos", "_c")
-    return out.select(
-        "msg_topic", "msg_partition", "msg_offset", "contact_pos", "user_id",
-        F.col("_c.name").alias("contact_name"), F.col("_c.phone").alias("contact_phones"),
-        ID, TS, "ums_op_",
+    return cj.flatten_json(msgs, CONTACT_MAPPING, dedupe).where("reason IS NULL").select(
+        "msg_topic", "msg_partition", "msg_offset", "contact_pos", "user_id", "contact_name", "contact_phones", ID, TS, "ums_op_"
     )

@@ -103,19 +103,34 @@ class TupleField:
     names: list[str]
 
 
+@dataclass
+class ArrayField:
+    """An array leaf that gives one row per element, numbered from 0 in ``position``.
+
+    ``columns`` names the column of text elements, or maps output names to
+    ``(field, type)`` of object elements. A missing array of text gives one
+    row of NULLs, a missing array of objects none; an empty array gives none.
+    """
+
+    path: str
+    position: str
+    columns: str | dict[str, tuple[str, str]]
+
+
 @dataclass
 class JsonMapping:
     """Declared flattening of a nested JSON message into change columns.
 
     ``columns`` maps output names to ``(path, type)``; ``required`` lists
     paths whose absence drops the message; ``tuple_field`` splits one text
-    leaf; ``id``, ``ts`` and ``op`` name the paths promoted to the system
+    leaf; ``array_field`` gives a row per element of one array; ``id``, ``ts`` and ``op`` name the paths promoted to the system
     columns, with ``op_map`` written ``i:<code>,u:<code>,d:<code>``.
     """
 
     columns: dict[str, tuple[str, str]]
     required: list[str] = dc_field(default_factory=list)
     tuple_field: TupleField | None = None
+    array_field: ArrayField | None = None
     id: str | None = None
     ts: str | None = None
     op: str | None = None
@@ -123,7 +138,7 @@ class JsonMapping:
 
 
 def flatten_json(msgs: DataFrame, mapping: JsonMapping, dedupe: bool = True) -> DataFrame:
-    """Flatten custom JSON messages by ``mapping``, one row per record position.
+    """Flatten custom JSON messages by ``mapping``, one row per record position (and element of its array).
 
     Adds a ``reason`` column for messages to drop: ``unreadable``,
     ``missing:<path>``, ``bad_tuple`` (text without the separator) or
@@ -148,7 +163,19 @@ def flatten_json(msgs: DataFrame, mapping: JsonMapping, dedupe: bool = True) ->
         op = map_ops(field(mapping.op, "string"), parse_op_map(mapping.op_map))
         cols.append(op.alias("ums_op_"))
         reason = reason.when(op.isNull(), F.lit("unmapped_op"))
-    return bodies.select("msg_topic", "msg_partition", "msg_offset", "msg_ts", *cols, reason.alias("reason"), "body")
+    flat = bodies.select("msg_topic", "msg_partition", "msg_offset", "msg_ts", *cols, reason.alias("reason"), "body")
+    return flat if mapping.array_field is None else explode_field(flat, mapping.array_field)
+
+
+def explode_field(flat: DataFrame, array: ArrayField) -> DataFrame:
+    """One row per element of the array in each ``body``; a message with a ``reason`` to drop stays one row."""
+    kept = F.col("reason").isNull()
+    if isinstance(array.columns, str):
+        return explode_primitive_array(flat, F.when(kept, field(array.path, "array<string>")), array.position, array.columns)
+    element = "struct<" + ", ".join(f"`{name}`: {dtype}" for name, dtype in array.columns.values()) + ">"
+    elements = F.when(kept, field(array.path, f"array<{element}>")).otherwise(F.array(F.lit(None).cast(element)))
+    out = explode_object_array(flat, elements, array.position, "_element")
+    return out.select("*", *(F.col("_element")[name].alias(c) for c, (name, _) in array.columns.items())).drop("_element")
 
 
 # --------------------------------------------------------------- inference
@@ -230,25 +257,15 @@ def _children(path: Column, node: Column) -> Column:
     return F.flatten(F.transform(kinded, per_child))
 
 
-def object_levels(schema: str) -> int:
-    """Nesting depth of objects in a variant schema string (``OBJECT<a: ARRAY<OBJECT<...>>>`` is 2)."""
-    depth = deepest = 0
-    stack = []
-    i = 0
-    while i < len(schema):
-        if schema.startswith("OBJECT<", i):
-            stack.append(True)
-            depth += 1
-            deepest = max(deepest, depth)
-            i += len("OBJECT<")
-            continue
-        if schema[i] == "<":
-            stack.append(False)
-        elif schema[i] == ">" and stack:
-            if stack.pop():
-                depth -= 1
-        i += 1
-    return deepest
+def nesting(text: Column) -> Column:
+    """Depth of nested objects in JSON text; braces inside strings do not count."""
+    braces = F.regexp_replace(F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', ""), "[^{}]+", "")
+    depths = F.aggregate(
+        F.split(braces, ""), F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest")),
+        lambda seen, brace: F.struct(
+            (seen["depth"] + F.when(brace == "{", 1).when(brace == "}", -1).otherwise(0)).alias("depth"),
+            F.greatest(seen["deepest"], seen["depth"] + F.when(brace == "{", 1).otherwise(0)).alias("deepest")))
+    return depths["deepest"]
 
 
 def infer_json_mapping(bodies: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -268,10 +285,8 @@ def infer_json_mapping(bodies: DataFrame, max_depth: int | None = None) -> DataF
     """
     readable = bodies.where("readable")
     if max_depth is None:
-        # One aggregate pass gives the merged schema of all bodies (a short
-        # string); its object nesting is the number of levels to walk.
-        merged = readable.select(F.schema_of_variant_agg("body").alias("s")).first()["s"]
-        max_depth = object_levels(merged or "")
+        # One aggregate pass over the bodies gives the number of levels to walk.
+        max_depth = readable.select(F.max(nesting(F.to_json("body")))).first()[0] or 0
     rows = readable.select(
         *_POS, F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("type"),
         F.col("body").alias("node"),

@@ -193,6 +193,30 @@ def test_primitive_array_explosion(spark):
     assert got == [(-1, None), (0, "a"), (1, None)]
 
 
+def test_mapped_arrays_keep_messages_to_drop(spark):
+    bodies = [{"phone": ["p", None], "contacts": [{"name": "c", "phone": ["1"]}, {"name": "d"}], "op": "INS"},
+              {"phone": [], "contacts": [], "op": "INS"}, {"op": "INS"}, {"phone": ["q"], "contacts": [{"name": "e"}], "op": "X"}]
+    made = msgs(spark, [(None, json.dumps(b)) for b in bodies])  # made up for the test
+
+    def rows(array, *columns):
+        mapping = cj.JsonMapping({}, array_field=array, op="$.op", op_map="i:INS")
+        return sorted((r[0], r[1] is None, *map(str, r[2:])) for r in
+                      cj.flatten_json(made, mapping).select("msg_offset", "reason", *columns).collect())
+
+    assert rows(cj.ArrayField("$.phone", "pos", "number"), "pos", "number") == [
+        (0, True, "0", "p"), (0, True, "1", "None"), (2, True, "None", "None"), (3, False, "None", "None")]
+    contact = cj.ArrayField("$.contacts", "pos", {"who": ("name", "string"), "numbers": ("phone", "array<string>")})
+    assert rows(contact, "who", "numbers") == [
+        (0, True, "c", "['1']"), (0, True, "d", "None"), (3, False, "None", "None")]
+
+
+def test_inferred_paths_include_objects_in_some_messages_only(spark):
+    bodies = [{"a": {"b": {"c": 1}}, "t": '{"{{'}, {"a": 5}]
+    found = cj.infer_json_mapping(cj.with_body(msgs(spark, [(None, json.dumps(b)) for b in bodies]))).collect()
+    assert {(r["path"], r["type"]) for r in found} == {
+        ("a", "string"), ("a.b", "jsonobject"), ("a.b.c", "long"), ("t", "string")}
+
+
 def test_keyed_read_pushes_few_keys_and_reads_all_otherwise(spark):
     from changeflow.operators.lookup import keyed_read
 
