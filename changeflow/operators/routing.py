@@ -1,9 +1,8 @@
 """Namespace subscriptions and message routing.
 
-Route tables and glob lists are configuration, so they are small and are
-checked to be so before they are turned into column expressions: each route
-becomes one literal comparison or regular expression, evaluated inside
-whole-stage code generation, with no join against the message stream.
+Subscriptions are a few globs in the code, so each becomes one comparison or
+regular expression. Route tables may have any length: they are joined to the
+messages by the name parts that a route spells out before its first ``*``.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 from changeflow.sources.envelope import namespace_prefix
 
-MAX_ROUTES = 10_000
-
 
 def glob_regex(pattern: str) -> str:
     """Anchored regular expression for a glob in which ``*`` spans any text, dots included."""
@@ -39,15 +36,19 @@ def count_matching(column: Column, patterns: Sequence[str]) -> Column:
     return total
 
 
-def collect_routes(routes: DataFrame, limit: int = MAX_ROUTES) -> list:
-    """Collect a route table after checking that it is configuration-sized."""
-    rows = routes.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"route table has more than {limit} rows")
-    return rows
+def spelled_out(pattern: Column) -> Column:
+    """The dot-separated parts of a glob before its first part with a ``*``; all of a glob without one."""
+    before = F.substring_index(pattern, "*", 1)
+    return F.when(before == pattern, pattern).otherwise(F.regexp_replace(before, r"\.?[^.]*$", ""))
+
+
+def leading_parts(name: Column) -> Column:
+    """Every run of parts that a name begins with, from none to all of them."""
+    parts = F.split(name, r"\.")
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), ".")))
 
 
-def route_messages(routed: DataFrame, routes: Sequence) -> DataFrame:
+def route_messages(routed: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per message and matching route.
 
     ``routed`` has ``protocol``, ``namespace``, ``salt`` and the raw
@@ -56,20 +57,14 @@ def route_messages(routed: DataFrame, routes: Sequence) -> DataFrame:
     The new key is ``<protocol>.<target namespace>`` plus the original salt;
     the body keeps everything but ``schema.namespace``.
     """
-    prefix = namespace_prefix(F.col("namespace"))
-    candidates = [
-        F.when(
-            glob_match(prefix, r["source_namespace"]),
-            F.struct(
-                F.lit(r["route_id"]).cast("int").alias("route_id"),
-                F.lit(r["target_topic"]).alias("target_topic"),
-                F.lit(r["target_namespace"]).alias("target_namespace"),
-            ),
-        )
-        for r in routes
-    ]
-    matched = F.filter(F.array(*candidates), lambda x: x.isNotNull()) if candidates else F.array()
-    exploded = routed.select("*", F.explode(matched).alias("_route"))
+    pattern = F.lower("source_namespace")
+    regex = F.concat(F.lit(r"^\Q"), F.replace(pattern, F.lit("*"), F.lit(r"\E.*\Q")), F.lit(r"\E$"))
+    known = routes.select(
+        spelled_out(pattern).alias("_parts"), regex.alias("_regex"),
+        F.struct(F.col("route_id").cast("int").alias("route_id"), "target_topic", "target_namespace").alias("_route"))
+    named = routed.withColumn("_name", namespace_prefix(F.col("namespace")))
+    exploded = named.withColumn("_parts", F.explode(leading_parts(F.col("_name")))).join(
+        known, "_parts").where("_name RLIKE _regex").drop("_name", "_parts", "_regex")
     target = F.col("_route.target_namespace")
     out_key = F.concat(
         F.col("protocol"), F.lit("."), target,

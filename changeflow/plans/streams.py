@@ -112,7 +112,7 @@ def envelope_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def namespace_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each message to every configured target topic with rewritten key and namespace."""
     root = run_folder(spark, "namespace_route_stream")
-    routes = routing.collect_routes(load(spark, data_dir, "routes"))
+    routes = load(spark, data_dir, "routes")
     stream = sources.dedupe_stream_positions(_envelope_stream(spark, data_dir))
     routed = envelope.with_routing(stream).where("readable").drop("body")
     out = routing.route_messages(routed, routes).select(

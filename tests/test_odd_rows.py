@@ -77,4 +77,4 @@ def test_routing_changes_the_schema_namespace_only(spark):
             '"payload":[{"tuple":["\\"namespace\\":\\"y\\""]}]}')
     routed = spark.createDataFrame([("p", "a.b.c.d.1.0.0", None, body)], "protocol string, namespace string, salt string, msg_value string")
     route = {"route_id": 1, "source_namespace": "a.b.c.*", "target_topic": "t", "target_namespace": "n$1"}
-    assert route_messages(routed, [route]).first()["out_value"] == body.replace("a.b.c.d.1", "n$1")
+    assert route_messages(routed, spark.createDataFrame([route])).first()["out_value"] == body.replace("a.b.c.d.1", "n$1")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pandas as pd
 import pytest
@@ -151,7 +152,7 @@ def test_routing_rewrites_key_and_namespace_only(spark):
                "target_namespace": "dc.db1r.bank.acct.*.*.*"},
               {"route_id": 2, "source_namespace": "mysql.db1.bank.other", "target_topic": "no",
                "target_namespace": "x.y.z.w.1.0.0"}]
-    out = routing.route_messages(df, routes).collect()
+    out = routing.route_messages(df, spark.createDataFrame(routes)).collect()
     assert len(out) == 1
     assert out[0]["out_key"] == "data_increment_data.dc.db1r.bank.acct.*.*.*...s1"
     rewritten, original = json.loads(out[0]["out_value"]), json.loads(raw)
@@ -159,6 +160,19 @@ def test_routing_rewrites_key_and_namespace_only(spark):
     assert rewritten == original
 
 
+def test_any_number_of_routes(spark):
+    names = ["a.b.c.d", "a.b.cc.d", "a.x.c.d", ".b.c.d"]
+    globs = ["*", "a.*", "a.b*", "a.b.c.d", "A.*.D", "a.b.c", "*.c.*", "a.b.c.*", "a+b.c.d", ".*"]
+    routed = spark.createDataFrame([("p", f"{n}.1.0.0", None, "{}") for n in names],
+                                   "protocol string, namespace string, salt string, msg_value string")
+    routes = spark.range(20_000).selectExpr(
+        "id AS route_id", f"coalesce(get(array({', '.join(map(repr, globs))}), int(id)), 'z.y.x.' || id) AS source_namespace",
+        "'t' AS target_topic", "'n' AS target_namespace")
+    found = routing.route_messages(routed, routes).select("namespace", "route_id").collect()
+    assert sorted(map(tuple, found)) == sorted(
+        (f"{n}.1.0.0", i) for n in names for i, g in enumerate(globs) if re.match(routing.glob_regex(g), n))
+
+
 USER = {"id": 1, "name": "N", "phone": ["p1", None], "message": "2024-03-01 00:00:00|INFO",
         "address": {"province": "P", "city": None}, "time": "2024/03/01 00:00:01", "op": "UPD", "seq": 5}
 
