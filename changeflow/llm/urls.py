@@ -3,7 +3,8 @@
 Pages that a rule judges make their hosts trusted or blocked seeds. Trust follows
 links (personalised PageRank from the trusted seeds); distrust follows them
 backwards, to hosts that lead to blocked ones. A page without a rule gets the
-verdict of its host.
+verdict of its host, which is blocked if more distrust than trust reaches it,
+however many pages it has.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ RULES = (
 
 DAMPING, STEPS = 0.85, 10
 
-# A host is blocked from this many times the distrust that its share of the pages would bring.
-DISTRUST_LIFT = 1.0
-
 LINKED_HOSTS = r"""<a\s[^>]{0,1000}?href\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -93,18 +91,16 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     """
     host, path = split_url(F.col("url"))
     pages = pages.select("page_id", "url", "html").select("page_id", host.alias("host"), path.alias("path"), "html")
-    hosts = cut_lineage(host_rules(pages.groupBy("host").agg(F.count("*").alias("pages")), rules))
+    hosts = cut_lineage(host_rules(pages.select("host").distinct(), rules))
     fit = F.expr("get(filter(rules, r -> startswith(path, r.rule_path)), 0)")
     judged = pages.select("page_id", "host", "path").join(hosts, "host").withColumn("fit", fit)
     votes = judged.where("fit IS NOT NULL").groupBy(
         F.when(F.col("fit.verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host").count()
     seeds = cut_lineage(votes.withColumn("seed", F.expr("count / sum(count) OVER (PARTITION BY kind)")))
     scores = spread(seeds, host_links(pages))
-    total = hosts.agg(F.sum("pages")).first()[0] or 1
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    blocked = (distrust > trust) & (distrust > DISTRUST_LIFT * F.col("pages") / total)
     verdicts = hosts.join(scores, "host", "left").select(
-        "host", trust.alias("trust"), distrust.alias("distrust"), F.when(blocked, "block").otherwise("allow").alias("host_verdict"))
+        "host", trust.alias("trust"), distrust.alias("distrust"), F.when(distrust > trust, "block").otherwise("allow").alias("host_verdict"))
     return judged.join(verdicts, "host").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce("fit.verdict", "host_verdict").alias("verdict"), "trust", "distrust")

@@ -41,5 +41,14 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert {got[i].verdict for i in range(4, 12)} == {"allow"}
 
 
+def test_hosts_with_most_pages_are_blocked_too(spark):
+    pages = [("http://bad.net/1", None), ("http://hot.io/0", '<a href="http://bad.net/1">x</a>'), ("http://good.org/fr/1", None)]
+    pages += [(f"http://hot.io/{i}", None) for i in range(1, 60)]
+    pages += [("http://mixed.example.com/de/1", None)] * 5 + [("http://mixed.example.com/en/1", None)] * 40
+    got = judged(spark, pages)
+    assert {r.verdict for r in got.values() if r.host in ("hot.io", "mixed.example.com")} == {"block"}
+    assert got[2].verdict == "allow"
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}
