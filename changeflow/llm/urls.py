@@ -28,6 +28,9 @@ DAMPING, STEPS = 0.85, 10
 
 LINKED_HOSTS = r"""<a\s[^>]{0,1000}?href\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
+# A host whose last label is a number, with or without a port.
+NUMERIC_HOST = r"(?:^|\.)[0-9]+(?::[0-9]*)?$"
+
 
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a URL, both empty without ``://``."""
@@ -51,15 +54,21 @@ def host_rules(hosts: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataF
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts: ``source``, ``target`` and their number.
 
-    Each host is also linked both ways with the domain above it, down to two labels.
+    Each host, with pages or only linked to, is also tied both ways to the domain
+    above it, that domain to the next, and so on down to two labels. Numeric
+    addresses have no domains.
     """
     targets = F.regexp_extract_all(F.lower("html"), F.lit(LINKED_HOSTS), F.lit(1))
     links = pages.select(F.col("host").alias("source"), F.explode_outer(targets).alias("target")).where("target IS NOT NULL")
     links = links.groupBy("source", "target").count()
-    above = pages.select("host").distinct().select("host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("domain"))
-    above = above.where("domain != ''")
-    up = above.select(F.col("host").alias("source"), F.col("domain").alias("target"), F.lit(1).alias("count"))
-    down = above.select(F.col("domain").alias("source"), F.col("host").alias("target"), F.lit(1).alias("count"))
+    hosts = pages.select("host").union(links.select("target")).distinct().where(~F.col("host").rlike(NUMERIC_HOST))
+    labels = F.split("host", r"\.")
+    chain = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    ties = hosts.where(F.size(labels) > 2).select(chain.alias("chain")).select(F.explode(F.arrays_zip(
+        F.expr("slice(chain, 1, size(chain) - 1)").alias("host"), F.expr("slice(chain, 2, size(chain) - 1)").alias("domain"))).alias("tie"))
+    ties = ties.select("tie.*").distinct()
+    up = ties.select(F.col("host").alias("source"), F.col("domain").alias("target"), F.lit(1).alias("count"))
+    down = ties.select(F.col("domain").alias("source"), F.col("host").alias("target"), F.lit(1).alias("count"))
     return links.unionByName(up).unionByName(down).where("source != target AND source != ''")
 
 

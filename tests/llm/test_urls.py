@@ -50,5 +50,13 @@ def test_hosts_with_most_pages_are_blocked_too(spark):
     assert got[2].verdict == "allow"
 
 
+def test_distrust_passes_through_domains_without_pages(spark):
+    pages = [("http://www.spam.example.com/de/1", None), ("http://a.b.example.com/en/1", None), ("http://c.d.example.io/", None),
+             ("http://10.0.3.4/1", '<a href="http://bad.net/">x</a>'), ("http://10.9.3.4/1", None), ("http://bad.net/", None)]
+    got = judged(spark, pages)
+    assert (got[1].verdict, got[2].verdict) == ("block", "allow") and got[1].distrust > 0
+    assert (got[3].verdict, got[4].verdict) == ("block", "allow")
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}
