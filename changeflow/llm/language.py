@@ -73,11 +73,11 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
                    lang_col: str = "lang", per_language: int = DOCS_PER_LANGUAGE) -> dict[str, np.ndarray]:
     """Profile of each language from at most ``per_language`` of its labelled documents.
 
-    Rows without text or language teach nothing. The profiles, a few hundred
+    Rows without text or language, or labelled as unknown, teach nothing. The profiles, a few hundred
     numbers per language, come to the driver.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h"))
-    rows = rows.where("lang IS NOT NULL AND text IS NOT NULL")
+    rows = rows.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     # The sample is chosen without the texts; its keys, at most per_language for each language, go to every executor.
     chosen = rows.select("lang", "h").withColumn("n", F.expr("row_number() OVER (PARTITION BY lang ORDER BY h)"))
     rows = rows.join(F.broadcast(chosen.where(f"n <= {int(per_language)}").select("lang", "h").distinct()), ["lang", "h"])

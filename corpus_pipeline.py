@@ -20,7 +20,11 @@ from changeflow.session import prepare, read_table, run_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null, empty, or without a letter."""
-    named = identify(docs, learn_profiles(docs), keep_text=True)
+    profiles = learn_profiles(docs)
+    if not profiles:
+        # Without labels no language has a name, but a text with letters is in one.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify(docs, profiles, keep_text=True)
     return named.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -29,6 +29,14 @@ def test_planted_documents(spark, tmp_path):
     assert sorted(r.doc_id for r in packed if r.piece == 0) == list(range(40))
 
 
+def test_documents_without_labels_are_kept(spark):
+    texts = ["some words", "größe", "12 34 !", "", None, "語"]
+    for label in (None, "und"):
+        docs = spark.createDataFrame([(i, t, label, "made up", 1) for i, t in enumerate(texts)], SCHEMA)
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
