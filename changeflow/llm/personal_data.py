@@ -39,6 +39,10 @@ ID_DIGITS, CONTEXT_CHARS = 5, 80
 ROUNDS, TRUSTED, SEEDS = 3, 0.8, 3
 
 
+# Names a document by its id and text, the same each time it is read.
+ROW = "md5(concat_ws(' ', CAST(id AS string), text))"
+
+
 def spans_of(pattern: str, kind: str, needed: str) -> Column:
     """Matches in ``text`` with their places in characters; only texts with a match of ``needed`` are searched."""
     def add(done: Column, part: Column) -> Column:
@@ -55,6 +59,12 @@ def spans_of(pattern: str, kind: str, needed: str) -> Column:
     return F.when(F.col("text").rlike(needed), places).otherwise(none)
 
 
+def context_before(place: str) -> str:
+    """SQL for the last two words before a place in ``text``."""
+    return rf"""array_join(slice(filter(split(lower(substring(text, greatest(1, CAST({place} AS int) + 1 - {CONTEXT_CHARS}),
+        least({CONTEXT_CHARS}, CAST({place} AS int)))), r'[^\p{{L}}]+'), w -> w != ''), -2, 2), ' ')"""
+
+
 def document_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each document with its base ``spans`` and ``others``, further words that look like identifiers, with contexts."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -68,11 +78,9 @@ def document_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         filter(phone, s -> length({digits}) BETWEEN 10 AND 15))"""))
     rows = rows.withColumn("others", F.expr(f"""filter(other, s -> length({digits}) >= {ID_DIGITS}
         AND NOT exists(spans, b -> b.start < s.end AND s.start < b.end))"""))
-    context = f"""array_join(slice(filter(split(lower(substring(text, greatest(1, CAST(s.start AS int) + 1 - {CONTEXT_CHARS}),
-        least({CONTEXT_CHARS}, CAST(s.start AS int)))), r'[^\\p{{L}}]+'), w -> w != ''), -2, 2), ' ')""".replace("\\\\", "\\")
     with_context = "transform({}, s -> struct(s.start AS start, s.end AS end, s.kind AS kind, s.value AS value, {} AS context))"
-    return rows.select("id", F.monotonically_increasing_id().alias("row"), F.expr(
-        with_context.format("spans", context)).alias("spans"), F.expr(with_context.format("others", context)).alias("others"))
+    return rows.select("id", F.expr(ROW).alias("row"), F.expr(with_context.format("spans", context_before("s.start"))).alias("spans"),
+                       F.expr(with_context.format("others", context_before("s.start"))).alias("others"))
 
 
 def learn_instances(found: DataFrame) -> DataFrame:
@@ -98,6 +106,30 @@ def learn_instances(found: DataFrame) -> DataFrame:
         F.struct("start", "end", F.concat(F.lit("like_"), "kind").alias("kind"))).alias("learned"))
 
 
+def words_after_email_contexts(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame | None:
+    """Words of any form where nearly always an e-mail address stands: ``row`` and ``words``; None without such contexts.
+
+    The contexts, short texts that introduce several addresses, come to the driver.
+    """
+    seen = found.select(F.explode(F.concat("spans", "others")).alias("s")).select("s.*").where("context != ''")
+    is_email = F.col("kind") == "email"
+    contexts = [r[0] for r in seen.groupBy("context").agg(
+        F.avg(is_email.cast("int")).alias("share"), F.approx_count_distinct(F.when(is_email, F.col("value"))).alias("values")
+    ).where(f"values >= {SEEDS} AND share >= {TRUSTED}").select("context").collect()]
+    if not contexts:
+        return None
+    last = "|".join(sorted({c.split(" ")[-1] for c in contexts}))
+    before = rf"(?iu)(?<!\p{{L}})(?:{last})(?!\p{{L}})[^\p{{L}}\s]*+\s++(?=\S)"
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = rows.withColumn("places", spans_of(before, "email", before)).where("size(places) > 0")
+    nexts = rows.select(F.expr(ROW).alias("row"), F.explode(F.expr(rf"""transform(places, s -> struct(s.end AS start,
+        regexp_extract(substring(text, CAST(s.end AS int) + 1), r'^\S+', 0) AS value, {context_before("s.end")} AS context))""")).alias("s"))
+    nexts = cut_lineage(nexts.select("row", "s.*").where(F.col("context").isin(contexts)))
+    trusted = nexts.groupBy("context").agg(F.avg(F.col("value").rlike(EMAIL).cast("int")).alias("score")).where(f"score >= {TRUSTED}")
+    return nexts.join(trusted, "context").groupBy("row").agg(F.collect_set(F.struct(
+        "start", (F.col("start") + F.length("value")).alias("end"), F.lit("like_email").alias("kind"))).alias("words"))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``spans`` with ``start``, ``end`` and ``kind``.
 
@@ -110,10 +142,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     order = f"array_position(array({', '.join(repr(k) for k in KINDS)}), {{}}.kind)"
     every = F.expr("""concat(transform(spans, s -> struct(s.start AS start, s.end AS end, s.kind AS kind)),
         coalesce(learned, array()))""")
+    rows = found.join(learn_instances(found), "row", "left").select("id", "row", every.alias("spans"))
+    words = words_after_email_contexts(docs, found, id_col, text_col)
+    if words is not None:
+        rows = rows.join(words, "row", "left").withColumn("spans", F.expr("""concat(spans, filter(coalesce(words, array()),
+            w -> NOT exists(spans, s -> s.start < w.end AND w.start < s.end)))"""))
     ordered = F.expr(f"""array_sort(spans, (a, b) -> CASE WHEN a.start != b.start THEN if(a.start < b.start, -1, 1)
         ELSE CAST({order.format('a')} - {order.format('b')} AS int) END)""")
-    return found.join(learn_instances(found), "row", "left").select("id", every.alias("spans")).select(
-        F.col("id").alias(id_col), ordered.alias("spans"))
+    return rows.select(F.col("id").alias(id_col), ordered.alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

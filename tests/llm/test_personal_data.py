@@ -57,5 +57,16 @@ def test_contexts_reveal_other_identifiers(spark):
     assert (texts[20][span.start:span.end], span.kind) == ("476/555/6299", "like_phone")
 
 
+def learned(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(texts[r.doc_id][s.start:s.end], s.kind) for r in find_personal_data(docs).collect() for s in r.spans if s.kind.startswith("like_")}
+
+
+def test_contexts_of_addresses_reveal_words_of_any_form(spark):
+    texts = [f"Your contact e-mail: user{i}@example.com or write to b{i}@example.com" for i in range(30)]
+    texts += ["Your contact E-Mail: anna(at)example.com now", "so write to us"] + ["we write to them"] * 20
+    assert learned(spark, texts) == {("anna(at)example.com", "like_email")}
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
