@@ -153,17 +153,17 @@ def archive_replay_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Replay archived account messages over a window into a latest-live snapshot folder.
 
     The topic is first archived (as the archive stream stores it); the replay
-    job's source prunes archive units outside the window and decodes
+    job's source skips archived files outside the window and decodes
     strictly, a snapshot step keeps the latest live row per account, and the
     sink writes a new Parquet folder (failing if it exists).
     """
     start, end = "2024-03-01 00:00:00", "2024-03-15 23:59:59.999"
     root = run_folder(spark, "archive_replay_snapshot_job")
-    archive.write_archive(archive.archive_rows(messages(spark, data_dir)), f"{root}/archive")
+    stored = archive.Archive(spark, f"{root}/archive")
+    stored.append(archive.archive_rows(messages(spark, data_dir)), 0)
 
     def source(session: SparkSession, lo: str, hi: str) -> DataFrame:
-        stored = archive.read_archive(session, f"{root}/archive", ACCOUNT_TABLE, lo, hi)
-        routed = envelope.with_routing(stored.select(*model.MESSAGE_COLUMNS))
+        routed = envelope.with_routing(stored.read(ACCOUNT_TABLE, lo, hi).select(*model.MESSAGE_COLUMNS))
         typed = envelope.bind_strict(envelope.explode_tuples(envelope.with_envelope(routed)),
                                      ACCOUNT_ENVELOPE_COLUMNS, "account_id")
         return typed.where(F.col("reason").isNull()).select(*ACCOUNT_ENVELOPE_COLUMNS)

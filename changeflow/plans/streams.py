@@ -22,13 +22,14 @@ from changeflow.plans.config import (
     ACCOUNT_ENVELOPE_COLUMNS, ACCOUNT_STATE_COLUMNS, ACCOUNT_TABLE, CARD_COLUMNS, CARD_TABLE, TXN_COLUMNS, TXN_TABLE,
     load,
 )
-from changeflow.session import prepare, run_folder
+from changeflow.session import prepare, run_folder, spread
 from changeflow.sinks import tables
 from changeflow.sinks.state import StateTable
 from changeflow.sources import archive, envelope
 from changeflow.streaming import sources
 from changeflow.streaming.flows import EnvelopeFlow, FlowRunner
 from changeflow.streaming.joins import BufferedJoinRunner, BufferedStream
+from changeflow.streaming.positions import append_once
 
 ACCOUNT_CHANGES_SCHEMA = (
     "ums_id_ bigint, ums_ts_ timestamp, ums_op_ string, ums_uid_ string, account_id bigint, owner_id bigint, "
@@ -82,49 +83,52 @@ def custom_json_stream_merge(spark: SparkSession, data_dir: str, compact_every:
     return state.read()
 
 
+CONTACTS_SCHEMA = (
+    "msg_topic string, msg_partition int, msg_offset bigint, contact_pos int, user_id bigint, contact_name string, "
+    "contact_phones array<string>, ums_id_ bigint, ums_ts_ timestamp, ums_op_ string"
+)
+
+
 def custom_json_contacts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream user JSON messages and append one row per contact to a folder."""
     root = run_folder(spark, "custom_json_contacts_append")
-    stream = sources.dedupe_stream_positions(_custom_stream(spark, data_dir))
-    rows = users.contact_rows(stream, dedupe=False)
-    query = (rows.writeStream.format("parquet").option("path", f"{root}/output")
-             .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/output")
+    append_once(_custom_stream(spark, data_dir), root, lambda batch, batch_id: tables.write_part(
+        users.contact_rows(batch), f"{root}/output", batch_id)).awaitTermination()
+    return tables.read_parts(spark, f"{root}/output", CONTACTS_SCHEMA)
+
+
+def archive_topic(spark: SparkSession, stream: DataFrame, root: str) -> archive.Archive:
+    """Archive the initial and increment messages that a stream holds, each record once."""
+    stored = archive.Archive(spark, f"{root}/archive")
+    append_once(stream, root, lambda batch, batch_id: stored.append(
+        archive.archive_rows(spread(batch)), batch_id)).awaitTermination()
+    return stored
 
 
 def envelope_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive raw initial and increment messages by table, version, protocol, validity and day."""
     root = run_folder(spark, "envelope_archive_stream")
-    stream = sources.dedupe_stream_positions(_envelope_stream(spark, data_dir))
-    rows = archive.cluster_by_unit(archive.archive_rows(stream, dedupe=False), writers_per_unit=1)
-    query = (rows.select(*[f.name for f in archive.ARCHIVE_SCHEMA.fields]).writeStream.format("parquet")
-             .partitionBy(*archive.UNIT).option("path", f"{root}/archive")
-             .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    stored = archive.read_archive_folder(spark, f"{root}/archive")
-    return stored.select(*archive.UNIT, "msg_topic", "msg_partition", "msg_offset", "msg_key", "msg_value",
-                         "min_ts", "max_ts")
+    stored = archive_topic(spark, _envelope_stream(spark, data_dir), root)
+    return stored.open(stored.index()).select(*archive.UNIT, *model.POSITION, "msg_key", "msg_value", "min_ts", "max_ts")
+
+
+ROUTED_SCHEMA = (
+    "msg_topic string, msg_partition int, msg_offset bigint, route_id int, out_topic string, out_key string, out_value string"
+)
 
 
 def namespace_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each message to every configured target topic with rewritten key and namespace."""
     root = run_folder(spark, "namespace_route_stream")
     routes = load(spark, data_dir, "routes")
-    stream = sources.dedupe_stream_positions(_envelope_stream(spark, data_dir))
-    routed = envelope.with_routing(stream).where("readable").drop("body")
-    out = routing.route_messages(routed, routes).select(
-        *model.POSITION, "route_id", "out_topic", "out_key", "out_value"
-    )
-    query = (out.writeStream.format("parquet").partitionBy("out_topic").option("path", f"{root}/topics")
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    written = spark.read.schema(
-        "msg_topic string, msg_partition int, msg_offset bigint, route_id int, out_key string, out_value string, out_topic string"
-    ).parquet(f"{root}/topics")
-    return written.select(*model.POSITION, "route_id", "out_topic", "out_key", "out_value")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        routed = envelope.with_routing(envelope.dedupe_positions(spread(batch))).where("readable").drop("body")
+        out = routing.route_messages(routed, routes).select(*model.POSITION, "route_id", "out_topic", "out_key", "out_value")
+        tables.write_part(out, f"{root}/topics", batch_id, partition_by=["out_topic"])
+
+    append_once(_envelope_stream(spark, data_dir), root, store).awaitTermination()
+    return tables.read_parts(spark, f"{root}/topics", ROUTED_SCHEMA)
 
 
 def owner_lookup_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,7 @@ class StateTable:
         it, base and parts are merged with one grouped aggregation.
         """
         base_version, base = self._base()
-        parts = {
-            n: p for n, p in tables.complete_attempts(self.spark, f"{self.root}/parts", tables.PART).items()
-            if n > base_version and (upto is None or n <= upto)
-        }
+        parts = tables.complete_attempts(self.spark, f"{self.root}/parts", tables.PART, base_version, upto)
         if not parts:
             return base
         changed = None

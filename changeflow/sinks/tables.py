@@ -13,6 +13,7 @@ is already complete is skipped, since its content is deterministic.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,32 +35,47 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
-def complete_attempts(spark: SparkSession, root: str, prefix: str = VERSION) -> dict[int, str]:
-    """Number to folder of one committed attempt per number under ``root``."""
-    jvm, path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return {}
-    found: dict[int, str] = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        number = int(name[len(prefix):].split(".", 1)[0])
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+def _attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, list[str]]:
+    """Folders per number under ``root``, committed or not."""
+    found: dict[int, list[str]] = {}
+    for name in child_dirs(spark, root):
+        if name.startswith(prefix):
+            found.setdefault(int(name[len(prefix):].split(".", 1)[0]), []).append(f"{root}/{name}")
+    return found
+
+
+def _committed(spark: SparkSession, folders: list[str]) -> str | None:
+    """The first of a number's folders that Spark has completed."""
+    for folder in sorted(folders):
+        _, marker, fs = _fs(spark, f"{folder}/_SUCCESS")
         if fs.exists(marker):
-            current = found.get(number)
-            candidate = status.getPath().toString()
-            found[number] = candidate if current is None else min(current, candidate)
+            return folder
+    return None
+
+
+def complete_attempts(spark: SparkSession, root: str, prefix: str = VERSION, after: int | None = None,
+                      upto: int | None = None) -> dict[int, str]:
+    """Number to folder of one committed attempt per number under ``root``.
+
+    Only numbers above ``after`` and up to ``upto`` are looked at, so a
+    reader that knows its base does not check what the base covers.
+    """
+    found = {}
+    for number, folders in _attempts(spark, root, prefix).items():
+        if (after is None or number > after) and (upto is None or number <= upto):
+            folder = _committed(spark, folders)
+            if folder:
+                found[number] = folder
     return found
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
     """The newest committed version (number, folder), optionally below ``before``."""
-    versions = {v: p for v, p in complete_attempts(spark, root).items() if before is None or v < before}
-    if not versions:
-        return None
-    v = max(versions)
-    return v, versions[v]
+    for number, folders in sorted(_attempts(spark, root, VERSION).items(), reverse=True):
+        folder = _committed(spark, folders) if before is None or number < before else None
+        if folder:
+            return number, folder
+    return None
 
 
 def read_version(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
@@ -70,12 +86,17 @@ def read_version(spark: SparkSession, root: str, schema, before: int | None = No
     return spark.read.schema(schema).parquet(found[1])
 
 
-def _write_attempt(df: DataFrame, root: str, prefix: str, number: int) -> str:
-    existing = complete_attempts(df.sparkSession, root, prefix).get(number)
+def committed_part(spark: SparkSession, root: str, number: int, prefix: str = PART) -> str | None:
+    """Folder of part ``number`` if it is committed."""
+    return _committed(spark, _attempts(spark, root, prefix).get(number, []))
+
+
+def _write_attempt(df: DataFrame, root: str, prefix: str, number: int, partition_by: Sequence[str] = ()) -> str:
+    existing = committed_part(df.sparkSession, root, number, prefix)
     if existing is not None:
         return existing
     path = f"{root}/{prefix}{number:012d}.{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -84,17 +105,16 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return _write_attempt(df, root, VERSION, version)
 
 
-def write_part(df: DataFrame, root: str, number: int) -> str:
+def write_part(df: DataFrame, root: str, number: int, partition_by: Sequence[str] = ()) -> str:
     """Append ``df`` as part ``number`` (a micro-batch id) unless already committed."""
-    return _write_attempt(df, root, PART, number)
+    return _write_attempt(df, root, PART, number, partition_by)
 
 
-def read_parts(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed parts under ``root``, one attempt each, or an empty table."""
-    paths = [p for _, p in sorted(complete_attempts(spark, root, PART).items())]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def read_parts(spark: SparkSession, root: str, schema, after: int | None = None, upto: int | None = None) -> DataFrame:
+    """Committed parts under ``root`` in the given range, one attempt each, or an empty table."""
+    paths = [p for _, p in sorted(complete_attempts(spark, root, PART, after, upto).items())]
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*empty.columns) if paths else empty
 
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

@@ -1,25 +1,26 @@
 """The raw-message archive: storing, describing and replaying change messages.
 
-Raw initial and increment messages are stored byte for byte in Parquet,
-partitioned by table (first four namespace parts), version, protocol,
-validity and arrival date, with the smallest and largest event time of each
-message as columns. A replay prunes whole folders by table, version,
-validity and protocol, and row groups by the Parquet statistics of the
-per-message time bounds, then decodes only what overlaps its window.
+Raw initial and increment messages are stored byte for byte in Parquet, in
+units: table (first four namespace parts), version, protocol, validity and
+arrival date. A unit's files have a bounded size and follow event time. An
+index beside them holds each file's unit, size and event times, so a replay
+opens only files that its range touches. Files count once the index names
+them: a write that fails or is repeated never shows.
 """
 
 from __future__ import annotations
 
-from urllib.parse import quote, unquote
+import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow import model
 from changeflow.functions.times import parse_dash_datetime
 from changeflow.sinks import tables
-from changeflow.sinks.tables import write_new
 from changeflow.sources import envelope
 
 UNIT = ["ns_table", "ns_version", "protocol", "valid", "arrival_date"]
@@ -38,6 +39,17 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("valid", T.BooleanType()),
     T.StructField("arrival_date", T.DateType()),
 ])
+INDEX_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    *ARCHIVE_SCHEMA.fields[-len(UNIT):],
+    T.StructField("messages", T.LongType()),
+    T.StructField("bytes", T.LongType()),
+    T.StructField("min_ts", T.TimestampType()),
+    T.StructField("max_ts", T.TimestampType()),
+])
+
+# Most bytes of message values in one file, unless a single message is longer.
+FILE_BYTES = 128 * 1024 * 1024
 
 
 def tuple_times(field_names: Column, payload: Column, millis: bool = False) -> Column:
@@ -70,28 +82,6 @@ def archive_rows(msgs: DataFrame, protocols=(model.INITIAL, model.INCREMENT), de
     )
 
 
-def cluster_by_unit(rows: DataFrame, writers_per_unit: int = 4) -> DataFrame:
-    """Group rows of one archive unit into a few tasks before a partitioned write.
-
-    Without it every task writes a file into every unit it holds rows of;
-    with it each unit gets at most ``writers_per_unit`` files per write,
-    while a hot unit is still split over that many tasks.
-    """
-    salt = F.pmod(F.xxhash64(*model.POSITION), F.lit(writers_per_unit))
-    return rows.repartition(*[F.col(c) for c in UNIT], salt)
-
-
-def write_archive(rows: DataFrame, root: str) -> str:
-    """Write archive rows as a new partitioned folder (fails if it exists)."""
-    clustered = cluster_by_unit(rows).select(*[f.name for f in ARCHIVE_SCHEMA.fields])
-    return write_new(clustered, root, partition_by=UNIT)
-
-
-def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The archive with its partition columns typed as written."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(root)
-
-
 def manifest(archived: DataFrame) -> DataFrame:
     """Message count and event-time range per archive unit (times cut to milliseconds)."""
     return archived.groupBy(*UNIT).agg(
@@ -101,38 +91,104 @@ def manifest(archived: DataFrame) -> DataFrame:
     )
 
 
-def archived_versions(spark: SparkSession, root: str, table: str) -> list[int]:
-    """Numeric versions stored for a table, from the folder listing alone (no data is read)."""
-    found = []
-    for name in tables.child_dirs(spark, f"{root}/ns_table={quote(table.lower(), safe='.-_')}"):
-        if name.startswith("ns_version="):
-            value = unquote(name[len("ns_version="):])
-            if value.isdigit():
-                found.append(int(value))
-    return sorted(found)
-
+def cut_units(rows: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Number the files that each unit's messages go to (``slice``), in order of event time.
 
-def read_archive(spark: SparkSession, root: str, table: str, start, end, version: str = "*",
-                 protocols=(model.INITIAL, model.INCREMENT)) -> DataFrame:
-    """Valid archived messages of one table overlapping ``[start, end]``.
-
-    Version ``*`` means the highest version present, found by listing the
-    table's folders. Table, version, validity and protocol prune whole
-    folders; the per-message event-time bounds prune row groups through
-    their Parquet statistics, so units outside the window are never read.
+    A slice takes the messages that begin within three quarters of a file's
+    size, so messages of up to a quarter of it keep every slice below that
+    size and all but a unit's last above half of it. Sizes are summed per
+    minute first; only messages of one minute are ever sorted together.
     """
-    archived = read_archive_folder(spark, root)
-    if version == "*":
-        versions = archived_versions(spark, root, table)
-        if not versions:
-            return archived.limit(0)
-        version = str(versions[-1])
-    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    return archived.where(
-        (F.col("ns_table") == F.lit(table.lower()))
-        & (F.col("ns_version") == F.lit(str(version)))
-        & F.col("valid")
-        & F.col("protocol").isin(*protocols)
-        & (F.col("min_ts") <= hi)
-        & (F.col("max_ts") >= lo)
-    )
+    size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
+    sized = rows.withColumn("value_bytes", size).withColumn("minute", F.coalesce(F.unix_seconds("min_ts"), F.lit(-1)) / 60)
+    sized = sized.withColumn("minute", F.floor("minute")).withColumn("unit", F.xxhash64(*UNIT))
+    minutes = sized.groupBy("unit", "minute").agg(F.sum("value_bytes").alias("minute_bytes"))
+    by_time = Window.partitionBy("unit").orderBy("minute")
+    minutes = minutes.withColumn("earlier", F.sum("minute_bytes").over(by_time) - F.col("minute_bytes"))
+    minutes = minutes.withColumn("unit_bytes", F.sum("minute_bytes").over(Window.partitionBy("unit")))
+    large = minutes.where(F.col("unit_bytes") > file_bytes)
+    if large.isEmpty():
+        return sized.withColumn("slice", F.lit(0).cast("long")).drop("minute", "unit")
+    within = Window.partitionBy("unit", "minute").orderBy("min_ts", *model.POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    placed = sized.join(large.drop("minute_bytes", "unit_bytes"), ["unit", "minute"], "left")
+    begins = F.col("earlier") + F.sum("value_bytes").over(within) - F.col("value_bytes")
+    return placed.withColumn("slice", F.coalesce(F.floor(begins / (file_bytes * 3 // 4)), F.lit(0))).drop("minute", "unit", "earlier")
+
+
+class Archive:
+    """The archive under ``root``: ``files`` by write and unit, and the ``index`` that names the current ones.
+
+    Each write adds a numbered part to the index. Compaction writes a new base
+    of the index, which replaces the parts up to its number at once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, file_bytes: int = FILE_BYTES):
+        self.spark, self.root, self.file_bytes = spark, root, file_bytes
+
+    def _write(self, rows: DataFrame) -> DataFrame:
+        """Store rows in new files, one per unit and slice, and describe these."""
+        folder = f"{self.root}/files/write={uuid.uuid4().hex}"
+        rows = rows.select(*ARCHIVE_SCHEMA.fieldNames()).persist()
+        try:
+            cut = cut_units(rows, self.file_bytes)
+            (cut.repartition(*UNIT, "slice").sortWithinPartitions(*UNIT, "slice", "min_ts")
+             .write.partitionBy(*UNIT, "slice").parquet(folder))
+        finally:
+            rows.unpersist()
+        schema = T.StructType([*ARCHIVE_SCHEMA.fields, T.StructField("value_bytes", T.LongType())])
+        stored = self.spark.read.schema(schema).parquet(folder)
+        return stored.groupBy(F.col("_metadata.file_path").alias("file_path"), *UNIT).agg(
+            F.count(F.lit(1)).alias("messages"), F.sum("value_bytes").alias("bytes"),
+            F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"))
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Store rows (see :func:`archive_rows`) as part ``number``, unless that part is already stored."""
+        if not tables.committed_part(self.spark, f"{self.root}/index/parts", number) and not rows.isEmpty():
+            tables.write_part(self._write(rows), f"{self.root}/index/parts", number)
+
+    def index(self, upto: int | None = None) -> DataFrame:
+        """One row per current file: path, unit, messages, bytes of their values and event times."""
+        base = tables.latest_version(self.spark, f"{self.root}/index/base")
+        parts = tables.read_parts(self.spark, f"{self.root}/index/parts", INDEX_SCHEMA, base[0] if base else None, upto)
+        return self.spark.read.schema(INDEX_SCHEMA).parquet(base[1]).unionByName(parts) if base else parts
+
+    def open(self, files: DataFrame) -> DataFrame:
+        """The messages in the given files of the index."""
+        paths = [unquote(row["file_path"]) for row in files.select("file_path").distinct().collect()]
+        if not paths:
+            return self.spark.createDataFrame([], ARCHIVE_SCHEMA)
+        reader = self.spark.read.schema(ARCHIVE_SCHEMA).option("basePath", f"{self.root}/files")
+        return reader.parquet(*paths).select(*ARCHIVE_SCHEMA.fieldNames())
+
+    def read(self, table: str, start, end, version: str = "*",
+             protocols: Sequence[str] = (model.INITIAL, model.INCREMENT)) -> DataFrame:
+        """Valid messages of one table with event times in ``[start, end]``.
+
+        Version ``*`` means the highest version present. Files outside the
+        range are not opened, and within files row groups are skipped by the
+        same bounds.
+        """
+        files = self.index().where((F.col("ns_table") == table.lower()) & F.col("valid") & F.col("protocol").isin(*protocols))
+        if version == "*":
+            version = self.index().where(F.col("ns_table") == table.lower()).agg(
+                F.max(F.expr("try_cast(ns_version AS BIGINT)"))).first()[0]
+        lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+        overlaps = (F.col("min_ts") <= hi) & (F.col("max_ts") >= lo)
+        return self.open(files.where((F.col("ns_version") == F.lit(str(version))) & overlaps)).where(overlaps)
+
+    def compact(self, upto: int) -> None:
+        """Rewrite the units that several writes put in files of their own, up to part ``upto``, and switch to the result.
+
+        Files of one write are large enough and in order already. A repeated
+        run finds its base committed and changes nothing.
+        """
+        base = tables.latest_version(self.spark, f"{self.root}/index/base")
+        if base and base[0] >= upto:
+            return
+        write = F.regexp_extract("file_path", "/write=([^/]+)/", 1)
+        by_unit = Window.partitionBy(*UNIT)
+        current = self.index(upto).withColumn("spread", F.min(write).over(by_unit) != F.max(write).over(by_unit))
+        spread, kept = current.where("spread"), current.where("NOT spread").drop("spread")
+        if not spread.isEmpty():
+            kept = kept.unionByName(self._write(self.open(spread)))
+        tables.write_version(kept, f"{self.root}/index/base", upto)

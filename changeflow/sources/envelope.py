@@ -190,6 +190,7 @@ SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,18})?\z"
 SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 FLOATING = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 DECIMAL_TYPE = "decimal(38,18)"
 
 
@@ -198,18 +199,20 @@ def strict_cell_ok(field_type: Column, cell: Column) -> Column:
 
     Integers are an optional minus and digits within range, decimals plain
     numbers fitting decimal(38,18), booleans ``true``/``false``, dates
-    ``yyyy-MM-dd`` and datetimes ``yyyy-MM-dd HH:mm:ss`` with an optional
-    fraction. Nothing is trimmed and ``_NULL_`` is ordinary text.
+    ``yyyy-MM-dd``, datetimes ``yyyy-MM-dd HH:mm:ss`` with an optional
+    fraction, and binaries padded base64. Doubles are finite numbers, also with
+    an exponent or spaces around them. Nothing else is trimmed and ``_NULL_``
+    is ordinary text.
     """
     return cell.isNull() | (
         F.when(field_type == "long", cell.rlike(INTEGER) & cell.try_cast("bigint").isNotNull())
         .when(field_type == "int", cell.rlike(INTEGER) & cell.try_cast("int").isNotNull())
         .when(field_type == "decimal", cell.rlike(PLAIN_DECIMAL) & cell.try_cast(DECIMAL_TYPE).isNotNull())
-        .when(field_type.isin("double", "float"), cell.rlike(FLOATING) & cell.try_cast("double").isNotNull())
+        .when(field_type.isin("double", "float"), F.trim(cell).rlike(FLOATING) & (F.abs(cell.try_cast("double")) < F.lit(float("inf"))))
         .when(field_type == "boolean", cell.isin("true", "false"))
         .when(field_type == "date", times.parse_strict_date(cell).isNotNull())
         .when(field_type == "datetime", times.parse_dash_datetime(cell).isNotNull())
-        .when(field_type == "binary", F.try_to_binary(cell, F.lit("base64")).isNotNull())
+        .when(field_type == "binary", cell.rlike(BASE64) & (F.length(cell) % 4 == 0))
         .otherwise(F.lit(True))
     )
 
@@ -224,7 +227,7 @@ def strict_value(cell: Column, spark_type: str) -> Column:
     if t.startswith("decimal"):
         return F.when(cell.rlike(PLAIN_DECIMAL), cell.try_cast(t))
     if t in ("double", "float"):
-        return F.when(cell.rlike(FLOATING), cell.try_cast(t))
+        return F.when(F.trim(cell).rlike(FLOATING), cell.try_cast(t))
     if t == "boolean":
         return F.when(cell == "true", F.lit(True)).when(cell == "false", F.lit(False))
     if t == "date":
@@ -281,6 +284,18 @@ def bind_strict(tuples: DataFrame, columns: Mapping[str, str], key: str | None)
     return out.withColumn("reason", reason).drop("_cells")
 
 
+def bind_declared(tuples: DataFrame) -> DataFrame:
+    """Check tuples of any table by the types their own messages declare and keep their cells as text.
+
+    Adds the system columns, ``cells`` (every other declared field to its
+    text, JSON null to NULL) and ``reason``: ``short_tuple``, ``bad_cell`` or
+    NULL. Tables and schema versions can be mixed.
+    """
+    bound = bind_strict(tuples, {model.ID: "bigint", model.TS: "timestamp", model.OP: "string"}, key=None)
+    business = F.map_filter(cell_map(F.col("field_names"), F.col("tuple")), lambda name, _: ~name.isin(*model.SYSTEM_COLUMNS))
+    return bound.withColumn("cells", business)
+
+
 def bind_lenient(tuples: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Type tuples leniently by field name; every row is kept."""
     mapped = tuples.withColumn("_cells", cell_map(F.col("field_names"), F.col("tuple")))

@@ -28,6 +28,7 @@ from changeflow.session import spread
 from changeflow.sinks.state import StateTable
 from changeflow.operators.monitoring import idle_flow_progress
 from changeflow.sources import archive, envelope
+from changeflow.streaming.positions import PositionRegister
 
 STATS_SCHEMA = T.StructType([
     T.StructField("flow", T.StringType()),
@@ -88,20 +89,23 @@ class FlowRunner:
     """Runs envelope flows over micro-batches of raw records.
 
     Folders under ``root``: ``<flow>/state`` (versions), ``<flow>/rejects``,
-    ``<flow>/output`` (append mode), ``stats`` and ``errors`` (parts).
+    ``<flow>/output`` (append mode), ``stats`` and ``errors`` (parts) and
+    ``positions`` (records that earlier batches handled; copies are skipped).
     """
 
     def __init__(self, spark: SparkSession, flows: Sequence[EnvelopeFlow], root: str):
         self.spark = spark
         self.flows = list(flows)
         self.root = root
+        self.register = PositionRegister(spark, f"{root}/positions")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` function)."""
-        decoded = envelope.with_envelope(envelope.with_routing(envelope.dedupe_positions(spread(batch)))).drop("body")
+        unseen = self.register.unseen(batch, batch_id)
+        decoded = envelope.with_envelope(envelope.with_routing(envelope.dedupe_positions(spread(unseen)))).drop("body")
         decoded = decoded.persist()
         stats, errors = [], []
         try:
@@ -120,6 +124,7 @@ class FlowRunner:
             tables.write_part(combined, self.path("stats"), batch_id)
             if errors:
                 tables.write_part(self.spark.createDataFrame(errors, ERRORS_SCHEMA), self.path("errors"), batch_id)
+            self.register.add(unseen, batch_id)
         finally:
             decoded.unpersist()
 

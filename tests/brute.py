@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import json
+import math
 import os
 import re
 from decimal import Decimal, InvalidOperation
@@ -175,8 +176,8 @@ def strict_ok(kind, cell) -> bool:
             return False
     if kind in ("double", "float"):
         try:
-            float(cell)
-            return bool(re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", cell))
+            return math.isfinite(float(cell)) and bool(
+                re.fullmatch(r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *", cell))
         except ValueError:
             return False
     return True

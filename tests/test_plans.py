@@ -40,14 +40,11 @@ def test_rank_filter_limits_groups_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
-def test_archive_replay_prunes_partitions(spark, sf001):
-    root = os.path.join(tempfile.mkdtemp(prefix="archive-"), "archive")
-    archive.write_archive(archive.archive_rows(messages.messages(spark, sf001)), root)
-    replay = archive.read_archive(spark, root, "mysql.core01.bank.account", "2024-03-10 00:00:00",
-                                  "2024-03-11 00:00:00")
+def test_archive_replay_skips_row_groups(spark, sf001):
+    stored = archive.Archive(spark, os.path.join(tempfile.mkdtemp(prefix="archive-"), "archive"))
+    stored.append(archive.archive_rows(messages.messages(spark, sf001)), 0)
+    replay = stored.read("mysql.core01.bank.account", "2024-03-10 00:00:00", "2024-03-11 00:00:00")
     text = replay._jdf.queryExecution().sparkPlan().toString()
-    partition_filters = text[text.index("PartitionFilters: ["):].split("]", 1)[0]
-    assert "ns_table" in partition_filters and "ns_version" in partition_filters and "valid" in partition_filters
     pushed = text[text.index("PushedFilters: ["):].split("]", 1)[0]
     assert "LessThanOrEqual(min_ts" in pushed and "IsNotNull(max_ts)" in pushed
     assert replay.count() > 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.model import MESSAGE_SCHEMA
-from changeflow.plans.streams import account_flow
+from changeflow.plans.streams import account_flow, archive_topic
 from changeflow.streaming import sources
 from changeflow.streaming.flows import FlowRunner
 from changeflow.streaming.joins import hold_and_retry, retain
@@ -143,8 +143,6 @@ def test_row_exactly_on_the_timeout_boundary_expires(spark):
 
 
 def test_archive_stream_resumes_without_losing_or_doubling(spark, sf001):
-    from changeflow.sources import archive
-
     work = tempfile.mkdtemp(prefix="archive-stream-")
     inbox = os.path.join(work, "inbox")
     os.makedirs(inbox)
@@ -156,18 +154,13 @@ def test_archive_stream_resumes_without_losing_or_doubling(spark, sf001):
     pq.write_table(ordered.slice(0, half), os.path.join(inbox, "part-0.parquet"))
 
     def run():
-        stream = sources.dedupe_stream_positions(sources.message_file_stream(spark, inbox, "part-*.parquet"))
-        rows = archive.archive_rows(stream, dedupe=False)
-        q = (rows.select(*[f.name for f in archive.ARCHIVE_SCHEMA.fields]).writeStream.format("parquet")
-             .partitionBy(*archive.UNIT).option("path", os.path.join(work, "archive"))
-             .option("checkpointLocation", os.path.join(work, "ck")).trigger(availableNow=True).start())
-        q.awaitTermination()
+        stream = sources.message_file_stream(spark, inbox, "part-*.parquet")
+        return archive_topic(spark, stream, work)
 
     run()
     pq.write_table(ordered.slice(half - 50), os.path.join(inbox, "part-1.parquet"))
-    run()
-    stored = archive.read_archive_folder(spark, os.path.join(work, "archive"))
-    got = Counter((r["msg_topic"], r["msg_partition"], r["msg_offset"]) for r in stored.collect())
+    stored = run()
+    got = Counter((r["msg_topic"], r["msg_partition"], r["msg_offset"]) for r in stored.open(stored.index()).collect())
     want = {(r[5], r[6], r[7]) for r in brute.archived(sf001)}
     assert set(got) == want
     assert max(got.values()) == 1
