@@ -13,7 +13,7 @@ also makes ties deterministic: identical repeats collapse into one row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +88,21 @@ def snapshot(changes: DataFrame, keys: Sequence[str], start=None, end=None) -> D
     return latest.where(~F.coalesce(op_is(DELETE), F.lit(False)))
 
 
+def snapshots_at(changes: DataFrame, keys: Sequence[str], times: Mapping[str, str]) -> DataFrame:
+    """The latest live row of each key at several points in time, from one pass over the changes.
+
+    ``times`` maps a column name to a time; each column is a struct of the
+    row's other columns, NULL where the key was absent or deleted.
+    """
+    rows = drop_null_keys(drop_before_images(changes), keys)
+    fields = [ID, TS, *[c for c in changes.columns if c not in (ID, TS, *keys)]]
+    limits = {name: F.lit(time).cast("timestamp") for name, time in times.items()}
+    newest = [F.max(F.when(F.col(TS) <= limit, F.struct(*fields))).alias(name) for name, limit in limits.items()]
+    found = rows.where(F.col(TS) <= F.greatest(*limits.values(), F.lit(None))).groupBy(*keys).agg(*newest)
+    live = [F.when(~F.coalesce(op_is(DELETE, f"{name}.{OP}"), F.lit(False)), F.col(name)).alias(name) for name in times]
+    return found.select(*keys, *live)
+
+
 def active_flag(op_col: str = OP) -> Column:
     """``ums_active_``: 0 for a delete, 1 otherwise."""
     return F.when(op_is(DELETE, op_col), F.lit(0)).otherwise(F.lit(1)).cast("int")

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.model import ACTIVE, ID, TS
+from changeflow.model import ACTIVE, DELETE, ID, TS
 from changeflow.operators import changes as ch
+from changeflow.operators.intervals import validity_periods
 from changeflow.plans.config import ACCOUNT_BUSINESS, ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, load, state
 from changeflow.session import run_folder
 from changeflow.sinks import jdbc, shaping, tables
+from changeflow.sinks.state import StateTable
 
 
 def account_log_merge_job(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
@@ -42,6 +44,53 @@ def account_log_split_merge_job(spark: SparkSession, data_dir: str, version: int
     return spark.read.parquet(path)
 
 
+def account_history_job(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+    """Turn the change log into periods of validity, so that any past state can be queried by time."""
+    periods = validity_periods(changes(spark, data_dir), ACCOUNT_KEY).where(~ch.op_is(DELETE))
+    path = tables.write_version(periods.select("account_id", ID, "valid_from", "valid_to", *ACCOUNT_BUSINESS[1:]),
+                                run_folder(spark, "account_history_job"), version)
+    return spark.read.parquet(path)
+
+
+DELTA_TIMES = {"old": "2024-03-15 00:00:00", "new": "2024-03-22 00:00:00"}
+COMPARED = ["owner_id", "owner_name", "branch_code", "balance", "status", "note", "opened_on"]
+
+
+def account_delta_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts added, removed or changed between two points in time, for systems that load differences."""
+    both = ch.snapshots_at(changes(spark, data_dir).drop("ums_uid_", "updated_at"), ACCOUNT_KEY, DELTA_TIMES)
+    old, new = F.struct(*[f"old.{c}" for c in COMPARED]), F.struct(*[f"new.{c}" for c in COMPARED])
+    delta = (F.when(F.col("old").isNull() & F.col("new").isNotNull(), F.lit("added"))
+             .when(F.col("old").isNotNull() & F.col("new").isNull(), F.lit("removed"))
+             .when(~old.eqNullSafe(new), F.lit("changed")))
+    exported = both.withColumn("delta", delta).where("delta IS NOT NULL").withColumn("row", F.coalesce("new", "old"))
+    path = tables.write_new(exported.select("account_id", "delta", *[f"row.{c}" for c in COMPARED], f"row.{ID}"),
+                            run_folder(spark, "account_delta_export_job"))
+    return spark.read.parquet(path)
+
+
+def state_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the parts that merges appended to the account state into a new base, with each key's stored rows before.
+
+    The log's changes are appended day by day, as a stream would. Folding
+    writes only the slices of the table that parts have touched.
+    """
+    root = run_folder(spark, "state_table_compaction")
+    stored = state(spark, data_dir)
+    table = StateTable(spark, f"{root}/state", ACCOUNT_KEY, stored.schema)
+    table.initialize(stored)
+    log = changes(spark, data_dir).withColumn("day", F.to_date(TS))
+    days = sorted(row["day"] for row in log.select("day").distinct().collect())
+    for number, day in enumerate(days):
+        table.append(ch.mark_active(ch.compact(log.where(F.col("day") == F.lit(day)), ACCOUNT_KEY)), number)
+    before = spark.read.parquet(tables.write_new(table.stored_versions(), f"{root}/before"))
+    table.compact(len(days))
+    folded = table.read().join(before, ACCOUNT_KEY)
+    report = folded.agg(F.count("*").alias("keys"), F.sum("stored_versions").alias("rows_before"), F.count("*").alias("rows_after"))
+    tables.write_new(report, f"{root}/report")
+    return folded
+
+
 EDIT_WHERE = "age >= 60 AND tier = 'silver'"
 DELETE_WHERE = "city IS NULL AND age < 30"
 
@@ -92,6 +141,46 @@ _LATEST_RAW = f"""(SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY
       FROM account_changes WHERE {_KEPT})"""
 _BUSINESS = "account_id, owner_id, owner_name, branch_code, balance, status, note, opened_on, updated_at"
 
+ACCOUNT_HISTORY_JOB_SQL = f"""
+WITH versions AS (
+    SELECT *, row_number() OVER (PARTITION BY account_id, ums_id_ ORDER BY ums_ts_ DESC, {RAW_TIE}) AS rn
+    FROM account_changes WHERE {_KEPT}),
+periods AS (
+    SELECT *, min(ums_ts_) OVER (PARTITION BY account_id ORDER BY ums_id_ DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS valid_to
+    FROM versions WHERE rn = 1)
+SELECT account_id, ums_id_, ums_ts_ AS valid_from, valid_to, owner_id, owner_name, branch_code, balance, status, note, opened_on, updated_at
+FROM periods WHERE (valid_to IS NULL OR valid_to > ums_ts_) AND lower(ums_op_) <> 'd'
+"""
+
+_AT = """(SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, ums_ts_ DESC, ums_op_ DESC, owner_id DESC NULLS LAST,
+        owner_name DESC NULLS LAST, branch_code DESC NULLS LAST, balance DESC NULLS LAST, status DESC NULLS LAST,
+        note DESC NULLS LAST, opened_on DESC NULLS LAST) AS rn
+    FROM account_changes WHERE lower(ums_op_) <> 'b' AND account_id IS NOT NULL AND ums_ts_ <= TIMESTAMPTZ '{}+00')
+    WHERE rn = 1 AND lower(ums_op_) <> 'd')"""
+
+ACCOUNT_DELTA_EXPORT_JOB_SQL = f"""
+SELECT account_id, CASE WHEN o.ums_id_ IS NULL THEN 'added' WHEN n.ums_id_ IS NULL THEN 'removed' ELSE 'changed' END AS delta,
+       {", ".join(f"CASE WHEN n.ums_id_ IS NULL THEN o.{c} ELSE n.{c} END AS {c}" for c in [*COMPARED, "ums_id_"])}
+FROM {_AT.format(DELTA_TIMES["old"])} o FULL JOIN {_AT.format(DELTA_TIMES["new"])} n USING (account_id)
+WHERE o.ums_id_ IS NULL OR n.ums_id_ IS NULL OR {" OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in COMPARED)}
+"""
+
+STATE_TABLE_COMPACTION_SQL = f"""
+WITH parts AS (
+    SELECT *, row_number() OVER (PARTITION BY account_id, date_trunc('day', ums_ts_) ORDER BY ums_id_ DESC, ums_ts_ DESC, {STATE_TIE}) AS rn
+    FROM account_changes WHERE {_KEPT}),
+stored AS (
+    SELECT {_BUSINESS}, ums_id_, ums_ts_, ums_active_, 1 AS base FROM account_state
+    UNION ALL
+    SELECT {_BUSINESS}, ums_id_, ums_ts_, CASE WHEN lower(ums_op_) = 'd' THEN 0 ELSE 1 END, 0 FROM parts WHERE rn = 1),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY account_id) AS stored_versions,
+           row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, base DESC, ums_ts_ DESC) AS rn
+    FROM stored)
+SELECT {_BUSINESS}, ums_id_, ums_ts_, ums_active_, stored_versions FROM ranked WHERE rn = 1
+"""
+
 ACCOUNT_LOG_MERGE_JOB_SQL = f"""
 SELECT {_BUSINESS}, ums_id_, ums_ts_, CAST(CASE WHEN lower(ums_op_) = 'd' THEN 0 ELSE 1 END AS INTEGER) AS ums_active_
 FROM {_LATEST} c

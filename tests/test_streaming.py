@@ -110,6 +110,24 @@ def test_state_table_merges_on_read_and_compacts(spark):
     assert sorted((r["k"], r["v"]) for r in table.read().collect()) == [("a", 2), ("b", 0), ("c", 1)]
 
 
+def test_compaction_rewrites_only_touched_slices(spark):
+    from changeflow.sinks.state import StateTable
+
+    schema = T.DataType.fromDDL("k int, ums_id_ bigint, ums_ts_ timestamp, ums_active_ int")
+    t0 = dt.datetime(2024, 3, 1)
+    table = StateTable(spark, tempfile.mkdtemp(prefix="slices-"), ["k"], schema, slices=16)
+    table.initialize(spark.createDataFrame([(k, 1, t0, 1) for k in range(200)], schema))
+    before = dict(table._base()[1])
+    for batch in range(4):
+        table.append(spark.createDataFrame([(7, 2 + batch, t0, 1), (1000, 2, t0, 0)], schema), batch)
+        table.compact(batch + 1)
+        table.compact(batch + 1)  # a repeated run
+    after = dict(table._base()[1])
+    assert len(before) == len(after) == 16 and sum(before[s] != after[s] for s in before) <= 2
+    rows = {r["k"]: r["ums_id_"] for r in table.read().collect()}
+    assert rows == {**dict.fromkeys(range(200), 1), 7: 5, 1000: 2}
+
+
 def test_interval_join_of_two_streams(spark):
     from changeflow.streaming.joins import interval_join
 
