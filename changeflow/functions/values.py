@@ -161,3 +161,15 @@ def nest_json(fields: dict, ignore_nulls: bool = False) -> Column:
         return F.struct(*[(build(v) if isinstance(v, dict) else _col(v)).alias(k) for k, v in spec.items()])
 
     return F.to_json(build(fields), {"ignoreNullFields": str(ignore_nulls).lower()})
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object (false for NULL)."""
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+
+
+def select_json(text: Column, names: Sequence[str]) -> Column:
+    """The named fields of a JSON object as a struct for :func:`nest_json`; missing ones are NULL, as is a NULL text."""
+    value = F.try_parse_json(text)
+    fields = F.struct(*[F.try_variant_get(value, f"$['{name}']", "variant").alias(name) for name in names])
+    return F.when(text.isNotNull(), fields)

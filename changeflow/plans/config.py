@@ -9,6 +9,7 @@ from changeflow.session import prepare, read_table, spread
 ACCOUNT_TABLE = "mysql.core01.bank.account"
 TXN_TABLE = "mysql.core01.bank.account_txn"
 CARD_TABLE = "mysql.core01.bank.card"
+PRODUCT_TABLE = "postgresql.shop03.shop.product"
 
 # Typed columns of decoded account envelopes (cells bound by field name).
 ACCOUNT_ENVELOPE_COLUMNS = {
@@ -54,6 +55,17 @@ CARD_COLUMNS = {
     "expires_on": "date",
 }
 
+# Typed columns of decoded product envelopes; attributes arrive as JSON text.
+PRODUCT_COLUMNS = {
+    "ums_id_": "bigint",
+    "ums_ts_": "timestamp",
+    "ums_op_": "string",
+    "sku": "string",
+    "title": "string",
+    "price": "decimal(38,18)",
+    "attrs": "string",
+}
+
 # Business columns of the account change log and state table.
 ACCOUNT_BUSINESS = [
     "account_id", "owner_id", "owner_name", "branch_code", "balance", "status", "note", "opened_on", "updated_at",

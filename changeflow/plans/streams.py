@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow import model
+from changeflow.functions.values import is_json_object, nest_json, select_json
 from changeflow.model import ID, OP, TS
 from changeflow.operators import changes as ch
 from changeflow.operators import lookup as lk
 from changeflow.operators import routing, steps
 from changeflow.plans import users
 from changeflow.plans.config import (
-    ACCOUNT_ENVELOPE_COLUMNS, ACCOUNT_STATE_COLUMNS, ACCOUNT_TABLE, CARD_COLUMNS, CARD_TABLE, TXN_COLUMNS, TXN_TABLE,
-    load,
+    ACCOUNT_ENVELOPE_COLUMNS, ACCOUNT_STATE_COLUMNS, ACCOUNT_TABLE, CARD_COLUMNS, CARD_TABLE, PRODUCT_COLUMNS,
+    PRODUCT_TABLE, TXN_COLUMNS, TXN_TABLE, load,
 )
 from changeflow.session import prepare, run_folder, spread
 from changeflow.sinks import tables
@@ -182,6 +183,29 @@ def flow_error_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.errors()
 
 
+def product_document(changes: DataFrame) -> DataFrame:
+    """Replace the columns of product changes by one JSON document of their declared fields."""
+    doc = nest_json({"sku": "sku", "title": "title", "price": "price", "attrs": select_json(F.col("attrs"), ["color", "size"])})
+    return changes.select(ID, TS, OP, "sku", doc.alias("doc"))
+
+
+def product_flow() -> EnvelopeFlow:
+    """Versioned merge of product changes into catalogue documents."""
+    attrs = F.col("attrs")
+    return EnvelopeFlow(
+        name="product", table=PRODUCT_TABLE, columns=PRODUCT_COLUMNS, key=["sku"], steps=[product_document],
+        state_columns=["sku", "doc", ID, TS, model.ACTIVE], added={"doc": "string"},
+        checks={"attrs_no_object": attrs.isNotNull() & ~is_json_object(attrs)})
+
+
+def product_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one nested catalogue document per product, replaced by newer versions only."""
+    root = run_folder(spark, "product_documents_stream")
+    runner = FlowRunner(spark, [product_flow()], root)
+    runner.start(_envelope_stream(spark, data_dir), f"{root}/checkpoint").awaitTermination()
+    return runner.state("product")
+
+
 # ------------------------------------------------------------- stream joins
 
 TXN_SOURCE_DDL = (
@@ -265,6 +289,40 @@ def stream_buffer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.buffer("accounts")
 
 
+CARD_JOIN_OUTPUT_DDL = (
+    "account_id bigint, owner_name string, branch_code string, status string, card_id bigint, card_type string, "
+    "card_active boolean, card_ums_id bigint, card_ums_ts timestamp, matched boolean"
+)
+
+
+def card_account_runner(spark: SparkSession, root: str) -> BufferedJoinRunner:
+    """Card changes of a batch joined to all retained live accounts, which come out with or without one."""
+
+    def join(cards: DataFrame, buffers: dict) -> DataFrame:
+        accounts = ch.snapshot(buffers["accounts"], ["account_id"]).select("account_id", "owner_name", "branch_code", "status")
+        changed = cards.select("account_id", "card_id", "card_type", F.col("active").alias("card_active"),
+                               F.col(ID).alias("card_ums_id"), F.col(TS).alias("card_ums_ts"), TS)
+        return changed.join(accounts, "account_id", "right").withColumn("matched", F.col("card_ums_id").isNotNull())
+
+    return BufferedJoinRunner(
+        spark=spark, root=root, decode=_decode, buffers=[_account_buffer()], source=_cards,
+        source_schema=_schema(CARD_BUFFER_DDL), identity=["account_id"], steps=join, complete=F.lit(True),
+        output_schema=_schema(CARD_JOIN_OUTPUT_DDL))
+
+
+def card_account_right_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right join of each batch's card changes to the retained accounts.
+
+    Every retained live account comes out with each of its card changes in the
+    batch, or once with ``matched`` false if it has none. Changes of cards
+    whose account is not retained are left out.
+    """
+    root = run_folder(spark, "card_account_right_join_stream")
+    runner = card_account_runner(spark, root)
+    runner.start(_envelope_stream(spark, data_dir), f"{root}/checkpoint").awaitTermination()
+    return runner.output()
+
+
 LOOKUP_SQL = """
 SELECT a.account_id, a.owner_name, a.branch_code,
        concat(a.status, '/', CAST(count(c.card_id) AS STRING), ' cards') AS status

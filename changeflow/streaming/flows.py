@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,8 @@ class EnvelopeFlow:
     ``merge`` (versioned upsert into a state table merged on read and
     compacted every ``compact_every`` batches), ``append`` (every change as a
     new row) or ``custom`` (``sink(rows, batch_id)`` receives the rows).
+    ``added`` gives the types of columns that steps add; ``checks`` maps
+    reasons for rejecting a change to their conditions.
     """
 
     name: str
@@ -74,12 +76,14 @@ class EnvelopeFlow:
     sink: Callable[[DataFrame, int], None] | None = None
     on_error: str = "fail"
     compact_every: int = 10
+    added: dict[str, str] = field(default_factory=dict)
+    checks: dict[str, Column] = field(default_factory=dict)
 
 
 def state_schema(flow: EnvelopeFlow) -> T.StructType:
     """Schema of a merge flow's state table: business columns, version, time, active flag."""
-    names = flow.state_columns or [c for c in flow.columns if c != model.OP]
-    fields = [T.StructField(c, T.DataType.fromDDL(flow.columns[c]) if c in flow.columns else T.IntegerType()) for c in names]
+    names, types = flow.state_columns or [c for c in flow.columns if c != model.OP], flow.columns | flow.added
+    fields = [T.StructField(c, T.DataType.fromDDL(types[c]) if c in types else T.IntegerType()) for c in names]
     if model.ACTIVE not in names:
         fields.append(T.StructField(model.ACTIVE, T.IntegerType()))
     return T.StructType(fields)
@@ -145,6 +149,8 @@ class FlowRunner:
         if len(flow.key) > 1:
             for k in flow.key[1:]:
                 typed = typed.withColumn("reason", F.coalesce("reason", F.when(F.col(k).isNull(), F.lit("null_key"))))
+        for reason, condition in flow.checks.items():
+            typed = typed.withColumn("reason", F.coalesce("reason", F.when(condition, F.lit(reason))))
         typed = typed.persist()
         try:
             unreadable = self._unreadable(flow, decoded)

@@ -21,7 +21,8 @@ results as versions keyed by batch id.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,47 @@ from changeflow.model import TS
 from changeflow.operators.steps import Step, run_steps
 from changeflow.sinks import tables
 
-HORIZON_SCHEMA = T.StructType([T.StructField("horizon", T.TimestampType())])
+BUFFER_STATE = T.StructType([
+    T.StructField("horizon", T.TimestampType()),
+    T.StructField("pieces", T.ArrayType(T.StructType([T.StructField("folder", T.StringType()), T.StructField("day", T.StringType())]))),
+])
+
+
+class JoinBuffer:
+    """Rows of another stream, kept for joins until they are ``retention_seconds`` older than the horizon.
+
+    Each batch appends its own rows, in one piece per day of event time, and a
+    small list of the pieces that still count. A piece expires as a whole when
+    its day has passed; nothing is written again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, retention_seconds: int, ts: str = TS):
+        self.spark, self.root, self.schema, self.retention, self.ts = spark, root, schema, retention_seconds, ts
+
+    def _state(self, before: int | None = None) -> tuple[datetime | None, list[tuple[str, str]]]:
+        rows = tables.read_version(self.spark, f"{self.root}/state", BUFFER_STATE, before).collect()
+        return (rows[0]["horizon"], [tuple(p) for p in rows[0]["pieces"]]) if rows else (None, [])
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append one batch's rows and advance the horizon; a repeated batch changes nothing."""
+        horizon, pieces = self._state(batch_id)
+        day = F.date_format(self.ts, "yyyy-MM-dd").alias("_day")
+        folder = tables.write_part(rows.select(*self.schema.fieldNames(), day), f"{self.root}/parts", batch_id, ["_day"])
+        horizon = next_horizon(horizon, self.spark.read.schema(self.schema).parquet(folder), self.ts)
+        pieces += [(f"{folder}/{name}", name.removeprefix("_day=")) for name in tables.child_dirs(self.spark, folder)
+                   if name.startswith("_day=") and "HIVE_DEFAULT" not in name]
+        if horizon is not None:
+            # One day more, since the driver's time zone may differ from that of the days.
+            oldest = (horizon - timedelta(days=1, seconds=self.retention)).strftime("%Y-%m-%d")
+            pieces = [piece for piece in pieces if piece[1] >= oldest]
+        tables.write_version(self.spark.createDataFrame([(horizon, pieces)], BUFFER_STATE).coalesce(1), f"{self.root}/state", batch_id)
+
+    def read(self) -> DataFrame:
+        """The rows that are not too old, as of the last batch."""
+        horizon, pieces = self._state()
+        rows = (self.spark.read.schema(self.schema).parquet(*[folder for folder, _ in pieces]) if pieces
+                else self.spark.createDataFrame([], self.schema))
+        return retain(rows, rows.limit(0), horizon, self.retention, self.ts) if pieces else rows
 
 
 def retain(buffer: DataFrame, new: DataFrame, horizon, retention_seconds: int, ts: str = TS) -> DataFrame:
@@ -58,6 +99,7 @@ class HoldResult:
     ready: DataFrame
     held: DataFrame
     alerts: DataFrame
+    enriched: DataFrame  # persisted, since the other three are taken from it
 
 
 def hold_and_retry(new: DataFrame, held: DataFrame, steps: Sequence[Step], complete: Column,
@@ -72,7 +114,7 @@ def hold_and_retry(new: DataFrame, held: DataFrame, steps: Sequence[Step], compl
         raise ValueError(f"unknown timeout action {action!r}")
     batch_min = new.agg(F.min(ts).alias("m")).first()["m"]
     rows = new.unionByName(held)
-    result = run_steps(rows, steps).withColumn("_complete", F.coalesce(complete, F.lit(False)))
+    result = run_steps(rows, steps).withColumn("_complete", F.coalesce(complete, F.lit(False))).persist()
     ok = result.where("_complete").drop("_complete")
     failing = result.where(~F.col("_complete")).drop("_complete")
     if batch_min is None:
@@ -89,7 +131,7 @@ def hold_and_retry(new: DataFrame, held: DataFrame, steps: Sequence[Step], compl
     for c in identity:
         cond = F.col(c).eqNullSafe(F.col(f"_w_{c}"))
         match = cond if match is None else match & cond
-    return HoldResult(ready=ready, held=rows.join(waiting, match, "left_semi"), alerts=alerts)
+    return HoldResult(ready=ready, held=rows.join(waiting, match, "left_semi"), alerts=alerts, enriched=result)
 
 
 @dataclass
@@ -124,7 +166,6 @@ class BufferedJoinRunner:
     timeout_seconds: int = 3600
     action: str = "send"
     ts: str = TS
-    horizons: dict = field(default_factory=dict)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -134,14 +175,9 @@ class BufferedJoinRunner:
         try:
             current = {}
             for buf in self.buffers:
-                previous = tables.read_version(self.spark, self.path("buffers", buf.name), buf.schema, before=batch_id)
-                horizon_rows = tables.read_version(self.spark, self.path("horizons", buf.name), HORIZON_SCHEMA, before=batch_id).collect()
-                new_rows = buf.rows(decoded)
-                horizon = next_horizon(horizon_rows[0]["horizon"] if horizon_rows else None, new_rows, self.ts)
-                kept = retain(previous, new_rows, horizon, buf.retention_seconds, self.ts)
-                path = tables.write_version(kept, self.path("buffers", buf.name), batch_id)
-                tables.write_version(self.spark.createDataFrame([(horizon,)], HORIZON_SCHEMA), self.path("horizons", buf.name), batch_id)
-                current[buf.name] = self.spark.read.schema(buf.schema).parquet(path)
+                kept = self._buffer(buf)
+                kept.add(buf.rows(decoded), batch_id)
+                current[buf.name] = kept.read()
             new = self.source(decoded)
             held = tables.read_version(self.spark, self.path("held"), self.source_schema, before=batch_id)
             if new.isEmpty():
@@ -152,6 +188,7 @@ class BufferedJoinRunner:
             tables.write_part(result.ready.select(*self.output_schema.fieldNames()), self.path("output"), batch_id)
             tables.write_part(result.alerts.select(*self.output_schema.fieldNames()), self.path("alerts"), batch_id)
             tables.write_version(result.held, self.path("held"), batch_id)
+            result.enriched.unpersist()
         finally:
             decoded.unpersist()
 
@@ -168,9 +205,11 @@ class BufferedJoinRunner:
     def held(self) -> DataFrame:
         return tables.read_version(self.spark, self.path("held"), self.source_schema)
 
+    def _buffer(self, buf: BufferedStream) -> JoinBuffer:
+        return JoinBuffer(self.spark, self.path("buffers", buf.name), buf.schema, buf.retention_seconds, self.ts)
+
     def buffer(self, name: str) -> DataFrame:
-        buf = next(b for b in self.buffers if b.name == name)
-        return tables.read_version(self.spark, self.path("buffers", name), buf.schema)
+        return self._buffer(next(b for b in self.buffers if b.name == name)).read()
 
 
 def interval_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_ts: str, right_ts: str,

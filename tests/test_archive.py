@@ -137,4 +137,4 @@ def test_copies_are_known_after_any_time_and_a_restart(spark):
     ranges = PositionRegister(spark, root).ranges(4).collect()
     assert sorted((r["msg_topic"], r["first_offset"], r["last_offset"]) for r in ranges) == [
         ("other", 5, 5), ("t", 0, 9), ("t", 999_999, 999_999), ("t", 1_000_000, 1_000_000)]
-    assert len(os.listdir(os.path.join(root, "base"))) == 2
+    assert len(os.listdir(os.path.join(root, "base", "group=000000"))) == 2

@@ -15,7 +15,7 @@ def test_versions_are_written_once_and_newest_wins(spark):
     assert again.removeprefix("file:") == first.removeprefix("file:")
     tables.write_version(spark.createDataFrame([(2,)], "x int"), root, 2)
     # A folder without the commit marker (a crashed attempt) is ignored.
-    os.makedirs(os.path.join(root, "v=000000000003.crashed"))
+    os.makedirs(os.path.join(root, "group=000000", "v=000000000003.crashed"))
     assert [r["x"] for r in tables.read_version(spark, root, "x int").collect()] == [2]
     assert [r["x"] for r in tables.read_version(spark, root, "x int", before=2).collect()] == [1]
 
