@@ -61,14 +61,15 @@ def integer_text(col: Column, trim: bool = True) -> Column:
 def json_fields(col: Column, fields: dict[str, str]) -> dict[str, Column]:
     """Typed fields of a JSON text; unreadable text or a bad field gives NULL.
 
-    Integer fields must hold integral JSON numbers (or digit strings).
+    Integer fields must hold integral JSON numbers; digits sent as text do not count.
     """
     parsed = F.try_parse_json(col)
     out = {}
     for name, dtype in fields.items():
         text = F.try_variant_get(parsed, f"$.{name}", "string")
         if dtype in ("int", "bigint"):
-            out[name] = F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
+            number = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant")) != "STRING"
+            out[name] = F.when(number & text.rlike(INTEGER_TEXT), text.try_cast(dtype))
         else:
             out[name] = F.try_variant_get(parsed, f"$.{name}", dtype)
     return out

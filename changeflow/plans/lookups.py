@@ -161,7 +161,8 @@ WHERE lower(c.ums_op_) <> 'b'
 
 OWNER_SCORE_KV_LOOKUP_SQL = """
 SELECT c.ums_id_, c.account_id, c.owner_id, c.branch_code,
-       CASE WHEN json_valid(kv.entry_value) AND regexp_full_match(json_extract_string(kv.entry_value, '$.score'), '-?[0-9]+')
+       CASE WHEN json_valid(kv.entry_value) AND json_type(kv.entry_value, '$.score') <> 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(kv.entry_value, '$.score'), '-?[0-9]+')
             THEN TRY_CAST(json_extract_string(kv.entry_value, '$.score') AS INTEGER) END AS score,
        CASE WHEN json_valid(kv.entry_value) THEN json_extract_string(kv.entry_value, '$.level') END AS level
 FROM account_changes c

@@ -241,8 +241,7 @@ def _cards(decoded: DataFrame) -> DataFrame:
 def _txns(decoded: DataFrame) -> DataFrame:
     chosen = envelope.select_protocols(envelope.select_namespace(decoded, TXN_TABLE), (model.INITIAL, model.INCREMENT))
     typed = envelope.bind_lenient(envelope.explode_tuples(chosen), TXN_COLUMNS)
-    rows = typed.select(*model.POSITION, F.col("tuple_pos").cast("int"), *TXN_COLUMNS)
-    return ch.drop_before_images(rows).where(F.col(TS).isNotNull())
+    return ch.drop_before_images(typed.select(*model.POSITION, F.col("tuple_pos").cast("int"), *TXN_COLUMNS))
 
 
 def _join_accounts(txns: DataFrame, accounts: DataFrame) -> DataFrame:

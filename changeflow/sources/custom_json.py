@@ -234,7 +234,7 @@ def _children(path: Column, node: Column) -> Column:
         items = F.when(is_array, F.filter(F.try_variant_get(child, "$", "array<variant>"), _present))
         objects = F.filter(items, _is_object)
         holds_objects = F.coalesce(F.size(objects) > 0, F.lit(False))
-        element_type = _combine_types(F.array_distinct(F.transform(items, _leaf_kind)), F.lit("string"))
+        element_type = _combine_types(F.array_distinct(F.transform(items, _leaf_kind)), F.lit("empty"))
         leaf = (
             F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("long"))
             .when(kind.isin("DECIMAL", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), F.lit("double"))
@@ -273,7 +273,8 @@ def infer_json_mapping(bodies: DataFrame, max_depth: int | None = None) -> DataF
 
     Paths join object keys with dots; elements of an array of objects add
     ``[]`` after the array name. Leaves are primitive values and arrays of
-    primitives (``<type>array``; an empty array counts as ``stringarray``).
+    primitives (``<type>array``). An array without values takes the type of
+    the other arrays at its path, and ``stringarray`` if there are none.
     Arrays of objects also get a ``jsonarray`` row and objects a
     ``jsonobject`` row. ``messages`` counts bodies where the path holds a
     non-null value. Types combine across all bodies: integers widen to
@@ -305,6 +306,9 @@ def infer_json_mapping(bodies: DataFrame, max_depth: int | None = None) -> DataF
 
 def _combine_types(types: Column, empty: Column) -> Column:
     """One type from the set of types seen; ``empty`` when the set is empty."""
+    filled = F.exists(types, lambda t: t.endswith("array") & (t != "emptyarray"))
+    types = F.when(filled, F.array_remove(types, "emptyarray")).otherwise(
+        F.transform(types, lambda t: F.when(t == "emptyarray", "stringarray").otherwise(t)))
     arrays = F.forall(types, lambda t: t.endswith("array") & (t != "jsonarray"))
     elements = F.transform(types, lambda t: F.regexp_replace(t, "array$", ""))
     return (

@@ -173,7 +173,8 @@ def decode_envelopes(msgs: DataFrame) -> DataFrame:
 
 def discover_schemas(msgs: DataFrame) -> DataFrame:
     """Distinct envelope schemas per protocol and namespace, with message counts."""
-    enveloped = with_envelope(with_routing(msgs).where("readable"))
+    declared = F.try_variant_get(F.col("body"), "$.schema.fields", FIELDS_TYPE)
+    enveloped = with_envelope(with_routing(msgs).where("readable")).withColumn("field_types", F.transform(declared, lambda f: f["type"]))
     schemas = dedupe_positions(enveloped.select(*model.POSITION, "body_protocol", "body_namespace", "field_names", "field_types"))
     return schemas.groupBy(
         F.col("body_protocol").alias("protocol"),
@@ -188,7 +189,7 @@ def discover_schemas(msgs: DataFrame) -> DataFrame:
 INTEGER = r"^-?[0-9]+\z"
 SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,18})?\z"
-SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{1,18})?\z"
 FLOATING = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 DECIMAL_TYPE = "decimal(38,18)"

@@ -178,7 +178,12 @@ class BufferedJoinRunner:
                 kept = self._buffer(buf)
                 kept.add(buf.rows(decoded), batch_id)
                 current[buf.name] = kept.read()
-            new = self.source(decoded)
+            rows = self.source(decoded)
+            # A row without an event time can neither expire nor set the horizon.
+            undated = rows.where(F.col(self.ts).isNull())
+            if not undated.isEmpty():
+                tables.write_part(undated.withColumn("reason", F.lit("no_event_time")), self.path("rejects"), batch_id)
+            new = rows.where(F.col(self.ts).isNotNull())
             held = tables.read_version(self.spark, self.path("held"), self.source_schema, before=batch_id)
             if new.isEmpty():
                 tables.write_version(held, self.path("held"), batch_id)
@@ -199,6 +204,11 @@ class BufferedJoinRunner:
     def output(self) -> DataFrame:
         return tables.read_parts(self.spark, self.path("output"), self.output_schema)
 
+    def rejects(self) -> DataFrame:
+        """Source rows without a readable event time, with a reason."""
+        return tables.read_parts(self.spark, self.path("rejects"), T.StructType(
+            [*self.source_schema.fields, T.StructField("reason", T.StringType())]))
+
     def alerts(self) -> DataFrame:
         return tables.read_parts(self.spark, self.path("alerts"), self.output_schema)
 

@@ -208,7 +208,7 @@ def lenient_value(kind, cell):
             return int(c)
         return None
     if kind == "decimal":
-        if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", c) and len(c.lstrip("+-").split(".")[0].lstrip("0")) <= 20:
+        if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]{1,18})?", c) and len(c.lstrip("+-").split(".")[0].lstrip("0")) <= 20:
             try:
                 return Decimal(c).quantize(Decimal("1e-18"))
             except InvalidOperation:
@@ -562,6 +562,10 @@ def _leaf(v, raw_numbers):
 
 
 def _combine(types: set, empty: str = "string") -> str:
+    if any(t.endswith("array") and t != "emptyarray" for t in types):
+        types = types - {"emptyarray"}
+    else:
+        types = {"stringarray" if t == "emptyarray" else t for t in types}
     if not types:
         return empty
     if len(types) == 1:
@@ -614,7 +618,7 @@ def inferred_mapping(data_dir: str) -> list[tuple]:
                         for o in objects:
                             walk(o, path + "[]")
                     else:
-                        add(path, _combine({_leaf(x, raw_numbers) for x in items}) + "array")
+                        add(path, _combine({_leaf(x, raw_numbers) for x in items}, "empty") + "array")
                 else:
                     add(path, _leaf(value, raw_numbers))
 
@@ -699,7 +703,8 @@ def schemas(data_dir: str) -> list[tuple]:
             continue
         names, kinds = fields(body)
         key = (lower(as_text(get(body, "protocol", "type"))), lower(as_text(get(body, "schema", "namespace"))),
-               tuple(names) if names is not None else None, tuple(kinds) if kinds is not None else None)
+               tuple(names) if names is not None else None,
+               tuple(f["type"] for f in body["schema"]["fields"]) if kinds is not None else None)
         counts[key] = counts.get(key, 0) + 1
     return [(*k, n) for k, n in counts.items()]
 

@@ -99,6 +99,20 @@ def test_lenient_typing_keeps_rows(spark):
     assert out[1]["id"] == 42 and out[1]["amt"] is None and out[1]["ums_ts_"] == dt.datetime(2024, 3, 1, 10)
 
 
+def test_lenient_decimals_are_never_rounded(spark):
+    tuples = [["1", None, "u", "1", "0.1234567890123456789"], ["2", None, "u", "1", "0.123456789012345678"]]
+    tup = envelope.data_tuples(msgs(spark, [(None, body(NS, tuples))]), "mysql.db1.bank.acct")
+    out = {r["ums_id_"]: r["amt"] for r in envelope.bind_lenient(tup, COLUMNS | {"amt": "decimal(38,18)"}).collect()}
+    assert out[1] is None and str(out[2]) == "0.123456789012345678"
+
+
+def test_cells_follow_their_declared_types(spark):
+    cells = [("double", " 1e3 ", True), ("double", "1e999", False), ("double", "NaN", False), ("binary", "YQ==", True),
+             ("binary", "YQ", False), ("binary", "Y Q==", False), ("int", "2147483648", False), ("long", "2147483648", True)]
+    df = spark.createDataFrame(cells, "kind string, cell string, ok boolean")
+    assert df.where(envelope.strict_cell_ok(F.col("kind"), F.col("cell")) != F.col("ok")).collect() == []
+
+
 def test_envelope_encoding_round_trips(spark):
     rows = spark.createDataFrame(
         [(i, T0 + dt.timedelta(milliseconds=i), "i", i * 10, None if i % 7 == 0 else f"n{i}") for i in range(1, 124)],
@@ -231,6 +245,13 @@ def test_inferred_paths_include_objects_in_some_messages_only(spark):
         ("a", "string"), ("a.b", "jsonobject"), ("a.b.c", "long"), ("t", "string")}
 
 
+def test_inferred_arrays_take_the_type_of_filled_ones(spark):
+    bodies = [{"c": [], "n": [], "e": [], "m": []}, {"c": [{"x": 1}], "n": [1, 2.5], "e": [None], "m": "text"}]
+    found = cj.infer_json_mapping(cj.with_body(msgs(spark, [(None, json.dumps(b)) for b in bodies]))).collect()
+    assert {(r["path"], r["type"]) for r in found} == {
+        ("c", "jsonarray"), ("c[].x", "long"), ("n", "doublearray"), ("e", "stringarray"), ("m", "string")}
+
+
 def test_keyed_read_pushes_few_keys_and_reads_all_otherwise(spark):
     from changeflow.operators.lookup import keyed_read
 
