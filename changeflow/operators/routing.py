@@ -48,14 +48,15 @@ def leading_parts(name: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), ".")))
 
 
-def route_messages(routed: DataFrame, routes: DataFrame) -> DataFrame:
+def route_messages(routed: DataFrame, routes: DataFrame, rename_body: bool = True) -> DataFrame:
     """One row per message and matching route.
 
     ``routed`` has ``protocol``, ``namespace``, ``salt`` and the raw
     ``msg_value``; ``routes`` rows have ``route_id``, ``source_namespace``
     (four parts, ``*`` allowed), ``target_topic`` and ``target_namespace``.
     The new key is ``<protocol>.<target namespace>`` plus the original salt;
-    the body keeps everything but ``schema.namespace``.
+    the body keeps everything but ``schema.namespace``, and that as well
+    without ``rename_body``, for bodies that name no table.
     """
     pattern = F.lower("source_namespace")
     regex = F.concat(F.lit(r"^\Q"), F.replace(pattern, F.lit("*"), F.lit(r"\E.*\Q")), F.lit(r"\E$"))
@@ -73,7 +74,7 @@ def route_messages(routed: DataFrame, routes: DataFrame) -> DataFrame:
     # The namespace directly inside the schema object; any other key of that name stays.
     text = r'"(?:[^"\\]|\\.)*+"'
     namespace_field = rf'("schema"\s*:\s*\{{(?:(?!"namespace"\s*:)(?:[^"{{}}\[\]]|{text}|\[(?:[^"\]]|{text})*+\]))*+"namespace"\s*:\s*){text}'
-    out_value = F.regexp_replace(
+    out_value = F.col("msg_value") if not rename_body else F.regexp_replace(
         F.col("msg_value"), F.lit(namespace_field),
         F.concat(F.lit("$1\""), F.regexp_replace(target, r"([\\$])", r"\\$1"), F.lit("\"")),
     )

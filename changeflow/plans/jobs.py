@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.model import ACTIVE, DELETE, ID, TS
+from changeflow.model import ACTIVE, DELETE, ID, OP, TS
 from changeflow.operators import changes as ch
 from changeflow.operators.intervals import validity_periods
+from changeflow.operators.steps import sql_step
 from changeflow.plans.config import ACCOUNT_BUSINESS, ACCOUNT_KEY, RAW_TIE, STATE_TIE, changes, load, state
 from changeflow.session import run_folder
 from changeflow.sinks import jdbc, shaping, tables
@@ -69,6 +70,53 @@ def account_delta_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+FROZEN_OWNERS = """
+SELECT 'u' AS ums_op_, max(ums_id_) AS ums_id_, max(ums_ts_) AS ums_ts_, owner_id,
+       count_if(lower(ums_op_) <> 'd') AS accounts,
+       CAST(sum(CASE WHEN lower(ums_op_) <> 'd' THEN balance END) AS DECIMAL(28, 2)) AS balance_total
+FROM account
+WHERE owner_id IN (SELECT owner_id FROM account WHERE status = 'frozen' AND lower(ums_op_) <> 'd')
+GROUP BY owner_id
+"""
+
+
+def frozen_owner_sql_job(spark: SparkSession, data_dir: str, sql: str = FROZEN_OWNERS) -> DataFrame:
+    """Run a user's SQL over the newest change of each account; it must keep the system columns.
+
+    The given text totals the live balances of owners with a frozen account.
+    """
+    rows = sql_step(ch.compact(changes(spark, data_dir), ACCOUNT_KEY), sql, "account")
+    return rows.select("owner_id", "accounts", "balance_total", ID, TS, OP)
+
+
+def erasable_owners(log: DataFrame, current: DataFrame) -> DataFrame:
+    """Owners in the log who hold no live account, nor one whose newest version several changes share."""
+    held = ch.drop_before_images(log).where(~ch.op_is(DELETE)).join(current.select("account_id", ID), ["account_id", ID], "left_semi")
+    holders = current.where(F.col(ACTIVE) == 1).select("owner_id").unionByName(held.select("owner_id"))
+    return log.where("owner_id IS NOT NULL").select("owner_id").distinct().join(holders, "owner_id", "left_anti")
+
+
+def owner_erasure_job(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+    """Remove names and notes of owners without a live account from the change log and from the state table.
+
+    Keys, versions and other values stay, so replays give the same tables.
+    """
+    root = run_folder(spark, "owner_erasure_job")
+    log = changes(spark, data_dir)
+    current = spark.read.parquet(tables.write_new(ch.merge_changes(state(spark, data_dir), log, ACCOUNT_KEY), f"{root}/merged"))
+    owners = spark.read.parquet(tables.write_version(erasable_owners(log, current), f"{root}/owners", version))
+
+    def erase(rows: DataFrame) -> DataFrame:
+        marked = rows.join(owners.withColumn("erased", F.lit(True)), "owner_id", "left").withColumn("erased", F.coalesce("erased", F.lit(False)))
+        return marked.select(*[F.when(~F.col("erased"), F.col(c)).alias(c) if c in ("owner_name", "note") else c for c in rows.columns], "erased")
+
+    tables.write_version(erase(current).drop("erased"), f"{root}/state", version)
+    written = spark.read.parquet(tables.write_version(erase(log), f"{root}/log", version))
+    report = written.where("erased").agg(F.count_distinct("owner_id").alias("owners"), F.count("*").alias("rows"))
+    tables.write_version(report, f"{root}/report", version)
+    return written
+
+
 def state_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the parts that merges appended to the account state into a new base, with each key's stored rows before.
 
@@ -152,6 +200,15 @@ SELECT account_id, ums_id_, ums_ts_ AS valid_from, valid_to, owner_id, owner_nam
 FROM periods WHERE (valid_to IS NULL OR valid_to > ums_ts_) AND lower(ums_op_) <> 'd'
 """
 
+FROZEN_OWNER_SQL_JOB_SQL = f"""
+WITH latest AS (SELECT * FROM {_LATEST_RAW} WHERE rn = 1)
+SELECT owner_id, count(*) FILTER (lower(ums_op_) <> 'd') AS accounts,
+       CAST(sum(balance) FILTER (lower(ums_op_) <> 'd') AS DECIMAL(28, 2)) AS balance_total,
+       max(ums_id_) AS ums_id_, max(ums_ts_) AS ums_ts_, 'u' AS ums_op_
+FROM latest WHERE owner_id IS NOT NULL
+GROUP BY owner_id HAVING count(*) FILTER (status = 'frozen' AND lower(ums_op_) <> 'd') > 0
+"""
+
 _AT = """(SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ums_id_ DESC, ums_ts_ DESC, ums_op_ DESC, owner_id DESC NULLS LAST,
         owner_name DESC NULLS LAST, branch_code DESC NULLS LAST, balance DESC NULLS LAST, status DESC NULLS LAST,
@@ -207,3 +264,17 @@ SELECT owner_id, owner_name, address, city, age,
        CASE WHEN age >= 60 AND tier = 'silver' THEN 'gold' ELSE tier END AS tier, updated_at
 FROM account_owners WHERE NOT coalesce(city IS NULL AND age < 30, false)
 """
+
+OWNER_ERASURE_JOB_SQL = f"""
+WITH merged AS ({ACCOUNT_LOG_MERGE_JOB_SQL}),
+holders AS (
+    SELECT owner_id FROM merged WHERE ums_active_ = 1
+    UNION
+    SELECT c.owner_id FROM account_changes c JOIN merged m USING (account_id, ums_id_) WHERE lower(c.ums_op_) NOT IN ('b', 'd')),
+marked AS (
+    SELECT *, owner_id IS NOT NULL AND owner_id NOT IN (SELECT owner_id FROM holders WHERE owner_id IS NOT NULL) AS erased
+    FROM account_changes)
+SELECT ums_id_, ums_ts_, ums_op_, ums_uid_, account_id, owner_id, CASE WHEN NOT erased THEN owner_name END AS owner_name,
+       branch_code, balance, status, CASE WHEN NOT erased THEN note END AS note, opened_on, updated_at, erased
+FROM marked
+"""

@@ -62,8 +62,8 @@ def failed_ranges(errors: DataFrame) -> DataFrame:
     start = F.coalesce(F.date_trunc("millisecond", "min_event_ts"), F.lit("0001-01-01").cast("timestamp"))
     ranges = errors.select("sink_namespace", start.alias("range_start"),
                            F.date_trunc("millisecond", "max_event_ts").alias("range_end"))
-    table = F.regexp_replace(F.lower(envelope.namespace_part(F.col("sink_namespace"), 3)), r"_cur\z", "")
-    return merge_intervals(ranges, ["sink_namespace"], "range_start", "range_end").withColumn("table", table)
+    return merge_intervals(ranges, ["sink_namespace"], "range_start", "range_end").withColumn(
+        "table", envelope.table_name(F.col("sink_namespace")))
 
 
 def lost_changes(stored: archive.Archive, ranges: DataFrame) -> DataFrame:

@@ -132,6 +132,32 @@ def namespace_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_parts(spark, f"{root}/topics", ROUTED_SCHEMA)
 
 
+USER_ROUTES = [
+    (1, "kafka.bus01.app.user_profile", "dc_east_app", "dc_east.bus01r.app.user_profile.*.*.*"),
+    (2, "kafka.bus01.app.user_profile", "audit_app", "audit.bus01.app.user_profile.*.*.*"),
+]
+
+
+def custom_json_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy each user message to every target topic with a new key and the body untouched.
+
+    The bodies name no table, so messages without a key are kept apart.
+    """
+    root = run_folder(spark, "custom_json_route_stream")
+    routes = spark.createDataFrame(USER_ROUTES, "route_id int, source_namespace string, target_topic string, target_namespace string")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        messages = envelope.dedupe_positions(batch)
+        keyed = F.coalesce(F.trim("msg_key") != "", F.lit(False))
+        routed = routing.route_messages(envelope.with_routing(messages.where(keyed)).drop("body"), routes, rename_body=False)
+        out = routed.select(*model.POSITION, "route_id", "out_topic", "out_key", "out_value")
+        tables.write_part(out, f"{root}/topics", batch_id, partition_by=["out_topic"])
+        tables.write_part(messages.where(~keyed), f"{root}/without_key", batch_id)
+
+    append_once(_custom_stream(spark, data_dir), root, store).awaitTermination()
+    return tables.read_parts(spark, f"{root}/topics", ROUTED_SCHEMA)
+
+
 def owner_lookup_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream account changes, left-join owners by id and name, append to a sink folder."""
     root = run_folder(spark, "owner_lookup_enrich_stream")

@@ -90,6 +90,11 @@ def namespace_part(namespace: Column, index: int) -> Column:
     return F.get(F.split(namespace, r"\."), index)
 
 
+def table_name(namespace: Column) -> Column:
+    """Lower-cased name of the table a namespace or a sink fed from it stands for (its fourth part without ``_cur``)."""
+    return F.regexp_replace(F.lower(namespace_part(namespace, 3)), r"_cur\z", "")
+
+
 def message_kind(protocol: Column, namespace: Column, readable: Column) -> Column:
     """``data``, ``control`` or ``invalid`` for a classified record."""
     seven = F.coalesce(F.size(F.split(namespace, r"\.")) == 7, F.lit(False))
