@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.model import MESSAGE_SCHEMA
-from changeflow.plans import messages, replays
+from changeflow.plans import feedback, messages, replays, streams
 from changeflow.sources import archive
 from changeflow.streaming.positions import PositionRegister
 from tests import brute
@@ -138,3 +138,89 @@ def test_copies_are_known_after_any_time_and_a_restart(spark):
     assert sorted((r["msg_topic"], r["first_offset"], r["last_offset"]) for r in ranges) == [
         ("other", 5, 5), ("t", 0, 9), ("t", 999_999, 999_999), ("t", 1_000_000, 1_000_000)]
     assert len(os.listdir(os.path.join(root, "base", "group=000000"))) == 2
+
+
+KEYS = {"account_txn": ["txn_id"], "account": ["account_id"], "card": ["card_id"], "contact": ["key1", "key2"], "ticket": ["ticket_id"],
+        "order_header": ["order_id"], "order_line": ["order_id", "line_no"], "product": ["sku"], "device_reading": ["device_id", "reading_at"],
+        "device": ["device_id"], "campaign": ["campaign_id"], "fx_rate": ["pair"]}
+
+
+def newest(rows, key_of):
+    """The newest row per key; rows as given by ``replayed``."""
+    best = {}
+    for r in rows:
+        key, order = key_of(r), (r[7], r[8] or dt.datetime.min.replace(tzinfo=brute.UTC), *r[:4])
+        if key and None not in key and r[7] is not None and (r[9] or "").lower() != "b" and (key not in best or order > best[key][0]):
+            best[key] = order, r
+    return {key: r for key, (_, r) in best.items()}
+
+
+def test_mirror_holds_the_current_rows_of_all_tables(spark, data_dir):
+    def key(r):
+        fields = KEYS.get((r[4] or "...").split(".")[3])
+        return fields and (r[4], *[int(v) if (v := r[10].get(f)) and v.lstrip("-").isdigit() and f not in ("sku", "pair", "key1", "key2") else v for f in fields])
+
+    want = py_rows((r[4], *r[:4], r[7], r[8], r[10]) for r in newest(replayed(data_dir)[0], key).values() if (r[9] or "").lower() != "d")
+    got = spark_rows(replays.database_mirror_job(spark, data_dir))
+    assert got == want, diff(got, want)
+
+
+def test_readings_are_placed_where_the_device_stood(spark, data_dir):
+    rows = replayed(data_dir)[0]
+    readings = newest([r for r in rows if r[4] == replays.READING_TABLE],
+                      lambda r: (int(r[10]["device_id"] or 0) or None, brute.parse_dash(r[10]["reading_at"])))
+    moves = defaultdict(list)
+    for r in rows:
+        if r[4] == replays.DEVICE_TABLE and r[7] is not None and (r[9] or "").lower() != "b" and r[10].get("device_id"):
+            moves[int(r[10]["device_id"])].append(r)
+    days = defaultdict(list)
+    for (device, at), r in readings.items():
+        if (r[9] or "").lower() != "d":
+            stood = newest([m for m in moves[device] if m[8] and m[8] <= at], lambda _: (1,)).get((1,))
+            site = stood[10].get("site") if stood and (stood[9] or "").lower() != "d" else None
+            days[at.date(), site].append((device, *[float(v) if (v := r[10].get(f)) else None for f in ("temp", "humidity")]))
+
+    def mean(values):
+        return sum(values) / len(values) if values else None
+
+    got = {(r["day"], r["site"]): tuple(r)[2:] for r in replays.site_telemetry_job(spark, data_dir).collect()}
+    assert got.keys() == days.keys()
+    for place, found in days.items():
+        temps, humid = ([f[i] for f in found if f[i] is not None] for i in (1, 2))
+        want = len(found), len({f[0] for f in found}), mean(temps), max(temps, default=None), mean(humid)
+        # Sums of doubles depend on their order.
+        assert [x is not None and pytest.approx(x) for x in got[place]] == [x is not None and x for x in want]
+
+
+def test_archive_lag_compares_flows_with_their_source(spark, data_dir):
+    archived = {}
+    for unit in brute.manifest(data_dir):
+        if unit[3] and unit[7] and unit[0]:
+            table = unit[0].split(".")[3]
+            archived[table] = max(archived.get(table, unit[7]), unit[7])
+    done = {}
+    for r in brute.rows(data_dir, "flow_stats"):
+        flow = r["stream_id"], r["sink_namespace"]
+        order = (r["event_ms"] is not None, r["feedback_ts"], r["event_ms"] or 0)
+        if flow not in done or order > done[flow][0]:
+            done[flow] = order, r["event_ms"]
+    want = []
+    for (stream, sink), (_, ms) in done.items():
+        at = dt.datetime.fromtimestamp(ms / 1000, brute.UTC).replace(microsecond=ms % 1000 * 1000) if ms is not None else None
+        source = archived.get(sink.split(".")[3].lower().removesuffix("_cur"))
+        lag = round((at - source).total_seconds() * 1000) if at and source else None
+        want.append((stream, sink, at, source, lag))
+    got = spark_rows(feedback.archive_lag_report(spark, data_dir))
+    assert got == py_rows(want), diff(got, py_rows(want))
+
+
+def test_user_messages_are_copied_byte_for_byte(spark, data_dir):
+    want = []
+    for m in brute.distinct_positions(brute.rows(data_dir, "custom_messages")):
+        main, dots, salt = (m["msg_key"] or "").partition("...")
+        protocol, _, namespace = main.lower().partition(".")
+        for route, source, topic, target in streams.USER_ROUTES:
+            if ".".join(namespace.split(".")[:4]) == source:
+                want.append((m["msg_topic"], m["msg_partition"], m["msg_offset"], route, topic, f"{protocol}.{target}{dots}{salt}", m["msg_value"]))
+    got = spark_rows(streams.custom_json_route_stream(spark, data_dir))
+    assert want and got == py_rows(want), diff(got, py_rows(want))
