@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -36,13 +37,24 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 SLOTS = "length long, rank_from long, rank_to long, per_sequence long, sequence_from long, offset_from long"
 
 
+# Texts with special tokens or very long runs of white space, which the fast tokenizer treats otherwise or fails on.
+UNUSUAL = re.compile(r"<\|endoftext\|>|\s{5000}")
+
+
 def load_encoding(ranks_file: str):
-    """Tokenizer from a file of base64 tokens and their ids."""
+    """Tokenizer from a file of base64 tokens and their ids; the full definition beside it serves unusual texts."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    full = Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+    def encode(text: str) -> list[int]:
+        return full.encode(text, add_special_tokens=False).ids if UNUSUAL.search(text) else fast.encode_ordinary(text)
+
+    return encode
 
 
 def tokenize(docs: DataFrame, ranks_file: str, id_col: str, text_col: str, capacity: int) -> DataFrame:
@@ -50,11 +62,11 @@ def tokenize(docs: DataFrame, ranks_file: str, id_col: str, text_col: str, capac
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_file)
+        encode = load_encoding(ranks_file)
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_ID], dtype="<u4")
+                ids = np.array([*encode(text.as_py() or ""), END_ID], dtype="<u4")
                 edges = [0, *range(len(ids) % capacity or min(capacity, len(ids)), len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:])):
                     rows.append(row)

@@ -43,11 +43,10 @@ def test_plan_places_every_piece_without_gaps(counts):
 def test_pack_matches_tokenizer(spark):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.path.dirname(default_ranks_file()), "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(5)
     words = ["the", "été", "it's", "  ", "\n", "\n\n ", "42", "<|endoftext|>", "Ünï", "😀", "x_y", "...", " ", "don't"]
     texts = [" ".join(rng.choices(words, k=rng.randrange(400))) for _ in range(60)]
-    texts += [None, "", "word " * 5000, "a" * 3000, " ", "tail  ", "same", "same"]
+    texts += [None, "", "word " * 5000, "a" * 3000, " ", "tail  ", "same", "same", " " * 1_000_000 + "x"]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     rows = pack(docs, default_ranks_file()).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
