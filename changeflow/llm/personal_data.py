@@ -30,7 +30,10 @@ LUHN = """aggregate(sequence(1, length({d})), 0, (sum, i) -> sum + CASE
 # A word that holds a digit, from its first character on.
 WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
-SPANS = "array<struct<start: long, end: long, kind: string, value: string>>"
+SPANS = "array<struct<start: long, end: long, kind: string, value: string, before: string>>"
+
+# Matches numbered together, since appending to a long array copies it.
+BLOCK = 200
 
 # Digits that make a word an identifier; characters before it that its context is taken from.
 ID_DIGITS, CONTEXT_CHARS = 5, 80
@@ -44,25 +47,38 @@ ROW = "md5(concat_ws(' ', CAST(id AS string), text))"
 
 
 def spans_of(pattern: str, kind: str, needed: str) -> Column:
-    """Matches in ``text`` with their places in characters; only texts with a match of ``needed`` are searched."""
+    """Matches in ``text`` with their places and the text before; only texts with a match of ``needed`` are searched.
+
+    Takes time in proportion to the text, however many matches it has.
+    """
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["match"].alias("value"))
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(part["match"].isNull(), done["found"]).otherwise(
+        before = F.right(F.concat(done["tail"], F.right(part["gap"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
+        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["match"].alias("value"), before.alias("before"))
+        tail = F.right(F.concat(before, F.coalesce(part["match"], F.lit(""))), F.lit(CONTEXT_CHARS))
+        return F.struct(F.coalesce(end, start).alias("at"), tail.alias("tail"), F.when(part["match"].isNull(), done["found"]).otherwise(
             F.concat(done["found"], F.array(span))).alias("found"))
 
+    def add_block(blocks: Column, block: Column) -> Column:
+        last = F.element_at(blocks, -1)
+        begin = F.struct(last["at"].alias("at"), last["tail"].alias("tail"), none.alias("found"))
+        return F.concat(blocks, F.array(F.aggregate(block, begin, add)))
+
     none = F.array().cast(SPANS)
     parts = F.arrays_zip(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"),
                          F.split("text", pattern, -1).alias("gap"))
-    places = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add, lambda a: a["found"])
+    numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int"))
+    blocks = F.transform(F.array(parts), lambda all: F.transform(numbers, lambda n: F.slice(all, n * BLOCK + 1, BLOCK)))[0]
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("tail"), none.alias("found"))
+    places = F.aggregate(blocks, F.array(begin), add_block, lambda done: F.flatten(F.transform(done, lambda b: b["found"])))
     return F.when(F.col("text").rlike(needed), places).otherwise(none)
 
 
-def context_before(place: str) -> str:
-    """SQL for the last two words before a place in ``text``."""
-    return rf"""array_join(slice(filter(split(lower(substring(text, greatest(1, CAST({place} AS int) + 1 - {CONTEXT_CHARS}),
-        least({CONTEXT_CHARS}, CAST({place} AS int)))), r'[^\p{{L}}]+'), w -> w != ''), -2, 2), ' ')"""
+def last_words(before: str) -> str:
+    """SQL for the last two words of a text, or its only one."""
+    return rf"""transform(array(filter(split(lower({before}), r'[^\p{{L}}]+'), w -> w != '')),
+        words -> array_join(slice(words, greatest(1, size(words) - 1), 2), ' '))[0]"""
 
 
 def document_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -79,8 +95,8 @@ def document_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = rows.withColumn("others", F.expr(f"""filter(other, s -> length({digits}) >= {ID_DIGITS}
         AND NOT exists(spans, b -> b.start < s.end AND s.start < b.end))"""))
     with_context = "transform({}, s -> struct(s.start AS start, s.end AS end, s.kind AS kind, s.value AS value, {} AS context))"
-    return rows.select("id", F.expr(ROW).alias("row"), F.expr(with_context.format("spans", context_before("s.start"))).alias("spans"),
-                       F.expr(with_context.format("others", context_before("s.start"))).alias("others"))
+    return rows.select("id", F.expr(ROW).alias("row"), F.expr(with_context.format("spans", last_words("s.before"))).alias("spans"),
+                       F.expr(with_context.format("others", last_words("s.before"))).alias("others"))
 
 
 def learn_instances(found: DataFrame) -> DataFrame:
@@ -123,7 +139,7 @@ def words_after_email_contexts(docs: DataFrame, found: DataFrame, id_col: str, t
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("places", spans_of(before, "email", before)).where("size(places) > 0")
     nexts = rows.select(F.expr(ROW).alias("row"), F.explode(F.expr(rf"""transform(places, s -> struct(s.end AS start,
-        regexp_extract(substring(text, CAST(s.end AS int) + 1), r'^\S+', 0) AS value, {context_before("s.end")} AS context))""")).alias("s"))
+        regexp_extract(substring(text, CAST(s.end AS int) + 1), r'^\S+', 0) AS value, {last_words(f"right(concat(s.before, s.value), {CONTEXT_CHARS})")} AS context))""")).alias("s"))
     nexts = cut_lineage(nexts.select("row", "s.*").where(F.col("context").isin(contexts)))
     trusted = nexts.groupBy("context").agg(F.avg(F.col("value").rlike(EMAIL).cast("int")).alias("score")).where(f"score >= {TRUSTED}")
     return nexts.join(trusted, "context").groupBy("row").agg(F.collect_set(F.struct(

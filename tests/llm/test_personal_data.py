@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from changeflow.llm.personal_data import find_personal_data
 
@@ -32,7 +33,8 @@ def expected(text):
 
 def check(spark, texts):
     docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, kind string")
-    got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(docs).collect()}
+    # What contexts add is tested below.
+    got = {r.doc_id: [tuple(s) for s in r.spans if not s.kind.startswith("like_")] for r in find_personal_data(docs).collect()}
     assert got == {i: expected(t) for i, t in enumerate(texts)}
 
 
@@ -47,6 +49,19 @@ def test_odd_texts(spark):
     check(spark, [None, "", "7" * 100_000, "1 " * 50_000, "a" * 100_000 + "@b.c", "x@" + "y." * 20_000 + "z", "é" * 50_000 + " 1.2.3.4"])
 
 
+def test_many_numbers_take_time_in_proportion(spark):
+    """A text of 100,000 numbers; the time of a quadratic search would exceed that of all other tests."""
+    text = " ".join(str(100_000 + i) for i in range(100_000)) + " mail a@b.cd"
+    begin = time.monotonic()
+    check(spark, [text])
+    assert time.monotonic() - begin < 120
+
+
+def test_single_words_are_contexts(spark):
+    texts = [f"Phone: +1 (476) 555-62{i:02d}" for i in range(20)] + ["Phone: 476/555/6299"]
+    assert learned(spark, texts) == {("476/555/6299", "like_phone")}
+
+
 def test_contexts_reveal_other_identifiers(spark):
     texts = [f"call customer phone +1 (476) 555-62{i:02d} today" for i in range(20)]
     texts += ["write customer phone 476/555/6299 down", "room number 12345678 is free"]
