@@ -74,11 +74,11 @@ def scan(docs: DataFrame) -> DataFrame:
 def candidate_runs(docs: DataFrame) -> DataFrame:
     """Runs of windows with the given marks in each document (``id``, ``marks``, ``text``).
 
-    Each has its first word ``offset``, its ``words`` and the ``hashes`` of its windows.
+    Each has its first word ``offset`` and its ``words``.
     """
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            taken, offsets, runs, hashes = [], [], [], []
+            taken, offsets, runs = [], [], []
             for words in hash_words(batch.column(2)):
                 least = least_hashes(words)
                 for row, start, end in words.rows():
@@ -88,13 +88,25 @@ def candidate_runs(docs: DataFrame) -> DataFrame:
                         taken.append(row)
                         offsets.append(int(run[0]))
                         runs.append(own[run[0]:run[-1] + WINDOW].view(np.int64))
-                        hashes.append(window_hashes(runs[-1].view(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(taken, pa.int64())), pa.array(offsets, pa.int64()),
-                 pa.array(runs, pa.list_(pa.int64())), pa.array(hashes, pa.list_(pa.int64()))],
-                ["id", "offset", "words", "hashes"])
+                 pa.array(runs, pa.list_(pa.int64()))], ["id", "offset", "words"])
+
+    return docs.mapInArrow(pick, "id long, offset long, words array<long>")
+
+
+def windows_of(runs: DataFrame) -> DataFrame:
+    """Each window of the runs: ``id``, ``offset``, its ``place`` in the run and its ``hash``.
+
+    Hashes take as much room as the words, so they are computed where they are needed.
+    """
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [window_hashes(words.values.to_numpy().view(np.uint64)) for words in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(hashes, pa.list_(pa.int64()))], ["id", "offset", "hashes"])
 
-    return docs.mapInArrow(pick, "id long, offset long, words array<long>, hashes array<long>")
+    found = runs.select("id", "offset", "words").mapInArrow(hashed, "id long, offset long, hashes array<long>")
+    return found.select("id", "offset", F.posexplode("hashes").alias("place", "hash"))
 
 
 def passages(uses: DataFrame) -> DataFrame:
@@ -209,7 +221,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     common = marks.groupBy("mark").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("mark")
     chosen = marks.join(common, "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
     found = cut_lineage(candidate_runs(docs.join(chosen, "id").select("id", "marks", "text")))
-    windows = found.select("id", "offset", F.posexplode("hashes").alias("place", "hash"))
+    windows = windows_of(found)
     firsts = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("high")).where("first < high").drop("high")
     uses = windows.join(firsts, "hash").groupBy("first", "id", "offset").agg(F.collect_list("place").alias("places"))
     runs = cut_lineage(passages(uses.join(found.select("id", "offset", "words"), ["id", "offset"])))
