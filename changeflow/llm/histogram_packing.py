@@ -16,6 +16,8 @@ numbers the documents of each length and gives each its address.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
@@ -42,9 +44,20 @@ GROUP_ROWS = 200_000
 # Words whose ids a task remembers.
 CACHED_WORDS = 500_000
 
+# Lower-case words that normalising leaves alone, and marks that form a token of their own behind them.
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?&$#*-]*)")
+
+# Byte-level vocabularies spell bytes as characters: printable ones as themselves, the others from 256 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {b: b if b in PRINTABLE else 256 + sum(c not in PRINTABLE for c in range(b)) for b in range(256)}
+
 
 # ------------------------------------------------------------------ tokens
 
+def as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Ids of words as little-endian bytes, for vocabularies that drop white space and never merge across it."""
 
@@ -55,15 +68,24 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(file)
 
     def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text.lower())
+        if plain:
+            # Goes to the merges directly, which takes a sixth of the time.
+            spelt = plain[1].encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = as_bytes([token.id for token in self.tokenizer.model.tokenize(spelt)])
+            if plain[2]:
+                ids += self[plain[2].encode()]
+        else:
+            ids = as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
         self[word] = ids
         return ids
 
     def document(self, text: bytes | None) -> bytes:
         """Ids of a text and the end id."""
-        return b"".join(map(self.__getitem__, (text or b"").split())) + END_ID.to_bytes(4, "little")
+        return b"".join(map(self.__getitem__, (text or b"").split())) + as_bytes([END_ID])
 
 
 def tokenize(texts: DataFrame, vocabulary: str, capacity: int) -> DataFrame:

@@ -75,7 +75,8 @@ def test_pieces_match_tokenizer(spark, capacity):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = tokenizers.Tokenizer.from_file(file)
     rng = random.Random(5)
-    words = ["The", "été", "ét", "it's", "  ", "\n", " x", "\x1c", "42", "<|endoftext|>", "a<|startoftext|>b", "Ünï", "ΑΣ", "😀", "x_y", "don't"]
+    words = ["The", "été", "ét", "it's", "  ", "\n", " x", "\x1c", "42", "<|endoftext|>", "a<|startoftext|>b", "Ünï", "ΑΣ", "😀", "x_y", "don't",
+             "ÉTÉ,", "e\u0301t", "\u212a", "straße!?", "ab).", "x&&&", "a--b", "Großübung", "÷", "İ", "½x"]
     texts = [" ".join(rng.choices(words, k=rng.randrange(300))) for _ in range(120)]
     texts += [None, "", "word " * 9000, "a" * 3000, " ", "same text", "same text", "same text"]
     ids = [i if i < len(texts) - 2 else len(texts) - 3 for i in range(len(texts))]
