@@ -15,7 +15,8 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("accounts", "lookups", "shaping", "jobs", "messages", "users", "feedback", "streams", "extensions")
+PLAN_MODULES = ("accounts", "lookups", "shaping", "jobs", "messages", "users", "feedback", "streams", "extensions",
+                "reports", "replays")
 
 
 def find_job(name: str):
