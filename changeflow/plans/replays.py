@@ -214,3 +214,29 @@ def archive_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.index().select(
         "file_path", *archive.UNIT, "messages", "bytes", F.date_trunc("millisecond", "min_ts").alias("min_ts"),
         F.date_trunc("millisecond", "max_ts").alias("max_ts"))
+
+
+HEADER_COLUMNS = {ID: "bigint", TS: "timestamp", OP: "string", "order_id": "bigint", "total": "double"}
+LINE_COLUMNS = {ID: "bigint", TS: "timestamp", OP: "string", "order_id": "bigint", "line_no": "int", "qty": "int", "price": "decimal(38,18)"}
+
+
+def current_rows(msgs: DataFrame, table: str, columns: dict[str, str], keys: list[str]) -> DataFrame:
+    """Latest live row per key of one table of the topic, typed leniently."""
+    rows = envelope.lenient_changes(msgs, table, columns).where(F.col(ID).isNotNull())
+    return ch.snapshot(rows.select(*columns), keys)
+
+
+def order_line_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the current lines of each order and set them beside the order's header.
+
+    Orders without a header, or without lines, come out as well.
+    """
+    topic = messages(spark, data_dir)
+    headers = current_rows(topic, "postgresql.shop03.shop.order_header", HEADER_COLUMNS, ["order_id"])
+    lines = current_rows(topic, "postgresql.shop03.shop.order_line", LINE_COLUMNS, ["order_id", "line_no"])
+    totals = lines.groupBy("order_id").agg(
+        F.count("*").alias("lines"), F.round(F.sum(F.col("qty") * F.col("price")), 4).cast("decimal(38,4)").alias("line_total"))
+    joined = headers.select("order_id", F.lit(True).alias("has_header"), F.col("total").alias("header_total")).join(totals, "order_id", "full")
+    out = joined.select("order_id", F.coalesce("has_header", F.lit(False)).alias("has_header"), "header_total",
+                        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "line_total")
+    return spark.read.parquet(tables.write_new(out, run_folder(spark, "order_line_totals_job")))

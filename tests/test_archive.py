@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -224,3 +225,34 @@ def test_user_messages_are_copied_byte_for_byte(spark, data_dir):
                 want.append((m["msg_topic"], m["msg_partition"], m["msg_offset"], route, topic, f"{protocol}.{target}{dots}{salt}", m["msg_value"]))
     got = spark_rows(streams.custom_json_route_stream(spark, data_dir))
     assert want and got == py_rows(want), diff(got, py_rows(want))
+
+
+def test_order_lines_are_totalled_beside_their_header(spark, data_dir):
+    kinds = {"ums_id_": "bigint", "ums_ts_": "timestamp", "order_id": "bigint", "line_no": "bigint", "qty": "bigint", "price": "decimal"}
+
+    def current(table, keys):
+        best = {}
+        for m, body, protocol, namespace, _ in brute.decoded(data_dir):
+            if (protocol in ("data_initial_data", "data_increment_data") and namespace and body is not None
+                    and namespace.split(".")[:4] == ["postgresql", "shop03", "shop", table]):
+                names, _types = brute.fields(body)
+                for element in brute.payload(body) or []:
+                    cells = dict(zip(names or [], brute.tuple_cells(element) or []))
+                    row = {c: brute.lenient_value(kinds.get(c, "string"), v) for c, v in cells.items()}
+                    key, op = tuple(row.get(k) for k in keys), (row.get("ums_op_") or "").lower()
+                    order = row.get("ums_id_"), row.get("ums_ts_") or dt.datetime.min.replace(tzinfo=brute.UTC)
+                    if op != "b" and None not in (*key, order[0]) and (key not in best or order > best[key][0]):
+                        best[key] = order, op, row
+        return {key: row for key, (_, op, row) in best.items() if op != "d"}
+
+    headers, lines = current("order_header", ["order_id"]), defaultdict(list)
+    for (order, _), row in current("order_line", ["order_id", "line_no"]).items():
+        lines[order].append(row)
+    got = {r["order_id"]: tuple(r)[1:] for r in replays.order_line_totals_job(spark, data_dir).collect()}
+    assert got.keys() == lines.keys() | {key for key, in headers}
+    for order, (has_header, header_total, count, line_total) in got.items():
+        known = [r["qty"] * r["price"] for r in lines[order] if r.get("qty") is not None and r.get("price") is not None]
+        assert has_header == ((order,) in headers) and count == len(lines[order])
+        assert line_total == (sum(known).quantize(Decimal("0.0001"), ROUND_HALF_UP) if known else None)
+        text = headers[order,].get("total") if has_header else None
+        assert header_total == (float(text) if text else None)
