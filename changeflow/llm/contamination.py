@@ -39,24 +39,33 @@ def with_next(array: str, distance: int, function: str) -> Column:
 
 
 def with_marks(rows: DataFrame) -> DataFrame:
-    """Add ``grams``, the hash of the four words from each word on, and ``marks``, the least of each seven in a row."""
+    """Add ``grams``, the hash of the four words from each word on, and ``marks``, the least of the seven from there."""
     rows = rows.withColumn("grams", with_next("words", 1, "xxhash64(a, b)"))
     rows = rows.withColumn("grams", with_next("grams", 2, "xxhash64(a, b)"))
     rows = rows.withColumn("marks", with_next("grams", 1, "least(a, b)"))
     rows = rows.withColumn("marks", with_next("marks", 2, "least(a, b)"))
-    return rows.withColumn("marks", F.array_distinct(with_next("marks", WINDOW - GRAM - 3, "least(a, b)")))
+    return rows.withColumn("marks", with_next("marks", WINDOW - GRAM - 3, "least(a, b)"))
 
 
 def item_marks(items: DataFrame) -> DataFrame:
-    """Every fingerprint of every item with its place; a short item has one, of all its words."""
-    items = items.select("item_id", words_of(F.col("text")).alias("item_words")).where("size(item_words) > 0")
-    items = items.withColumn("n", F.least(F.size("item_words"), F.lit(WINDOW)))
-    marked = with_marks(items.withColumnRenamed("item_words", "words")).withColumnRenamed("words", "item_words")
-    marked = marked.select("item_id", "item_words", "n", "marks", F.posexplode_outer("grams").alias("item_pos", "mark"))
-    long_items = marked.where(f"n = {WINDOW} AND array_contains(marks, mark)").drop("marks")
+    """Every fingerprint of every item with the words within reach of it; a short item has one, of all its words.
+
+    ``item_pos`` is the place of the fingerprint in ``item_words``. A window that
+    holds it ends at most six words to either side, so no more are carried and an
+    item takes space in proportion to its length.
+    """
+    items = items.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
+    items = items.withColumn("n", F.least(F.size("words"), F.lit(WINDOW)))
+    reach = WINDOW - GRAM
+    places = F.expr(f"""transform(
+        filter(sequence(0, size(words) - 1), i -> exists(
+            slice(marks, greatest(i - {reach}, 0) + 1, least(i, {reach}) + 1), m -> m = grams[i])),
+        i -> struct(slice(words, greatest(i - {reach}, 0) + 1, least(i, {reach}) + {WINDOW}) AS item_words,
+                    least(i, {reach}) AS item_pos, grams[i] AS mark))""")
+    long_items = with_marks(items.where(f"n = {WINDOW}")).select("item_id", "n", F.explode(places).alias("place"))
     short_items = items.where(f"n < {WINDOW}").select(
-        "item_id", "item_words", "n", F.lit(0).alias("item_pos"), F.xxhash64("item_words", "n").alias("mark"))
-    return long_items.unionByName(short_items)
+        "item_id", "n", F.col("words").alias("item_words"), F.lit(0).alias("item_pos"), F.xxhash64("words", "n").alias("mark"))
+    return long_items.select("item_id", "n", "place.*").unionByName(short_items)
 
 
 def matches(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -71,11 +80,11 @@ def matches(texts: DataFrame, items: DataFrame) -> DataFrame:
     runs = [F.expr(f"if(size(words) < {n}, array(), transform(sequence(1, size(words) - {n - 1}), "
                    f"i -> xxhash64(slice(words, i, {n}), {n})))") for n in short]
     rows = with_marks(texts)
-    rows = rows.withColumn("marks", F.concat("marks", *runs, F.array(F.lit(None).cast("long"))))
+    rows = rows.withColumn("marks", F.concat(F.array_distinct("marks"), *runs, F.array(F.lit(None).cast("long"))))
     # The outer form keeps Spark from computing the marks a second time as a filter.
     rows = rows.select("id", "words", "grams", F.explode_outer("marks").alias("mark"))
     parts = [rows.join(part, "mark", "left").where("mark IS NULL OR item_words IS NOT NULL")
-             for part in broadcast_parts(marks, "item_id")]
+             for part in broadcast_parts(marks, F.struct("item_id", "item_words"))]
     met = reduce(DataFrame.unionByName, parts)
     places = f"""if(n < {WINDOW},
         filter(sequence(0, size(words) - n), i -> slice(words, i + 1, n) = item_words),
@@ -95,7 +104,8 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     Columns: the id, ``n_words``, ``n_hit`` (words inside any matching window),
     ``n_items``, ``items`` (their ids as sorted strings) and ``contaminated``.
     Null and empty texts have no words and no hits; items without words or id
-    match nothing; items with equal texts all count. Rows that repeat an id are
+    match nothing; items with equal texts all count. Texts of any length are
+    compared whole, on both sides. Rows that repeat an id are
     one document, with the word count of the longest. Further columns are
     ignored. Empty tables give an empty result or no hits.
     """

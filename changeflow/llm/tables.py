@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest table, in bytes of its rows as JSON, that an operator sends whole to every executor.
@@ -19,7 +19,7 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(df) if json_bytes(df) <= limit else df
 
 
-def broadcast_parts(df: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> list[DataFrame]:
+def broadcast_parts(df: DataFrame, key: str | Column, limit: int = BROADCAST_BYTES) -> list[DataFrame]:
     """``df`` cut by a hash of ``key`` into parts small enough to broadcast, one part if it is small itself."""
     parts = json_bytes(df) // limit + 1
     if parts == 1:

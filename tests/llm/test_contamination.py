@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from changeflow.llm.contamination import mark_contaminated
+from changeflow.llm.contamination import item_marks, mark_contaminated
 
 
 def words(text):
@@ -60,3 +60,12 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     check(spark, [], [(1, "a b c")])
     check(spark, [(1, "a b c")], [])
+
+
+def test_long_items_carry_only_words_near_their_fingerprints(spark):
+    rng = random.Random(8)
+    item = [f"w{rng.randrange(300)}" for _ in range(4000)]
+    docs = [(i, " ".join(["x", *item[at:at + 9 + i % 3], "y"])) for i, at in enumerate(range(0, 3990, 399))]
+    check(spark, docs, [(1, " ".join(item)), (2, "w1 w2")])
+    marks = item_marks(spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert marks.selectExpr("max(size(item_words))").first()[0] == 16
