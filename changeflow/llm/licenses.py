@@ -7,6 +7,7 @@ the text around them is compared with the whole notice, edits counted.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -54,6 +55,11 @@ class Notice:
         edges = np.linspace(0, len(self.text), self.errors + 2).astype(int)
         return [(int(a), self.text[a:b]) for a, b in zip(edges, edges[1:])]
 
+    def may_occur(self, text: str) -> bool:
+        """Whether a text holds enough pairs of neighbouring letters of the notice; an error destroys two at most."""
+        pairs = set(zip(text, text[1:]))
+        return sum(pair not in pairs for pair in zip(self.text, self.text[1:])) <= 2 * self.errors
+
 
 class NoticeSearch:
     """Finds notices in normalised text, words in lower case with one space between them."""
@@ -76,26 +82,23 @@ class NoticeSearch:
 
     def find(self, text: str) -> list[tuple[int, int, str, float]]:
         """Start, end, label and likeness (1 for an exact copy) of each notice; of overlapping ones the likeliest."""
-        windows: dict[Notice, list[list[int]]] = {}
-        for last, (length, uses) in self.seeds.iter(text):
-            for place, notice in uses:
-                start = last + 1 - length - place
-                low, high = max(0, start - notice.errors), start + len(notice.text) + notice.errors
-                spans = windows.setdefault(notice, [])
-                if spans and low <= spans[-1][1]:
-                    spans[-1] = [min(low, spans[-1][0]), max(high, spans[-1][1])]
-                else:
-                    spans.append([low, high])
-        found = []
-        for notice, spans in windows.items():
-            for low, high in spans:
-                for m in self.patterns[notice].finditer(text, low, min(high, len(text))):
-                    found.append((m.start(), m.end(), notice.label, 1 - sum(m.fuzzy_counts) / len(notice.text)))
+        # Pieces of one copy agree on where it starts, give or take the errors before them.
+        places = {(last + 1 - length - place, notice) for last, (length, uses) in self.seeds.iter(text) for place, notice in uses}
+        found = set()
+        for start, notice in places:
+            if start >= 0 and text.startswith(notice.text, start):
+                found.add((start, start + len(notice.text), notice.label, 1.0))
+                continue
+            low = max(0, start - notice.errors)
+            near = text[low:start + len(notice.text) + notice.errors]
+            if notice.may_occur(near) and (m := self.patterns[notice].search(near)):
+                found.add((low + m.start(), low + m.end(), notice.label, 1 - sum(m.fuzzy_counts) / len(notice.text)))
         kept: list[tuple[int, int, str, float]] = []
         for one in sorted(found, key=lambda f: (-f[3], f)):
-            if all(one[0] >= other[1] or one[1] <= other[0] for other in kept):
-                kept.append(one)
-        return sorted(kept)
+            at = bisect(kept, one)
+            if (at == 0 or kept[at - 1][1] <= one[0]) and (at == len(kept) or one[1] <= kept[at][0]):
+                kept.insert(at, one)
+        return kept
 
 
 def phrase_places(words: Words, phrases: dict[str, list[int]]) -> dict[str, np.ndarray]:
@@ -132,7 +135,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Columns: the id, ``n_words``; ``phrases``, each with its first ``word`` and
     ``label``; and ``notices``, each with ``start`` and ``end`` in the normalised
     text (lower-case words with one space between), ``label`` and ``likeness``. A
-    null or empty text has none. Rows that repeat an id are searched each.
+    null or empty text has none; a long one is searched whole, in time that grows
+    with its length. Rows that repeat an id are searched each.
     Further columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
-from changeflow.llm.licenses import PHRASES, find_licenses
+from changeflow.llm.licenses import NOTICES, PHRASES, NoticeSearch, find_licenses
 
 
 def expected(text):
@@ -35,3 +36,17 @@ def test_notices_with_errors(spark):
     rows = {r.doc_id: r.notices for r in find_licenses(docs).collect()}
     assert [[n.label for n in rows[i]] for i in range(4)] == [["mit"], ["gpl-3"], [], ["apache-2"]]
     assert rows[1][0].likeness == 1 and 0.8 < rows[0][0].likeness < 1
+
+
+def test_misspelt_notice_next_to_an_exact_copy():
+    exact, misspelt = "released under the mit license", "relaesed under the mit license"
+    found = NoticeSearch(NOTICES).find(" ".join([misspelt, exact, misspelt, misspelt]) + " ")
+    assert [(a, b) for a, b, _, _ in found] == [(31 * i, 31 * i + 30) for i in range(4)]
+    assert [likeness == 1 for _, _, _, likeness in found] == [False, True, False, False]
+
+
+def test_long_lists_of_notices():
+    text = "licensed under the mozila public license " * 5000
+    begun = time.monotonic()
+    assert len(NoticeSearch(NOTICES).find(text)) == 5000
+    assert time.monotonic() - begun < 30
