@@ -23,6 +23,9 @@ PROFILE_SIZE = 300
 # Labelled documents per language that profiles are learnt from, the first by a hash of their id.
 DOCS_PER_LANGUAGE = 2000
 
+# Parts in which the documents of one language are ranked before their best are ranked together.
+SAMPLE_PARTS = 64
+
 UNKNOWN = "und"
 
 # Characters counted at once; longer texts are counted in parts.
@@ -78,9 +81,13 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h"))
     rows = rows.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
-    # The sample is chosen without the texts; its keys, at most per_language for each language, go to every executor.
-    chosen = rows.select("lang", "h").withColumn("n", F.expr("row_number() OVER (PARTITION BY lang ORDER BY h)"))
-    rows = rows.join(F.broadcast(chosen.where(f"n <= {int(per_language)}").select("lang", "h").distinct()), ["lang", "h"])
+    # The sample is chosen without the texts, first within parts of each language, so that one language may hold most
+    # rows. Its keys, at most per_language for each language, go to every executor.
+    chosen = rows.select("lang", "h")
+    for part in (f"lang, pmod(h, {SAMPLE_PARTS})", "lang"):
+        ranked = chosen.withColumn("n", F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY h)"))
+        chosen = ranked.where(f"n <= {int(per_language)}").drop("n")
+    rows = rows.join(F.broadcast(chosen.distinct()), ["lang", "h"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -46,3 +46,11 @@ def test_long_texts_are_counted_whole():
     grams, counts = gram_counts(text)
     single = dict(zip(*map(np.ndarray.tolist, (grams, counts))))
     assert single[ord("a")] == PART_CHARS // 2
+
+
+def test_sample_is_the_first_by_hash_of_each_language(spark):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "if(id % 50 = 0, 'de', 'en') AS lang", "repeat(chr(97 + id % 26), 3) AS text")
+    got = learn_profiles(rows, per_language=40)
+    first = rows.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY xxhash64(doc_id)) AS n").where("n <= 40").drop("n")
+    expected = learn_profiles(first, per_language=3000)
+    assert {k: v.tolist() for k, v in got.items()} == {k: v.tolist() for k, v in expected.items()}
