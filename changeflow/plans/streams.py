@@ -31,6 +31,7 @@ from changeflow.streaming import sources
 from changeflow.streaming.flows import EnvelopeFlow, FlowRunner
 from changeflow.streaming.joins import BufferedJoinRunner, BufferedStream
 from changeflow.streaming.positions import append_once
+from changeflow.streaming.totals import GroupTotals
 
 ACCOUNT_CHANGES_SCHEMA = (
     "ums_id_ bigint, ums_ts_ timestamp, ums_op_ string, ums_uid_ string, account_id bigint, owner_id bigint, "
@@ -66,6 +67,38 @@ def account_envelope_stream_merge(spark: SparkSession, data_dir: str) -> DataFra
     return runner.state("account")
 
 
+def quarantine_redrive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the account changes that the strict merge rejected and deliver those its state still lacks."""
+    root = run_folder(spark, "quarantine_redrive_job")
+    runner = FlowRunner(spark, [account_flow()], root)
+    runner.start(_envelope_stream(spark, data_dir), f"{root}/checkpoint").awaitTermination()
+    return runner.redrive("account", 0)
+
+
+def branch_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each branch's live accounts and their total balance current as account changes arrive."""
+    root = run_folder(spark, "branch_balance_stream")
+    totals = GroupTotals(spark, root, "account_id", "branch_code", "balance", _schema(ACCOUNT_CHANGES_SCHEMA))
+    stream = sources.file_stream(prepare(spark), data_dir, "account_changes.parquet", ACCOUNT_CHANGES_SCHEMA)
+    (stream.writeStream.foreachBatch(totals.process).option("checkpointLocation", f"{root}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return totals.current().select("branch_code", F.col("rows").alias("accounts"), F.col("total").alias("balance_total"))
+
+
+# Reference SQL (DuckDB, tables as views of the same names) stating the totals
+# once every change is read; the tests compare the stream with it.
+BRANCH_BALANCE_STREAM_SQL = """
+WITH newest AS (
+    SELECT *, lower(coalesce(ums_op_, '')) = 'd' AS deleted FROM account_changes
+    WHERE lower(coalesce(ums_op_, '')) <> 'b' AND account_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY account_id ORDER BY ums_id_ DESC NULLS LAST, ums_ts_ DESC NULLS LAST, deleted DESC,
+        balance DESC NULLS LAST, branch_code DESC NULLS LAST) = 1)
+SELECT branch_code, count(*) AS accounts, CAST(sum(balance) AS DECIMAL(28, 2)) AS balance_total
+FROM newest WHERE NOT deleted GROUP BY branch_code
+"""
+
+
 def custom_json_stream_merge(spark: SparkSession, data_dir: str, compact_every: int = 10) -> DataFrame:
     """Stream user JSON messages, flatten by mapping and merge by version per user."""
     root = run_folder(spark, "custom_json_stream_merge")

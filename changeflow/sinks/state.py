@@ -13,7 +13,9 @@ switches to a new list of slices in one step, so readers never see half a
 table and unchanged slices are not copied.
 
 Part ``n`` holds batch ``n - 1``; base version ``v`` covers every part up
-to ``v`` (version 0 is the initial table).
+to ``v`` (version 0 is the initial table). Repairs are rows delivered beside
+the stream. They have numbers of their own and are always merged, which the
+versions make harmless.
 """
 
 from __future__ import annotations
@@ -34,17 +36,23 @@ SLICES = "slice int, folder string"
 
 
 class StateTable:
-    """A keyed current-state table under ``root`` (``base`` versions and ``parts``)."""
+    """A keyed current-state table under ``root`` (``base`` versions, ``parts`` and ``repairs``).
+
+    ``order`` names the columns whose greatest values make a row win its key;
+    ``_stored`` is 1 for rows of the base.
+    """
 
     # Most touched keys whose list is broadcast when reading (about 8 bytes each for numeric keys).
     BROADCAST_KEYS = 2_000_000
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType, slices: int = 32):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType, slices: int = 32,
+                 order: Sequence[str] = (ID, "_stored", TS)):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
         self.schema = schema
         self.slices = slices
+        self.order = list(order)
 
     def _slice(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.slices)).cast("int")
@@ -79,6 +87,10 @@ class StateTable:
         """Append one batch's changes, already shaped as state rows and compacted per key."""
         tables.write_part(rows.select(*self.schema.fieldNames()), f"{self.root}/parts", batch_id + 1)
 
+    def repair(self, rows: DataFrame, number: int) -> str:
+        """Merge rows that did not come with the stream, as repair ``number``; returns their folder."""
+        return tables.write_part(rows.select(*self.schema.fieldNames()), f"{self.root}/repairs", number)
+
     def read(self, upto: int | None = None) -> DataFrame:
         """The current table: base merged with the parts written after it (up to part ``upto``).
 
@@ -99,13 +111,15 @@ class StateTable:
             self._fold(base.join(keys, self.keys, "left_semi"), changed))
 
     def _parts(self, after: int, upto: int | None) -> DataFrame | None:
-        """Changes appended after a base version, or None if there are none."""
+        """Changes appended after a base version and all repairs, or None if there are none."""
         parts = tables.complete_attempts(self.spark, f"{self.root}/parts", tables.PART, after, upto)
-        return self.spark.read.schema(self.schema).parquet(*[p for _, p in sorted(parts.items())]) if parts else None
+        repairs = tables.complete_attempts(self.spark, f"{self.root}/repairs", tables.PART)
+        folders = [*parts.values(), *repairs.values()]
+        return self.spark.read.schema(self.schema).parquet(*sorted(folders)) if folders else None
 
     def _fold(self, base: DataFrame, changed: DataFrame) -> DataFrame:
         rows = base.withColumn("_stored", F.lit(1)).unionByName(changed.withColumn("_stored", F.lit(0)))
-        return latest_per_key(rows, self.keys, [ID, "_stored", TS]).select(*self.schema.fieldNames())
+        return latest_per_key(rows, self.keys, self.order).select(*self.schema.fieldNames())
 
     def stored_versions(self) -> DataFrame:
         """How many rows base and parts hold of each key."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow import model
-from changeflow.operators.changes import compact, mark_active
+from changeflow.operators.changes import compact, drop_before_images, latest_per_key, mark_active
 from changeflow.operators.steps import Step, run_steps
 from changeflow.sinks import tables
 from changeflow.session import spread
@@ -50,6 +50,11 @@ ERRORS_SCHEMA = T.StructType([
     T.StructField("recorded_at", T.TimestampType()),
 ])
 
+REJECTS_SCHEMA = (
+    "msg_topic string, msg_partition int, msg_offset bigint, tuple_pos int, namespace string, reason string, "
+    "field_names array<string>, cells array<string>"
+)
+
 
 @dataclass
 class EnvelopeFlow:
@@ -141,7 +146,7 @@ class FlowRunner:
         chosen = envelope.select_protocols(envelope.select_namespace(decoded, flow.table), flow.protocols)
         return chosen.where(~F.col("readable")).select(
             *model.POSITION, F.lit(0).alias("tuple_pos"), "namespace", F.lit("unreadable").alias("reason"),
-            F.lit(None).cast("array<string>").alias("cells"))
+            F.lit(None).cast("array<string>").alias("field_names"), F.lit(None).cast("array<string>").alias("cells"))
 
     def _run_flow(self, flow: EnvelopeFlow, decoded: DataFrame, batch_id: int) -> DataFrame:
         key = flow.key[0] if flow.key else None
@@ -160,7 +165,7 @@ class FlowRunner:
                     tables.write_part(unreadable, self.path(flow.name, "rejects"), batch_id)
                 return self.spark.createDataFrame([], STATS_SCHEMA)
             rejects = typed.where(F.col("reason").isNotNull()).select(
-                *model.POSITION, "tuple_pos", "namespace", "reason", F.col("tuple").alias("cells")
+                *model.POSITION, "tuple_pos", "namespace", "reason", "field_names", F.col("tuple").alias("cells")
             )
             tables.write_part(rejects.unionByName(unreadable), self.path(flow.name, "rejects"), batch_id)
             accepted = typed.where(F.col("reason").isNull())
@@ -222,6 +227,45 @@ class FlowRunner:
         """The current state table of a merge flow."""
         return self.state_table(next(f for f in self.flows if f.name == flow_name)).read()
 
+    def rejects(self, flow_name: str) -> DataFrame:
+        """Quarantined changes of a flow with their reasons."""
+        return tables.read_parts(self.spark, self.path(flow_name, "rejects"), REJECTS_SCHEMA)
+
+    def redrive(self, flow_name: str, number: int) -> DataFrame:
+        """Type the quarantined changes of a merge flow again, leniently, and merge those its state lacks.
+
+        Returns the merged rows. Changes that still have no key, version, time
+        or operation, or fail a check of the flow, go to ``unrecoverable`` with
+        the reason; ``redrives`` counts recovered, outdated and unrecoverable
+        changes. ``number`` identifies the run: a retry with the same number
+        merges nothing twice.
+        """
+        flow = next(f for f in self.flows if f.name == flow_name)
+        table, order = self.state_table(flow), [model.ID, model.TS, *model.POSITION, "tuple_pos"]
+        typed = envelope.bind_lenient(self.rejects(flow_name).withColumn("tuple", F.col("cells")), flow.columns)
+        problem = F.when(F.col("reason") == "unreadable", "unreadable")
+        for reason, names in (("null_key", flow.key), ("no_version", [model.ID, model.TS, model.OP])):
+            for name in names:
+                problem = problem.when(F.col(name).isNull(), reason)
+        for reason, condition in flow.checks.items():
+            problem = problem.when(condition, reason)
+        typed = drop_before_images(typed.withColumn("problem", problem)).persist()
+        lost = typed.where("problem IS NOT NULL").select(
+            *model.POSITION, "tuple_pos", "namespace", F.col("problem").alias("reason"), "field_names", "cells")
+        tables.write_part(lost, self.path(flow_name, "unrecoverable"), number)
+        newest = latest_per_key(typed.where("problem IS NULL").select(*flow.columns, *model.POSITION, "tuple_pos"), flow.key, order)
+        # Only the stored rows of quarantined keys meet the changes; the state itself is not shuffled for a few of them.
+        stored = table.read().join(newest.select(*flow.key), flow.key, "left_semi").select(*flow.key, F.col(model.ID).alias("_stored_id"))
+        missing = newest.join(stored, flow.key, "left").where(F.col("_stored_id").isNull() | (F.col("_stored_id") < F.col(model.ID)))
+        merged = self.spark.read.schema(table.schema).parquet(
+            table.repair(mark_active(run_steps(missing.select(*flow.columns), flow.steps)), number))
+        recovered = F.lit(merged.count())
+        tables.write_part(typed.agg(
+            recovered.alias("recovered"), (F.count_if(F.col("problem").isNull()) - recovered).alias("outdated"),
+            F.count("problem").alias("unrecoverable")), self.path(flow_name, "redrives"), number)
+        typed.unpersist()
+        return merged
+
     def stats(self) -> DataFrame:
         return tables.read_parts(self.spark, self.path("stats"), STATS_SCHEMA)
 

@@ -216,6 +216,8 @@ def lenient_value(kind, cell):
         return None
     if kind == "timestamp":
         return parse_dash(c)
+    if kind == "date":
+        return dt.date.fromisoformat(c) if strict_ok("date", c) else None
     return c
 
 
@@ -322,6 +324,27 @@ def account_state(data_dir: str) -> list[tuple]:
     return out
 
 
+def redriven_accounts(data_dir: str) -> list[tuple]:
+    """Changes that strict typing rejects, typed leniently, where they are newer than the merged state."""
+    table, best = "mysql.core01.bank.account", {}
+    stored = {row[0]: row[7] for row in account_state(data_dir)}
+    for m, pos, _values, reason, _v in strict_tuples(data_dir, table, "account_id", ACCOUNT_TYPES):
+        if reason in (None, "unreadable"):
+            continue
+        body = parse(m["msg_value"])
+        cells = tuple_cells(payload(body)[pos]) or []
+        mapping = dict(zip(fields(body)[0] or [], cells))
+        v = {c: lenient_value(t, mapping.get(c)) for c, t in ACCOUNT_TYPES.items()}
+        if None in (v["account_id"], v["ums_id_"], v["ums_ts_"], v["ums_op_"]) or v["ums_op_"].lower() == "b":
+            continue
+        rank = (v["ums_id_"], v["ums_ts_"], m["msg_topic"], m["msg_partition"], m["msg_offset"], pos)
+        if v["account_id"] not in best or rank > best[v["account_id"]][0]:
+            best[v["account_id"]] = (rank, v)
+    return [(k, v["owner_id"], v["owner_name"], v["branch_code"], v["balance"], v["status"], v["opened_on"], v["ums_id_"],
+             v["ums_ts_"], 0 if v["ums_op_"].lower() == "d" else 1)
+            for k, (_, v) in best.items() if k not in stored or stored[k] < v["ums_id_"]]
+
+
 TXN_TYPES = {"ums_id_": "bigint", "ums_ts_": "timestamp", "ums_op_": "string", "txn_id": "bigint",
              "account_id": "bigint", "amount": "decimal", "currency": "string", "channel": "string",
              "memo": "string", "posted_at": "timestamp"}

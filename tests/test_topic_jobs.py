@@ -19,6 +19,7 @@ CASES = {
     "classify_messages": (messages.classify_messages, brute.classify),
     "decode_envelopes": (messages.decode_envelopes, brute.decode),
     "cast_rejects_by_reason": (messages.cast_rejects_by_reason, brute.reject_counts),
+    "quarantine_redrive_job": (streams.quarantine_redrive_job, brute.redriven_accounts),
     "cast_txn_lenient": (messages.cast_txn_lenient, brute.lenient_txns),
     "namespace_batch_stats": (messages.namespace_batch_stats, brute.namespace_stats),
     "heartbeat_progress": (messages.heartbeat_progress, brute.heartbeats),
