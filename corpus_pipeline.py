@@ -7,31 +7,41 @@ every token piece in the training sequences.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.contamination import mark_contaminated
-from changeflow.llm.exact_copies import mark_copies
+from changeflow.llm.exact_copies import mark_copies, one_spaced
 from changeflow.llm.language import UNKNOWN, identify, learn_profiles
 from changeflow.llm.near_copies import find_families
 from changeflow.llm.packing import default_ranks_file, pack
 from changeflow.session import prepare, read_table, run_folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: null, empty, or without a letter."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str, languages: Collection[str] = ()) -> DataFrame:
+    """Keep documents whose text is in one of ``languages``, or in any language if none are named.
+
+    Texts that are null, empty or without a letter are in none. Repeated rows are judged each.
+    """
     profiles = learn_profiles(docs)
-    if not profiles:
+    if not profiles and not languages:
         # Without labels no language has a name, but a text with letters is in one.
         return docs.where(F.col("text").rlike(r"\p{L}"))
     named = identify(docs, profiles, keep_text=True)
-    return named.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    wanted = F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") != UNKNOWN
+    return named.where(wanted).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of all documents with equal text, and one of rows that repeat."""
-    dropped = mark_copies(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the first of all documents with equal text, and one of rows that repeat.
+
+    An id that repeats with another text loses only the text that has an earlier copy.
+    """
+    dropped = mark_copies(docs).where("NOT kept").select(F.col("doc_id").alias("copy_id"), "text_sha256")
+    copy = (docs["doc_id"] == dropped["copy_id"]) & (F.sha2(one_spaced(docs["text"]), 256) == dropped["text_sha256"])
+    return docs.join(dropped, copy, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def keep_one_of_family(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
