@@ -37,6 +37,20 @@ def test_documents_without_labels_are_kept(spark):
         assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]
 
 
+def test_only_wanted_languages_are_kept(spark):
+    texts = [("the of and with that", "en"), ("der und nicht mit auch", "de"), ("the with and", None), ("", "en")]
+    docs = spark.createDataFrame([(i, t, label, "made up", 1) for i, (t, label) in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "", ["en"])
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_repeated_id_keeps_its_other_text(spark):
+    rows = [(1, "one text"), (2, "one  text"), (2, "another"), (3, None), (4, " "), (5, None)]
+    docs = spark.createDataFrame([(i, t, None, "made up", 1) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, "one text"), (2, "another"), (3, ""), (4, " ")]
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
