@@ -15,11 +15,12 @@ from changeflow.model import MESSAGE_SCHEMA
 
 def file_stream(spark: SparkSession, folder: str, file_name: str, schema: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``file_name`` (a glob)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_name)
+    """Stream the Parquet tables of ``folder`` matching ``file_name`` (a glob), each a file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Only a glob may name a single file, so a plain name becomes a glob of one choice.
+    return reader.parquet(f"{folder}/{{{file_name}}}")
 
 
 def message_file_stream(spark: SparkSession, folder: str, file_name: str, **kw) -> DataFrame:

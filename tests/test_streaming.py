@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.model import MESSAGE_SCHEMA
-from changeflow.plans.streams import account_flow, archive_topic
+from changeflow.plans.streams import ACCOUNT_CHANGES_SCHEMA, account_flow, archive_topic, owner_lookup_enrich_stream
 from changeflow.streaming import sources
 from changeflow.streaming.flows import FlowRunner
 from changeflow.streaming.joins import hold_and_retry, retain
@@ -57,6 +57,17 @@ def test_replayed_batch_leaves_state_unchanged(spark, sf001):
     assert spark_rows(runner.state("account")) == once
 
 
+def test_stream_reads_a_table_kept_as_part_files(spark, tmp_path):
+    schema = T.DataType.fromDDL(ACCOUNT_CHANGES_SCHEMA)
+    row = dict.fromkeys(schema.names) | {"ums_op_": "i", "owner_name": "Ann"}
+    changes = [row | {"ums_id_": i, "account_id": i, "owner_id": i % 2} for i in range(6)]
+    spark.createDataFrame(changes, schema).repartition(3).write.parquet(f"{tmp_path}/account_changes.parquet")
+    spark.createDataFrame([(1, "Ann", "Oslo", 40, "gold")], "owner_id long, owner_name string, city string, age int, tier string"
+                          ).write.parquet(f"{tmp_path}/account_owners.parquet")
+    got = owner_lookup_enrich_stream(spark, str(tmp_path)).select("account_id", "city").collect()
+    assert sorted(map(tuple, got)) == [(i, "Oslo" if i % 2 else None) for i in range(6)]
+
+
 def test_hold_and_retry_emits_holds_and_expires(spark):
     schema = "uid string, ums_ts_ string, k int"
     new = spark.createDataFrame(
