@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.tables import broadcast_if_small
 from changeflow.session import cut_lineage, prepare, read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,6 +31,12 @@ LUHN = """aggregate(sequence(1, length({d})), 0, (sum, i) -> sum + CASE
 # A word that holds a digit, from its first character on.
 WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
+# What stands between a word and a next one with an @.
+AFTER_WORD = r"(?<=\p{L})[^\p{L}\s]*+\s++(?=[^\s@]*+@)"
+
+# A text that begins with a word other than an address.
+NO_ADDRESS = r"^[^\s@]++(?!\S)"
+
 SPANS = "array<struct<start: long, end: long, kind: string, value: string, before: string>>"
 
 # Matches numbered together, since appending to a long array copies it.
@@ -122,25 +129,52 @@ def learn_instances(found: DataFrame) -> DataFrame:
         F.struct("start", "end", F.concat(F.lit("like_"), "kind").alias("kind"))).alias("learned"))
 
 
+def next_words(rows: DataFrame, before: str) -> DataFrame:
+    """Words of any form after matches of ``before`` in ``text``: ``row``, ``start``, ``value`` and ``context``."""
+    rows = rows.withColumn("places", spans_of(before, "email", before)).where("size(places) > 0")
+    return rows.select(F.expr(ROW).alias("row"), F.explode(F.expr(rf"""transform(places, s -> struct(s.end AS start,
+        regexp_extract(substring(text, CAST(s.end AS int) + 1), r'^\S+', 0) AS value, {last_words(f"right(concat(s.before, s.value), {CONTEXT_CHARS})")} AS context))""")).alias("s")).select("row", "s.*")
+
+
+def may_be_trusted(rows: DataFrame, contexts: DataFrame) -> list[str]:
+    """Those of ``contexts`` that do not stand before too many other words for trust in them.
+
+    By chance addresses follow common words too, more of them the larger the
+    corpus is. Such words are only counted here, where single spaces part them,
+    and not listed with their places.
+    """
+    emails = next_words(rows.where(F.col("text").contains("@")), AFTER_WORD).groupBy("context").agg(F.count("*").alias("emails"))
+    known = cut_lineage(contexts.join(emails, "context"))
+    pairs = known.where(f"length(context) < {CONTEXT_CHARS - 2}").selectExpr(
+        "context", "split_part(context, ' ', 1) AS first", "split_part(context, ' ', 2) AS second").where("second != ''")
+    words = rows.select(F.split(F.lower("text"), " ").alias("w")).where("size(w) > 2")
+    words = words.select(F.inline(F.arrays_zip(
+        F.col("w").alias("first"), F.expr("slice(w, 2, size(w))").alias("second"), F.expr("slice(w, 3, size(w))").alias("next"))))
+    others = words.join(broadcast_if_small(pairs), ["first", "second"]).where(F.col("next").rlike(NO_ADDRESS)).groupBy(
+        "context").agg(F.count("*").alias("others"))
+    likely = known.join(others, "context", "left").where(f"emails / (emails + coalesce(others, 0)) >= {TRUSTED}")
+    return [r[0] for r in likely.select("context").collect()]
+
+
 def words_after_email_contexts(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame | None:
     """Words of any form where nearly always an e-mail address stands: ``row`` and ``words``; None without such contexts.
 
-    The contexts, short texts that introduce several addresses, come to the driver.
+    The contexts, short texts that introduce several addresses and few other words, come to the driver.
     """
     seen = found.select(F.explode(F.concat("spans", "others")).alias("s")).select("s.*").where("context != ''")
     is_email = F.col("kind") == "email"
-    contexts = [r[0] for r in seen.groupBy("context").agg(
+    usual = cut_lineage(seen.groupBy("context").agg(
         F.avg(is_email.cast("int")).alias("share"), F.approx_count_distinct(F.when(is_email, F.col("value"))).alias("values")
-    ).where(f"values >= {SEEDS} AND share >= {TRUSTED}").select("context").collect()]
+    ).where(f"values >= {SEEDS} AND share >= {TRUSTED}").select("context"))
+    if usual.isEmpty():
+        return None
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    contexts = may_be_trusted(rows, usual)
     if not contexts:
         return None
     last = "|".join(sorted({c.split(" ")[-1] for c in contexts}))
     before = rf"(?iu)(?<!\p{{L}})(?:{last})(?!\p{{L}})[^\p{{L}}\s]*+\s++(?=\S)"
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("places", spans_of(before, "email", before)).where("size(places) > 0")
-    nexts = rows.select(F.expr(ROW).alias("row"), F.explode(F.expr(rf"""transform(places, s -> struct(s.end AS start,
-        regexp_extract(substring(text, CAST(s.end AS int) + 1), r'^\S+', 0) AS value, {last_words(f"right(concat(s.before, s.value), {CONTEXT_CHARS})")} AS context))""")).alias("s"))
-    nexts = cut_lineage(nexts.select("row", "s.*").where(F.col("context").isin(contexts)))
+    nexts = cut_lineage(next_words(rows, before).where(F.col("context").isin(contexts)))
     trusted = nexts.groupBy("context").agg(F.avg(F.col("value").rlike(EMAIL).cast("int")).alias("score")).where(f"score >= {TRUSTED}")
     return nexts.join(trusted, "context").groupBy("row").agg(F.collect_set(F.struct(
         "start", (F.col("start") + F.length("value")).alias("end"), F.lit("like_email").alias("kind"))).alias("words"))

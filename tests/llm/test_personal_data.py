@@ -6,7 +6,7 @@ import random
 import re
 import time
 
-from changeflow.llm.personal_data import find_personal_data
+from changeflow.llm.personal_data import document_spans, find_personal_data, words_after_email_contexts
 
 
 def luhn(digits):
@@ -83,5 +83,11 @@ def test_contexts_of_addresses_reveal_words_of_any_form(spark):
     assert learned(spark, texts) == {("anna(at)example.com", "like_email")}
 
 
+def test_common_words_before_addresses_by_chance_are_not_listed(spark):
+    texts = [f"it was u{i}@mail.test there" for i in range(5)] + ["so it was good and it was late"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert words_after_email_contexts(docs, document_spans(docs, "doc_id", "text"), "doc_id", "text") is None
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
