@@ -39,9 +39,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     An id that repeats with another text loses only the text that has an earlier copy.
     """
-    dropped = mark_copies(docs).where("NOT kept").select(F.col("doc_id").alias("copy_id"), "text_sha256")
-    copy = (docs["doc_id"] == dropped["copy_id"]) & (F.sha2(one_spaced(docs["text"]), 256) == dropped["text_sha256"])
-    return docs.join(dropped, copy, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    dropped = mark_copies(docs).where("NOT kept").select("doc_id", F.col("text_sha256").alias("copy_sha256"))
+    rows = docs.withColumn("copy_sha256", F.sha2(one_spaced(docs["text"]), 256))
+    # Both steps need equal ids and digests together, so the texts are shuffled once for the two.
+    kept = rows.join(dropped, ["doc_id", "copy_sha256"], "left_anti").dropDuplicates(["doc_id", "copy_sha256", "text"])
+    return kept.select(docs.columns)
 
 
 def keep_one_of_family(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

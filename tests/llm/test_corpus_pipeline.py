@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import corpus_pipeline
 
@@ -55,3 +56,11 @@ def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_texts_are_shuffled_once_to_drop_copies_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "a  b"), (3, "c")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and not re.search(r"hashpartitioning\(doc_id#\d+L?, (copy_sha256#\d+, )?text#", plan)
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b"), (3, "c")]
