@@ -1,7 +1,10 @@
 """Families of near copies: documents whose sets of word runs (shingles) are alike.
 
 Documents with equal sets count once. Of the others, only those that share one of
-their rarest shingles can be alike enough, so these are compared. They are put in
+their rarest shingles can be alike enough, so these are compared. Where sets must be
+alike in nearly all shingles, they also agree in a whole part of the order of all
+shingles; unlike single shingles, such parts stay rare however many texts there are,
+so they are looked up instead. The documents found are put in
 blocks, and the order of all shingles is cut into fragments: each fragment of two
 blocks gives partial overlaps, and their sums are the overlaps of every pair. A
 family of thousands is thus many small comparisons of equal size, and only the
@@ -11,14 +14,15 @@ links that hold it together leave a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.components import components
-from changeflow.llm.tables import broadcast_if_small
+from changeflow.llm.tables import broadcast_if_small, broadcast_parts
 from changeflow.llm.wordhash import Words, gram_hashes, hash_words, mix
 from changeflow.session import cut_lineage, prepare, read_table
 
@@ -29,6 +33,15 @@ BLOCK_DOCS, FRAGMENTS, COLUMNS = 128, 4, 8192
 # documents meet by common passages; fewer take less room.
 SPARE = 0.1
 
+# Percentage from which parts of sets are looked up. Parts have seven shingles or more on average then.
+PARTS_FROM = 90
+
+# Bounds of the set sizes that are cut into equally many parts, and shingles that a part needs to be rare.
+SIZE_STEPS, RARE = np.unique(np.floor(1.25 ** np.arange(150)).astype(np.int64)), 3
+
+# Times that texts are read to find the documents to compare, before shuffling all texts costs less.
+READS = 8
+
 # Shingles are numbers below this.
 TOP = 1 << 63
 
@@ -45,32 +58,63 @@ def shingle_sets(words: Words, size: int) -> Iterator[tuple[int, np.ndarray]]:
         yield row, own.astype(np.int64)
 
 
+def part_digests(grams: np.ndarray, mixed: np.ndarray, percent: int) -> np.ndarray:
+    """Digests of parts of a set; sets that are alike have one in common.
+
+    The order of all shingles is cut into more parts than alike sets can have
+    differences, so some parts are equal. There are enough of these for one to have
+    ``RARE`` shingles, unless more parts than the spare ones have fewer: then all count.
+    A set is cut for each step of sizes that a smaller set like it can have.
+    """
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
+    first, last = np.searchsorted(SIZE_STEPS, [-(-percent * len(grams) // 100), len(grams)], side="right") - 1
+    found = []
+    for step in range(first, last + 1):
+        differences = int(SIZE_STEPS[step + 1] - 1) * (100 - percent) // percent
+        spare = -(-differences // 16)
+        parts = differences + spare + 1
+        edges = np.searchsorted(grams, (TOP - 1) // parts * np.arange(1, parts))
+        bounds = np.concatenate([[0], edges, [len(grams)]])
+        rare = np.diff(bounds) >= RARE
+        if parts - rare.sum() > spare:
+            rare[:] = True
+        places = mix(np.arange(parts, dtype=np.uint64) + np.uint64(step << 40))
+        found.append(mix(sums[bounds[1:]] - sums[bounds[:-1]] + places)[rare])
+    return np.concatenate(found).view(np.int64)
+
+
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document (``id``, ``text``): size ``n`` and digests ``d1``, ``d2`` of its set, and its ``low`` shingles.
+    """Per document (``id``, ``text``): size ``n`` and digests ``d1``, ``d2`` of its set, and its ``marks``.
 
-    These are all below a limit that holds for every document, and at least as
-    many as decide whether two documents can be alike.
+    From ``PARTS_FROM`` percent on, these are digests of its parts. Otherwise they are all
+    its shingles below a limit that holds for every document, and at least as many as
+    decide whether two documents can be alike.
     """
     limit = int(TOP * min(1.0, 1 - percent / 100 + SPARE))
 
+    def marks(grams: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+        if percent >= PARTS_FROM and len(grams):
+            return part_digests(grams, mixed, percent)
+        return grams[:max(np.searchsorted(grams, limit), deciding(len(grams), percent))]
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, low = [], [], [], []
+            sizes, first, second, marked = [], [], [], []
             for words in hash_words(batch.column(1), lower=True):
                 for _, grams in shingle_sets(words, size):
                     mixed = mix(grams.view(np.uint64))
                     sizes.append(len(grams))
                     first.append(mixed.sum(dtype=np.uint64))
                     second.append(mix(mixed).sum(dtype=np.uint64))
-                    low.append(grams[:max(np.searchsorted(grams, limit), deciding(len(grams), percent))])
-            ends = np.cumsum([0, *map(len, low)])
+                    marked.append(marks(grams, mixed))
+            ends = np.cumsum([0, *map(len, marked)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(first, np.uint64).view(np.int64)),
                  pa.array(np.array(second, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*low, np.zeros(0, np.int64)]))],
-                ["id", "n", "d1", "d2", "low"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*marked, np.zeros(0, np.int64)]))],
+                ["id", "n", "d1", "d2", "marks"])
 
-    return docs.mapInArrow(sign, "id long, n long, d1 long, d2 long, low array<long>")
+    return docs.mapInArrow(sign, "id long, n long, d1 long, d2 long, marks array<long>")
 
 
 def deciding(n: int, percent: int) -> int:
@@ -80,19 +124,20 @@ def deciding(n: int, percent: int) -> int:
 
 def sharing(sets: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``gram`` for the rarest shingles of each set, where another set may have them too."""
-    grams = sets.select("id", F.explode("low").alias("gram"))
+    grams = sets.select("id", F.explode("marks").alias("gram"))
     common = grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
     shared = grams.join(common, "gram").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("grams"))
-    shared = shared.join(sets.groupBy("id").agg(F.max("n").alias("n"), F.max(F.size("low")).alias("low")), "id")
+    shared = shared.join(sets.groupBy("id").agg(F.max("n").alias("n"), F.max(F.size("marks")).alias("low")), "id")
     # Shingles of one set only come first in the order, so they use up places.
     places = f"n - CAST(ceil({percent} * n / 100) AS int) + 1 - (low - size(grams))"
     return shared.select("id", F.explode(F.expr(f"slice(grams, 1, CAST(greatest(0, {places}) AS int)).gram")).alias("gram"))
 
 
 def block_pairs(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Blocks of documents that share shingles, and the pairs of blocks to compare."""
-    leads = postings.groupBy("gram").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    met = cut_lineage(postings.join(leads, "gram").select("id", "gram", "lead"))
+    """Blocks of documents that share shingles or parts (``gram``), and the pairs of blocks to compare."""
+    same = Window.partitionBy("gram")
+    met = cut_lineage(postings.select("id", "gram", F.min("id").over(same).alias("lead"), F.max("id").over(same).alias("last"))
+                      .where("lead < last").drop("last"))
     hubs = met.groupBy("id").agg(F.min("lead").alias("hub"))
     parts = hubs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("parts"))
     blocks = cut_lineage(hubs.join(parts, "hub").select(
@@ -191,6 +236,13 @@ def links(partial: DataFrame, percent: int) -> DataFrame:
     return summed.select("left_ids", "left_n", "right_ids", "right_n", "parts").mapInArrow(connect, "a long, b long")
 
 
+def read_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Texts of the documents in blocks. The other texts are passed over where they are read, not shuffled."""
+    parts = broadcast_parts(blocks, "id")
+    found = [rows.join(part, "id").select("id", "block", "text") for part in (parts if len(parts) <= READS else [blocks])]
+    return reduce(DataFrame.unionByName, found)
+
+
 def find_families(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the least id of its family.
 
@@ -207,12 +259,13 @@ def find_families(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated = equal.where("copies > 1").select("n", "d1", "d2", "first")
     later = signed.select("id", "n", "d1", "d2").join(repeated, ["n", "d1", "d2"]).where("id > first").select("id")
     single = usable.join(broadcast_if_small(cut_lineage(later)), "id", "left_anti")
-    blocks, pairs = block_pairs(cut_lineage(sharing(single, percent)))
-    members = cut_lineage(fragments(rows.join(broadcast_if_small(blocks), "id").select("id", "block", "text"), size))
+    postings = single.select("id", F.explode("marks").alias("gram")) if percent >= PARTS_FROM else sharing(single, percent)
+    blocks, pairs = block_pairs(postings)
+    members = cut_lineage(fragments(read_blocks(rows, blocks), size))
     units = pairs.join(members.select(F.col("block").alias("left"), "fragment", F.col("members").alias("a")), "left").join(
         members.select(F.col("block").alias("right"), "fragment", F.col("members").alias("b")), ["right", "fragment"])
     families = components(links(partial_overlaps(units), percent))
-    return (signed.drop("low").join(repeated, ["n", "d1", "d2"], "left")
+    return (signed.drop("marks").join(repeated, ["n", "d1", "d2"], "left")
             .withColumn("first", F.when(F.col("id").isNotNull(), F.coalesce("first", "id")))
             .join(families.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from functools import partial
 
+import numpy as np
 import pytest
 
+from changeflow.llm import near_copies
 from changeflow.llm.components import components
 from changeflow.llm.near_copies import find_families
 
@@ -57,6 +60,44 @@ def test_families(spark, size, percent):
     check(spark, texts, size, percent)
 
 
+def test_common_shingles_alone_do_not_lead_to_comparisons(spark, monkeypatch):
+    # Made-up texts of few words: each of their shingles is in many of them.
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghijkl", k=120)) for _ in range(300)]
+    texts += [t + " z" for t in texts[:5]]
+    compared, cut = [], near_copies.fragments
+    monkeypatch.setattr(near_copies, "fragments", lambda docs, size: compared.append(docs.count()) or cut(docs, size))
+    check(spark, texts, 3, 90)
+    assert 10 <= compared[0] < 30
+
+
+@pytest.mark.parametrize("reads", [0, 100])
+def test_documents_to_compare_beyond_one_broadcast(spark, monkeypatch, reads):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(20)]
+    monkeypatch.setattr(near_copies, "READS", reads)
+    monkeypatch.setattr(near_copies, "broadcast_parts", partial(near_copies.broadcast_parts, limit=500))
+    check(spark, texts + [t + " z" for t in texts], 3, 90)
+
+
+@pytest.mark.parametrize("percent", [90, 93, 99, 100])
+def test_sets_that_are_alike_have_a_part_in_common(percent):
+    rng = np.random.default_rng(percent)
+
+    def digests(grams):
+        return set(near_copies.part_digests(grams, near_copies.mix(grams.view(np.uint64)), percent).tolist())
+
+    for n in [*range(1, 130), 500, 3000]:
+        whole = np.unique(rng.integers(0, near_copies.TOP, n))
+        most = n * (100 - percent) // 100
+        # Evenly spread gaps touch as many parts as they can.
+        fewer = np.delete(whole, np.linspace(0, n - 1, most).astype(int))
+        assert digests(whole) & digests(fewer)
+        swapped = n * (100 - percent) // (100 + percent)
+        places = np.linspace(0, n - 1, 2 * swapped).astype(int)
+        assert digests(np.delete(whole, places[::2])) & digests(np.delete(whole, places[1::2]))
+
+
 def test_empty_table_and_missing_ids(spark):
     assert find_families(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     docs = spark.createDataFrame([(None, "a b c"), (2, "a b c"), (2, "a b c"), (3, "a b c")], "doc_id long, text string")
